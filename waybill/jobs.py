@@ -10,8 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from waybill.functions.requests import whole_number
+from waybill.operators import accounts as accounts_ops
 from waybill.operators import customers as customers_ops
 from waybill.operators import pricing as pricing_ops
+from waybill.operators import requests as requests_ops
+from waybill.operators import shipments as shipments_ops
+from waybill.sources import requests as ingest
 from waybill.sources.tables import load_tables, local_default_dirs, write_table
 
 
@@ -98,3 +105,154 @@ def cost_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zone_revenue_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir, "shipments", "zones")
     return pricing_ops.zone_revenue_monthly(t["shipments"], t["zones"])
+
+
+# --- shipments and tracking ------------------------------------------------------------------
+
+def shipments_visible(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The list a client account (user 3, a large marketplace client) may see."""
+    s = _tables(spark, tables_dir, "shipments")["shipments"]
+    return shipments_ops.shipments_visible(s, "client", 3)
+
+
+def driver_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir, "users", "shipments")
+    ids = t["users"].where(F.col("role") == "driver").select(F.col("id").alias("driver_id"))
+    return shipments_ops.driver_shipments(t["shipments"], ids)
+
+
+def shipment_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir, "shipments", "tracking_updates", "zones")
+    return shipments_ops.shipment_detail(t["shipments"], t["tracking_updates"], t["zones"])
+
+
+def _lookups(api_requests: DataFrame, action: str) -> DataFrame:
+    return api_requests.where(F.col("action") == action)
+
+
+def track_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir, "api_requests", "shipments", "tracking_updates", "zones")
+    lookups = _lookups(t["api_requests"], "GET /shipments/{tracking_number}").select(
+        "seq", F.col("path_arg").alias("tracking_number"))
+    return shipments_ops.track_shipments(lookups, t["shipments"], t["tracking_updates"],
+                                         t["zones"])
+
+
+def tracking_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir, "api_requests", "tracking_updates")
+    ids = _lookups(t["api_requests"], "GET /shipments/{id}/tracking-history").select(
+        whole_number(F.col("path_arg")).alias("shipment_id"))
+    return shipments_ops.tracking_history(t["tracking_updates"], ids)
+
+
+def shipment_current_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    u = _tables(spark, tables_dir, "tracking_updates")["tracking_updates"]
+    return shipments_ops.shipment_current_status(u)
+
+
+def status_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir, "shipments", "tracking_updates")
+    return shipments_ops.status_drift_report(t["shipments"], t["tracking_updates"])
+
+
+def tracking_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    u = _tables(spark, tables_dir, "tracking_updates")["tracking_updates"]
+    return shipments_ops.tracking_duplicates(u)
+
+
+def shipment_sensor_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    u = _tables(spark, tables_dir, "tracking_updates")["tracking_updates"]
+    return shipments_ops.shipment_sensor_summary(u)
+
+
+def daily_shipment_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shipments_ops.daily_shipment_volume(
+        _tables(spark, tables_dir, "shipments")["shipments"])
+
+
+def delivery_time_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shipments_ops.delivery_time_by_zone(
+        _tables(spark, tables_dir, "shipments")["shipments"])
+
+
+def payment_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shipments_ops.payment_status_summary(
+        _tables(spark, tables_dir, "shipments")["shipments"])
+
+
+def driver_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir, "shipments", "driver_ratings")
+    return shipments_ops.driver_scorecard(t["shipments"], t["driver_ratings"])
+
+
+# --- accounts --------------------------------------------------------------------------------
+
+def users_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return accounts_ops.users_list(_tables(spark, tables_dir, "users")["users"])
+
+
+def users_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir, "api_requests", "users")
+    keys = t["api_requests"].select(F.col("actor_id").alias("key_id"))
+    return accounts_ops.users_lookup(t["users"], keys)
+
+
+def drivers_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return accounts_ops.drivers_list(_tables(spark, tables_dir, "users")["users"])
+
+
+def driver_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return accounts_ops.driver_stats(_tables(spark, tables_dir, "users")["users"])
+
+
+def user_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return accounts_ops.user_stats(_tables(spark, tables_dir, "users")["users"])
+
+
+def email_case_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return accounts_ops.email_case_collisions(_tables(spark, tables_dir, "users")["users"])
+
+
+def email_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir, "api_requests", "users")
+    return accounts_ops.email_conflicts(ingest.parse_requests(t["api_requests"]), t["users"])
+
+
+def driver_fleet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir, "users", "drivers")
+    return accounts_ops.driver_fleet(t["users"], t["drivers"])
+
+
+def driver_fleet_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir, "users", "drivers")
+    return accounts_ops.driver_fleet_stats(t["users"], t["drivers"])
+
+
+def unread_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return accounts_ops.unread_notifications(
+        _tables(spark, tables_dir, "notifications")["notifications"])
+
+
+# --- requests --------------------------------------------------------------------------------
+
+def request_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _prepare(spark)
+    log = _tables(spark, tables_dir, "api_requests")["api_requests"]
+    parsed, quarantine = ingest.request_ingest(log)
+    write_table(quarantine, spark, "request_quarantine")
+    return write_table(parsed, spark, "requests_parsed")
+
+
+def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    log = _tables(spark, tables_dir, "api_requests")["api_requests"]
+    return requests_ops.validate_requests(ingest.parse_requests(log))
+
+
+def authorize_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    log = _tables(spark, tables_dir, "api_requests")["api_requests"]
+    return requests_ops.authorize_requests(log)
+
+
+def tracking_numbers_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    log = _tables(spark, tables_dir, "api_requests")["api_requests"]
+    return requests_ops.tracking_numbers_screen(log)

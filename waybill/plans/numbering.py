@@ -37,3 +37,40 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "n",
     return numbered.withColumn(
         name, F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local") + 1
     ).drop("_part", "_local", "_offset")
+
+
+def number_rows_within(df: DataFrame, group: list[str], order: list[Column],
+                       name: str = "n", partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = 1, 2, ... within each ``group`` in ``order`` (a total order per group).
+
+    Unlike a window partitioned by the group, a hot group is spread over several range
+    partitions: each partition numbers its rows locally, and a small table with one row per
+    (partition, group) supplies the group's count in earlier partitions. Null group keys form
+    their own group.
+    """
+    from waybill.plans.sizing import broadcast_if_small
+
+    spark = df.sparkSession
+    if partitions is None:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
+    ranged = (df.repartitionByRange(partitions, *keys)
+                .sortWithinPartitions(*keys)
+                .withColumn("_part", F.spark_partition_id())
+                .withColumn("_local", F.monotonically_increasing_id()
+                            - F.shiftleft(F.col("_part").cast("bigint"), _LOCAL_BITS)))
+    pieces = ranged.groupBy("_part", *group).agg(
+        F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    before = F.sum("_rows").over(
+        Window.partitionBy(*group).orderBy("_part")
+        .rowsBetween(Window.unboundedPreceding, -1))
+    pieces = pieces.select(
+        F.col("_part").alias("_p2"), *[F.col(g).alias(f"_g_{g}") for g in group],
+        "_first", F.coalesce(before, F.lit(0)).alias("_before"))
+    cond = F.col("_part") == F.col("_p2")
+    for g in group:
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_g_{g}"))
+    joined = ranged.join(broadcast_if_small(pieces), cond, "inner")
+    return joined.withColumn(
+        name, F.col("_before") + F.col("_local") - F.col("_first") + 1
+    ).drop("_part", "_local", "_p2", "_first", "_before", *[f"_g_{g}" for g in group])
