@@ -13,7 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.requests import whole_number
+import datetime as _dt
+
+from waybill import schemas
+from waybill.operators import account_changes
+from waybill.operators import approx as approx_ops
+from waybill.operators import eta as eta_ops
+from waybill.operators import quality as quality_ops
+from waybill.sources import export as export_ops
+from waybill.sources.tables import new_output_path, table_scan as scan_table
+from waybill.streaming import feeds
 from waybill.operators import accounts as accounts_ops
+from waybill.operators import keys as keys_ops
+from waybill.operators import profiles as profiles_ops
+from waybill.operators import shipment_changes
+from waybill.operators import tariffs as tariffs_ops
 from waybill.operators import customers as customers_ops
 from waybill.operators import pricing as pricing_ops
 from waybill.operators import requests as requests_ops
@@ -30,6 +44,23 @@ def _prepare(spark: SparkSession) -> None:
     local_default_dirs(spark)
 
 
+# The fixed clock of jobs that stamp rows with "now", so reruns give the same rows.
+DEFAULT_NOW = _dt.datetime(2024, 2, 1, 0, 0, 0)
+
+
+def _write_change(spark: SparkSession, name: str, result) -> DataFrame:
+    """Write a change job's new tables and rejects beside its report; return the report."""
+    for table, df in result.tables.items():
+        write_table(df, spark, f"{name}/{table}")
+    write_table(result.rejected, spark, f"{name}/rejected")
+    return write_table(result.report, spark, f"{name}/report")
+
+
+def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    log = _tables(spark, tables_dir, "api_requests")["api_requests"]
+    return ingest.parse_requests(log)
+
+
 # --- customers and revenue ---------------------------------------------------------------
 
 def customer_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -256,3 +287,281 @@ def authorize_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tracking_numbers_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = _tables(spark, tables_dir, "api_requests")["api_requests"]
     return requests_ops.tracking_numbers_screen(log)
+
+
+# --- keys ------------------------------------------------------------------------------------
+
+def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    names = ["users", "zones", "customers", "customer_addresses", "drivers", "shipments",
+             "tracking_updates", "system_settings"]
+    t = load_tables(spark, tables_dir, names, {n: ["id"] for n in names})
+    return keys_ops.table_counts(t, names)
+
+
+def id_high_water(spark: SparkSession, tables_dir: str) -> DataFrame:
+    names = schemas.DOMAIN_TABLES
+    t = load_tables(spark, tables_dir, names, {n: ["id"] for n in names})
+    return keys_ops.id_high_water(t, names)
+
+
+def append_with_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _prepare(spark)
+    t = _tables(spark, tables_dir, "status_changes", "tracking_updates")
+    from waybill.plans.ids import high_water
+
+    rows = keys_ops.append_with_ids(t["status_changes"], high_water(t["tracking_updates"]))
+    return write_table(rows, spark, "append_with_ids")
+
+
+def tracking_numbers_sequential(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return keys_ops.tracking_numbers_sequential(
+        _tables(spark, tables_dir, "shipments")["shipments"])
+
+
+def tracking_numbers_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _prepare(spark)
+    s = _tables(spark, tables_dir, "shipments")["shipments"]
+    return keys_ops.tracking_numbers_assign(s.select("id"), s.select("tracking_number"), 0)
+
+
+# --- changes ---------------------------------------------------------------------------------
+
+def status_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _prepare(spark)
+    t = _tables(spark, tables_dir, "shipments", "tracking_updates", "status_changes")
+    result = shipment_changes.status_apply(t["shipments"], t["tracking_updates"],
+                                           t["status_changes"])
+    return _write_change(spark, "status_apply", result)
+
+
+def stale_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir, "shipments", "status_changes")
+    return shipment_changes.stale_status_changes(t["shipments"], t["status_changes"])
+
+
+def shipments_create(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _prepare(spark)
+    t = _tables(spark, tables_dir, "shipments", "tracking_updates", "users", "zones")
+    result = shipment_changes.shipments_create(t["shipments"], t["tracking_updates"], t["users"],
+                                               t["zones"], _parsed(spark, tables_dir))
+    return _write_change(spark, "shipments_create", result)
+
+
+def zones_create(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _prepare(spark)
+    z = _tables(spark, tables_dir, "zones")["zones"]
+    return _write_change(spark, "zones_create",
+                         tariffs_ops.zones_create(z, _parsed(spark, tables_dir)))
+
+
+def zones_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _prepare(spark)
+    z = _tables(spark, tables_dir, "zones")["zones"]
+    result = tariffs_ops.zones_update(z, _parsed(spark, tables_dir))
+    _write_change(spark, "zones_update", result)
+    return write_table(result.tables["zones"].select("id", "name", "price_per_kg", "updated_at"),
+                       spark, "zones_update/result")
+
+
+def zones_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _prepare(spark)
+    t = _tables(spark, tables_dir, "zones", "shipments")
+    result = tariffs_ops.zones_delete(t["zones"], t["shipments"], _parsed(spark, tables_dir))
+    return _write_change(spark, "zones_delete", result)
+
+
+def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _prepare(spark)
+    z = _tables(spark, tables_dir, "zones")["zones"]
+    kept = tariffs_ops.insert_if_absent(z, _parsed(spark, tables_dir))
+    kept = write_table(kept, spark, "insert_if_absent/kept")
+    rows = kept.select("id", "name", F.lit(None).cast("string").alias("description"),
+                       "price_per_kg", F.lit(None).cast("array<string>").alias("countries"),
+                       F.lit(True).alias("is_active"),
+                       F.lit(DEFAULT_NOW).cast("timestamp_ntz").alias("created_at"),
+                       F.lit(DEFAULT_NOW).cast("timestamp_ntz").alias("updated_at"))
+    write_table(z.unionByName(rows), spark, "insert_if_absent/zones")
+    return kept
+
+
+def users_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _prepare(spark)
+    u = _tables(spark, tables_dir, "users")["users"]
+    return _write_change(spark, "users_register",
+                         account_changes.users_register(u, _parsed(spark, tables_dir)))
+
+
+def users_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _prepare(spark)
+    u = _tables(spark, tables_dir, "users")["users"]
+    return _write_change(spark, "users_update",
+                         account_changes.users_update(u, _parsed(spark, tables_dir)))
+
+
+def users_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _prepare(spark)
+    u = _tables(spark, tables_dir, "users")["users"]
+    new_users = write_table(account_changes.users_upsert(u, _parsed(spark, tables_dir)),
+                            spark, "users_upsert/users")
+    return new_users.select("id", "name", "email", "role", "password_hash", "updated_at")
+
+
+def users_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _prepare(spark)
+    t = _tables(spark, tables_dir, "users", "customers", "customer_addresses", "drivers",
+                "shipments", "tracking_updates", "driver_ratings", "notifications")
+    return _write_change(spark, "users_delete",
+                         account_changes.users_delete(t, _parsed(spark, tables_dir)))
+
+
+def customers_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _prepare(spark)
+    t = _tables(spark, tables_dir, "users", "customers", "customer_addresses")
+    return _write_change(spark, "customers_change",
+                         profiles_ops.customers_change(t, _parsed(spark, tables_dir)))
+
+
+def addresses_add(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _prepare(spark)
+    t = _tables(spark, tables_dir, "customers", "customer_addresses")
+    result = profiles_ops.addresses_add(t["customer_addresses"], t["customers"],
+                                        _parsed(spark, tables_dir))
+    return _write_change(spark, "addresses_add", result)
+
+
+def customers_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _prepare(spark)
+    t = _tables(spark, tables_dir, "users", "customers")
+    report, rows = profiles_ops.customers_backfill(t["users"], t["customers"], DEFAULT_NOW)
+    write_table(t["customers"].unionByName(rows), spark, "customers_backfill/customers")
+    return write_table(report, spark, "customers_backfill/report")
+
+
+def drivers_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _prepare(spark)
+    t = _tables(spark, tables_dir, "users", "drivers")
+    rows = profiles_ops.drivers_backfill(t["users"], t["drivers"], DEFAULT_NOW)
+    rows = write_table(rows, spark, "drivers_backfill/new_profiles")
+    write_table(t["drivers"].unionByName(rows), spark, "drivers_backfill/drivers")
+    return rows.select("id", "user_id", "status", "rating", "total_deliveries",
+                       "successful_deliveries", "hire_date", "created_at")
+
+
+# --- quality and scans -----------------------------------------------------------------------
+
+def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tracking log in its declared types, every row as stored."""
+    return scan_table(spark, tables_dir, "tracking_updates")
+
+
+def conform_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _prepare(spark)
+    path = f"{tables_dir.rstrip('/')}/shipments.parquet"
+    raw = spark.read.parquet(path)
+    good, bad = quality_ops.conform_table(raw, "shipments", DEFAULT_NOW)
+    write_table(bad, spark, "conform_table/rejects")
+    good = write_table(good, spark, "conform_table/shipments")
+    return good.select("id", "tracking_number", "origin", "destination", "weight", "zone_id",
+                       "status", "priority", "customer_id", "driver_id", "estimated_cost",
+                       "created_at", "updated_at")
+
+
+def constraint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _prepare(spark)
+    t = _tables(spark, tables_dir, *quality_ops.AUDITED_TABLES)
+    return write_table(quality_ops.constraint_audit(t), spark, "constraint_audit")
+
+
+def status_feed_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = _tables(spark, tables_dir, "status_changes")["status_changes"]
+    return quality_ops.status_feed_redeliveries(c)
+
+
+def api_traffic_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    log = _tables(spark, tables_dir, "api_requests")["api_requests"]
+    return quality_ops.api_traffic_hourly(log)
+
+
+# --- approximate reports and the delivery-time model -----------------------------------------
+
+def delivery_time_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx_ops.delivery_time_quantiles_approx(
+        _tables(spark, tables_dir, "shipments")["shipments"])
+
+
+def daily_active_senders_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx_ops.daily_active_senders_approx(
+        _tables(spark, tables_dir, "shipments")["shipments"])
+
+
+def hub_heavy_hitters_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx_ops.hub_heavy_hitters_approx(
+        _tables(spark, tables_dir, "tracking_updates")["tracking_updates"])
+
+
+def delivery_eta_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _prepare(spark)
+    s = _tables(spark, tables_dir, "shipments")["shipments"]
+    result = eta_ops.delivery_eta_model(s)
+    if result.model is not None:
+        result.model.write().save(new_output_path(spark, "delivery_eta_model/model"))
+    write_table(result.metrics, spark, "delivery_eta_model/metrics")
+    return write_table(result.predictions, spark, "delivery_eta_model/predictions")
+
+
+# --- export ----------------------------------------------------------------------------------
+
+def shipment_detail_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _prepare(spark)
+    t = _tables(spark, tables_dir, "shipments", "tracking_updates", "zones")
+    records = export_ops.detail_records(t["shipments"], t["tracking_updates"], t["zones"])
+    lines = export_ops.json_lines(records)
+    folder = new_output_path(spark, "shipment_detail_export")
+    return export_ops.write_json_lines(spark, lines, folder)
+
+
+# --- streams ---------------------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = new_output_path(spark, name)
+    return f"{root}/output", f"{root}/checkpoint"
+
+
+def quote_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _prepare(spark)
+    zones = _tables(spark, tables_dir, "zones")["zones"]
+    feed = feeds.read_table_stream(spark, tables_dir, "quote_requests")
+    out, ckpt = _stream_dirs(spark, "quote_stream")
+    feeds.quote_stream(spark, feed, zones, out, ckpt).awaitTermination()
+    return spark.read.schema(feeds.QUOTE_SCHEMA).parquet(out)
+
+
+def request_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _prepare(spark)
+    feed = feeds.read_table_stream(spark, tables_dir, "api_requests")
+    root, ckpt = _stream_dirs(spark, "request_ingest_stream")
+    parsed_out, quarantine_out = f"{root}/parsed", f"{root}/quarantine"
+    feeds.request_ingest_stream(spark, feed, parsed_out, quarantine_out, ckpt).awaitTermination()
+    parsed, _ = ingest.request_ingest(
+        _tables(spark, tables_dir, "api_requests")["api_requests"].limit(0))
+    return feeds.read_batches(spark, parsed_out, parsed.schema)
+
+
+def hub_volume_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _prepare(spark)
+    feed = feeds.read_table_stream(spark, tables_dir, "tracking_updates")
+    out, ckpt = _stream_dirs(spark, "hub_volume_stream")
+    feeds.hub_volume_stream(spark, feed, out, ckpt).awaitTermination()
+    return feeds.hub_volume_totals(spark, out)
+
+
+def status_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _prepare(spark)
+    t = _tables(spark, tables_dir, "shipments", "tracking_updates")
+    feed = feeds.read_table_stream(spark, tables_dir, "status_changes")
+    state, ckpt = _stream_dirs(spark, "status_stream")
+    feeds.status_stream(spark, feed, t["shipments"], t["tracking_updates"], state,
+                        ckpt).awaitTermination()
+    snapshot = feeds.status_snapshot(spark, t["shipments"], state)
+    snapshot = write_table(snapshot, spark, "status_stream/shipments")
+    return snapshot.select("id", "status", "updated_at")
