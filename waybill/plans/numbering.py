@@ -6,6 +6,11 @@ locally from ``monotonically_increasing_id`` (whose low 33 bits count rows withi
 A small table of per-partition counts, one row per partition, gives each partition its offset.
 The numbering depends only on the sort key, which must be a total order (end it with a unique
 column), so the result does not depend on how the input was split.
+
+The range-partitioned rows are checkpointed (to the session's reliable checkpoint folder)
+before they are used twice, once for the counts and once for the numbers. Range bounds come
+from a sample of the input; evaluating the exchange twice could sample differently and put a
+row in different partitions in the two uses, so both must read the one materialized copy.
 """
 
 from __future__ import annotations
@@ -26,7 +31,8 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "n",
                 .sortWithinPartitions(*order)
                 .withColumn("_part", F.spark_partition_id())
                 .withColumn("_local", F.monotonically_increasing_id()
-                            - F.shiftleft(F.col("_part").cast("bigint"), _LOCAL_BITS)))
+                            - F.shiftleft(F.col("_part").cast("bigint"), _LOCAL_BITS))
+                .checkpoint())
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.select(
         "_part",
@@ -58,7 +64,8 @@ def number_rows_within(df: DataFrame, group: list[str], order: list[Column],
                 .sortWithinPartitions(*keys)
                 .withColumn("_part", F.spark_partition_id())
                 .withColumn("_local", F.monotonically_increasing_id()
-                            - F.shiftleft(F.col("_part").cast("bigint"), _LOCAL_BITS)))
+                            - F.shiftleft(F.col("_part").cast("bigint"), _LOCAL_BITS))
+                .checkpoint())
     pieces = ranged.groupBy("_part", *group).agg(
         F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_rows"))
     before = F.sum("_rows").over(
