@@ -17,3 +17,9 @@ def newest_first(ts: str = "created_at", key: str = "id") -> list[Column]:
 def latest_event_order() -> list[Column]:
     """The order in which a parcel's latest tracking update comes first."""
     return [F.col("timestamp").desc_nulls_first(), F.col("id").desc()]
+
+
+def hour_start(ts: Column) -> Column:
+    """A ``timestamp_ntz`` truncated to its hour, on the wall clock (no time-zone shift)."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
+                                F.lit(0), F.lit(0))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from waybill import schemas
+from waybill.functions.ordering import hour_start
 
 AUDITED_TABLES = ["users", "zones", "customers", "customer_addresses", "drivers", "shipments",
                   "tracking_updates", "driver_ratings", "notifications"]
@@ -130,7 +131,7 @@ def status_feed_redeliveries(changes: DataFrame) -> DataFrame:
 
 def api_traffic_hourly(api_requests: DataFrame) -> DataFrame:
     r = api_requests.select("action", "received_at", "actor_id", "body")
-    return (r.groupBy("action", F.date_trunc("hour", "received_at").alias("hour"))
+    return (r.groupBy("action", hour_start(F.col("received_at")).alias("hour"))
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.count(F.when(F.col("actor_id").isNull(), 1)).alias("anonymous"),
                  F.count(F.when(F.col("body").isNotNull() & (F.col("body") != ""), 1))

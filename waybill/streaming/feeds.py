@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from waybill import schemas
+from waybill.functions.ordering import hour_start
 from waybill.operators.pricing import quote_batch
 from waybill.operators.shipment_changes import decide_status_changes, log_entries
 from waybill.sources.requests import request_ingest
@@ -114,8 +115,7 @@ def hub_volume_stream(spark: SparkSession, updates: DataFrame, output: str, chec
     (:func:`hub_volume_totals`), so no state store grows with the number of hours."""
     def compute(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         counts = (batch.where(F.col("timestamp").isNotNull())
-                  .groupBy("location", F.date_trunc("hour", "timestamp")
-                           .cast("timestamp_ntz").alias("window_start"))
+                  .groupBy("location", hour_start(F.col("timestamp")).alias("window_start"))
                   .agg(F.count(F.lit(1)).alias("events")))
         return {"counts": counts}
 
