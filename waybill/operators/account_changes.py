@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from waybill import schemas
 from waybill.functions import requests as R
+from waybill.functions.ordering import spread_key
 from waybill.operators.tariffs import ChangeResult, first_failure, rejects
 from waybill.plans.ids import assign_ids, high_water
 
@@ -25,7 +26,7 @@ def _is_admin(role: Column) -> Column:
 
 def _later_claim(df: DataFrame, candidate: str, key: str, order: str = "seq") -> DataFrame:
     """Flag ``_later`` on candidates that are not the earliest candidate claiming ``key``."""
-    w = Window.partitionBy(key, candidate).orderBy(order)
+    w = Window.partitionBy(spread_key(F.col(candidate), F.col(key))).orderBy(order)
     return df.withColumn("_later", F.col(candidate) & (F.row_number().over(w) > 1))
 
 
@@ -124,7 +125,7 @@ def users_update(users: DataFrame, parsed: DataFrame) -> ChangeResult:
                                         & ~F.coalesce(F.col("_urole") == "driver", F.lit(False)))
     # an email claimed for another account by an earlier accepted request conflicts too
     claim_ok = F.col("_pre").isNull() & F.col("_email").isNotNull() & ~missing
-    w = Window.partitionBy("_email").orderBy("seq")
+    w = Window.partitionBy(spread_key(F.col("_email").isNotNull(), F.col("_email"))).orderBy("seq")
     first_owner = F.first(F.when(claim_ok, F.col("_target")), ignorenulls=True).over(
         w.rowsBetween(Window.unboundedPreceding, -1))
     staged = staged.withColumn("_claimed_by", F.when(F.col("_pre").isNull(), first_owner))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.functions import requests as R
+from waybill.functions.ordering import spread_key
 from waybill.operators.account_changes import _default_columns
 from waybill.operators.tariffs import ChangeResult, first_failure, rejects
 from waybill.plans.ids import assign_ids, high_water
@@ -139,10 +140,11 @@ def customers_change(tables: dict[str, DataFrame], parsed: DataFrame) -> ChangeR
     # within the batch: a second create for one user conflicts; an earlier delete removes
     ok = F.col("_gate").isNull()
     creates_first = F.row_number().over(
-        Window.partitionBy(F.when(ok & (action == "POST /customers"), F.col("_new_user")))
+        Window.partitionBy(spread_key(ok & (action == "POST /customers"), F.col("_new_user")))
         .orderBy("seq"))
     deleted_before = F.max(F.when(ok & (action == "DELETE /customers/{id}"), F.col("seq"))).over(
-        Window.partitionBy("customer_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1))
+        Window.partitionBy(spread_key(F.col("customer_id").isNotNull(), F.col("customer_id")))
+        .orderBy("seq").rowsBetween(Window.unboundedPreceding, -1))
     staged = staged.withColumn("_nth", creates_first).withColumn("_del_before", deleted_before)
     staged = staged.withColumn("outcome", F.coalesce(
         F.col("_gate"),

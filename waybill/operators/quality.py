@@ -3,7 +3,9 @@
 The audit evaluates every declared rule of :mod:`waybill.schemas` in a few passes per table:
 row rules (NOT NULL, CHECK, length) in one projection that emits an array of breached rule
 names per row, exploded once; key rules (primary key, UNIQUE) by counting per value; foreign
-keys by an anti-join against the parent's distinct keys.
+keys by checking the child's distinct values against the parent's keys. Every shuffle carries
+partial aggregates or distinct values, so a value repeated on a large share of the rows (one
+hub scanner account creating a tenth of all events) never lands on one task as raw rows.
 """
 
 from __future__ import annotations
@@ -50,6 +52,21 @@ def _key_breaches(table: str, df: DataFrame, col: str, rule: str,
     return hits.select(F.lit(table).alias("table_name"), "id", F.lit(rule).alias("rule"))
 
 
+def _orphans(table: str, df: DataFrame, col: str, parent: DataFrame) -> DataFrame:
+    """Rows whose non-null ``col`` names no parent row.
+
+    The child's distinct values are found first (map-side partial aggregation, so a value on
+    a third of the rows costs one partial row per task), only those are checked against the
+    parent's keys, and the few orphan values are joined back to the rows.
+    """
+    values = df.select(F.col(col).alias("_v")).where(F.col("_v").isNotNull()).distinct()
+    keys = parent.select(F.col("id").alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
+    missing = values.join(keys, values["_v"] == keys["_pk"], "left_anti")
+    hits = df.join(missing, df[col] == missing["_v"], "left_semi")
+    return hits.select(F.lit(table).alias("table_name"), "id",
+                       F.lit(f"foreign_key:{col}").alias("rule"))
+
+
 def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, id, rule) for every breach of a declared rule; clean tables give none."""
     parts: list[DataFrame] = []
@@ -66,12 +83,7 @@ def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
         for col, parent, _cascade in schemas.FOREIGN_KEYS.get(table, []):
             if parent not in tables:
                 continue
-            keys = tables[parent].select(F.col("id").alias("_pk")).where(
-                F.col("_pk").isNotNull()).distinct()
-            orphans = df.where(F.col(col).isNotNull()).join(
-                keys, df[col] == keys["_pk"], "left_anti")
-            parts.append(orphans.select(F.lit(table).alias("table_name"), "id",
-                                        F.lit(f"foreign_key:{col}").alias("rule")))
+            parts.append(_orphans(table, df, col, tables[parent]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
