@@ -14,7 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SENTINEL = "__body_end__"
-_PARSE_SCHEMA = f"struct<v: map<string, variant>, {_SENTINEL}: boolean>"
+_TEXT_SCHEMA = f"struct<v: map<string, string>, {_SENTINEL}: boolean>"
+_KIND_SCHEMA = f"struct<v: map<string, variant>, {_SENTINEL}: boolean>"
 
 # An address with one '@', a non-empty space-free local part and a dotted domain.
 EMAIL_PATTERN = r"^[^@\s]+@[^@\s.]+(\.[^@\s.]+)+$"
@@ -22,24 +23,37 @@ EMAIL_PATTERN = r"^[^@\s]+@[^@\s.]+(\.[^@\s.]+)+$"
 WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
 
 
-def parsed_body(body: Column) -> Column:
-    """``map<string, variant>`` of the body's top-level keys (lower-cased), or null.
-
-    Null when the body is null, empty, truncated, followed by other text, or not an object.
-    """
-    wrapped = F.concat(F.lit('{"v":'), body, F.lit(f',"{_SENTINEL}":true}}'))
-    parsed = F.from_json(wrapped, _PARSE_SCHEMA)
-    ok = parsed[_SENTINEL] & parsed["v"].isNotNull()
+def _lower_keys_last_wins(m: Column) -> Column:
+    """Lower-case the keys of a map; of two keys equal in lower case the later one wins."""
     entries = F.transform(
-        F.map_entries(parsed["v"]),
+        F.map_entries(m),
         lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value")))
-    # keep an entry only if no later entry has the same lower-cased key
     deduped = F.filter(
         entries,
         lambda e, i: ~F.exists(
             F.slice(entries, i + 2, F.greatest(F.size(entries), F.lit(1))),
             lambda later: later["key"] == e["key"]))
-    return F.when(ok, F.map_from_entries(deduped))
+    return F.map_from_entries(deduped)
+
+
+def _wrapped(body: Column) -> Column:
+    return F.concat(F.lit('{"v":'), body, F.lit(f',"{_SENTINEL}":true}}'))
+
+
+def parsed_body(body: Column) -> Column:
+    """``struct<fields, kinds>`` of the body's top-level keys (lower-cased), or null.
+
+    ``fields`` maps each key to its value as text: strings decoded, numbers in Java's shortest
+    round-trip form (``7.0``, ``3.255``), booleans and nested values as JSON text, JSON null as
+    null. ``kinds`` maps each key to its JSON kind. Null when the body is null, empty,
+    truncated, followed by other text, or not an object.
+    """
+    text = F.from_json(_wrapped(body), _TEXT_SCHEMA)
+    typed = F.from_json(_wrapped(body), _KIND_SCHEMA)
+    ok = text[_SENTINEL] & text["v"].isNotNull()
+    kinds = F.transform_values(_lower_keys_last_wins(typed["v"]), lambda k, v: value_kind(v))
+    return F.when(ok, F.struct(_lower_keys_last_wins(text["v"]).alias("fields"),
+                               kinds.alias("kinds")))
 
 
 def value_kind(v: Column) -> Column:
@@ -54,21 +68,6 @@ def value_kind(v: Column) -> Column:
             .otherwise("number"))
 
 
-def value_text(v: Column) -> Column:
-    """A variant value as text: strings decoded, numbers and nested values as JSON text."""
-    return F.call_function("variant_get", v, F.lit("$"), F.lit("string"))
-
-
-def body_fields(vmap: Column) -> Column:
-    """``map<string,string>`` of a parsed body; JSON null stays null."""
-    return F.transform_values(
-        vmap, lambda k, v: F.when(value_kind(v) != "null", value_text(v)))
-
-
-def body_kinds(vmap: Column) -> Column:
-    return F.transform_values(vmap, lambda k, v: value_kind(v))
-
-
 def field(fields: Column, name: str) -> Column:
     return fields[name]
 
@@ -95,11 +94,17 @@ def blank_text(fields: Column, name: str) -> Column:
     return v.isNull() | (v == "")
 
 
-def blank_id(fields: Column, name: str) -> Column:
-    """The ``required`` rule on an id field: missing, null, 0 (or text that reads as 0) or ''."""
+def blank_id(fields: Column, name: str, kinds: Column | None = None) -> Column:
+    """The ``required`` rule: missing, null, '' or the number 0 (Go's zero values).
+
+    With ``kinds`` only a JSON number counts as 0, so the text "0" passes as any non-empty
+    text does; without it any value that reads as 0 fails.
+    """
     v = fields[name]
-    num = v.try_cast("decimal(38,10)")
-    return v.isNull() | (v == "") | F.coalesce(num == 0, F.lit(False))
+    zero = F.coalesce(v.try_cast("decimal(38,10)") == 0, F.lit(False))
+    if kinds is not None:
+        zero = zero & F.coalesce(kinds[name] == "number", F.lit(False))
+    return v.isNull() | (v == "") | zero
 
 
 def decimal_value(fields: Column, name: str) -> Column:

@@ -250,8 +250,8 @@ def users_delete(tables: dict[str, DataFrame], parsed: DataFrame) -> ChangeResul
     passing = staged.where(F.col("_gate").isNull()).withColumn(
         "_nth", F.row_number().over(Window.partitionBy("user_id").orderBy("seq")))
     passing = passing.withColumn(
-        "outcome", F.when(F.col("_nth") > 1, "not_found")
-        .when(F.col("_ref").isNotNull(), "constraint").otherwise("deleted"))
+        "outcome", F.when(F.col("_ref").isNotNull(), "constraint")
+        .when(F.col("_nth") > 1, "not_found").otherwise("deleted"))
     report = (staged.where(F.col("_gate").isNotNull())
               .select("seq", "user_id", F.col("_gate").alias("outcome"))
               .unionByName(passing.select("seq", "user_id", "outcome")))

@@ -69,7 +69,7 @@ def _rule_fails(field: str, rule: str) -> Column:
         return n < int(rule.split("=")[1])
     value = f[field]
     if rule == "required":
-        return R.blank_id(f, field)
+        return R.blank_id(f, field, F.col("kinds"))
     if rule == "email":
         return ~R.valid_email(value)
     if rule.startswith("oneof="):

@@ -115,15 +115,15 @@ def zones_delete(zones: DataFrame, shipments: DataFrame, parsed: DataFrame) -> C
         F.col("_used").isNotNull()).distinct()
     reqs = (reqs.join(known, reqs["zone_id"] == known["_known"], "left")
             .join(used, reqs["zone_id"] == used["_used"], "left"))
-    # a second delete of the same zone in the batch finds it gone
+    # a zone in use is never deleted; an unused one is gone for every later request
     earlier = F.row_number().over(Window.partitionBy("zone_id").orderBy("seq"))
     gate = first_failure(*_admin_gate(reqs), (F.col("zone_id").isNull(), "invalid"),
                          (F.col("_known").isNull(), "not_found"))
     staged = reqs.withColumn("_gate", gate)
     passing = staged.where(F.col("_gate").isNull()).withColumn("_nth", earlier)
     passing = passing.withColumn(
-        "outcome", F.when(F.col("_nth") > 1, "not_found")
-        .when(F.col("_used").isNotNull(), "constraint").otherwise("deleted"))
+        "outcome", F.when(F.col("_used").isNotNull(), "constraint")
+        .when(F.col("_nth") > 1, "not_found").otherwise("deleted"))
     report = (staged.where(F.col("_gate").isNotNull())
               .select("seq", "zone_id", F.col("_gate").alias("outcome"))
               .unionByName(passing.select("seq", "zone_id", "outcome")))

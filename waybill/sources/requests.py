@@ -24,12 +24,11 @@ def parse_requests(api_requests: DataFrame) -> DataFrame:
     exactly one complete JSON object; otherwise ``parsed``.
     """
     no_body = F.col("action").startswith("GET ") | F.col("action").startswith("DELETE ")
-    vmap = R.parsed_body(F.col("body"))
+    body = R.parsed_body(F.col("body"))
     staged = api_requests.select(
         "seq", "action", "actor_id", "actor_role", "path_arg", "received_at",
-        F.when(no_body, None).otherwise(vmap).alias("_v"), no_body.alias("_no_body"))
-    staged = staged.select(
-        "*", R.body_fields(F.col("_v")).alias("_f"), R.body_kinds(F.col("_v")).alias("_k"))
+        F.when(no_body, None).otherwise(body).alias("_v"), no_body.alias("_no_body"))
+    staged = staged.select("*", F.col("_v.fields").alias("_f"), F.col("_v.kinds").alias("_k"))
     outcome = (F.when(F.col("_no_body"), "no_body")
                .when(F.col("_v").isNull(), "invalid_json").otherwise("parsed"))
     pw_len = F.when(F.col("_k")["password"] == "string",
