@@ -36,14 +36,15 @@ from waybill.sources import requests as ingest
 from waybill.sources.tables import load_tables, local_default_dirs, write_table
 
 
-def _tables(spark: SparkSession, tables_dir: str, *names: str) -> dict[str, DataFrame]:
-    return load_tables(spark, tables_dir, list(names))
-
-
 def _prepare(spark: SparkSession) -> None:
     local_default_dirs(spark)
 
 
+def _tables(spark: SparkSession, tables_dir: str, *names: str) -> dict[str, DataFrame]:
+    _prepare(spark)
+    return load_tables(spark, tables_dir, list(names))
+
+
 # The fixed clock of jobs that stamp rows with "now", so reruns give the same rows.
 DEFAULT_NOW = _dt.datetime(2024, 2, 1, 0, 0, 0)
 
@@ -294,12 +295,14 @@ def tracking_numbers_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
 def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = ["users", "zones", "customers", "customer_addresses", "drivers", "shipments",
              "tracking_updates", "system_settings"]
+    _prepare(spark)
     t = load_tables(spark, tables_dir, names, {n: ["id"] for n in names})
     return keys_ops.table_counts(t, names)
 
 
 def id_high_water(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = schemas.DOMAIN_TABLES
+    _prepare(spark)
     t = load_tables(spark, tables_dir, names, {n: ["id"] for n in names})
     return keys_ops.id_high_water(t, names)
 
@@ -451,6 +454,7 @@ def drivers_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tracking log in its declared types, every row as stored."""
+    _prepare(spark)
     return scan_table(spark, tables_dir, "tracking_updates")
 
 

@@ -133,6 +133,8 @@ def hub_volume_totals(spark: SparkSession, output: str) -> DataFrame:
 
 WINNER_SCHEMA = "shipment_id bigint, ts timestamp_ntz, seq bigint, status string"
 REJECT_SCHEMA = "seq bigint, reason string"
+# One row per micro-batch: the highest log id handed out so far.
+MARK_SCHEMA = "high_water bigint"
 
 
 def _log_schema() -> T.StructType:
@@ -153,37 +155,46 @@ def status_stream(spark: SparkSession, changes: DataFrame, shipments: DataFrame,
     so the final state equals the batch job's whatever the batch boundaries, and a late change
     never replaces a newer status.
     """
-    log_root, rejects_root, winners_root = (f"{state_dir}/log", f"{state_dir}/rejected",
-                                            f"{state_dir}/winners")
+    roots = {name: f"{state_dir}/{name}" for name in ("log", "rejected", "winners", "marks")}
     base_high_water = updates.agg(F.max("id")).first()[0] or 0
 
-    def earlier(root: str, schema, batch_id: int) -> DataFrame:
-        """What batches before ``batch_id`` wrote under ``root`` (a replayed batch must not
-        see its own earlier attempt)."""
+    def earlier(name: str, schema, batch_id: int) -> DataFrame:
+        """What batches before ``batch_id`` wrote (a replayed batch must not see its own
+        earlier attempt)."""
         empty = spark.createDataFrame([], schema)
-        if not _is_dir(spark, root):
+        if not _is_dir(spark, roots[name]):
             return empty
-        written = spark.read.schema(empty.schema).parquet(root)
+        written = spark.read.schema(empty.schema).parquet(roots[name])
         return written.where(F.col("batch") < batch_id).select(*empty.columns)
 
     def compute(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        logged = earlier(log_root, _log_schema(), batch_id)
-        rejected = earlier(rejects_root, REJECT_SCHEMA, batch_id)
-        decided = logged.select("seq").unionByName(rejected.select("seq"))
+        batch = batch.persist()
+        lo, hi = batch.agg(F.min("seq"), F.max("seq")).first()
+        # the feed arrives roughly in seq order, so the range filter lets Parquet statistics
+        # skip almost every earlier file when looking for redelivered messages
+        in_range = F.col("seq").between(lo, hi) if lo is not None else F.lit(False)
+        decided = (earlier("log", _log_schema(), batch_id).select("seq")
+                   .unionByName(earlier("rejected", REJECT_SCHEMA, batch_id).select("seq"))
+                   .where(in_range))
         fresh = batch.join(decided, "seq", "left_anti")
         decision = decide_status_changes(fresh, shipments)
-        high = logged.agg(F.max("id")).first()[0]
-        start = max(base_high_water, high or 0)
-        log = log_entries(decision.accepted, start)
+        marks = earlier("marks", MARK_SCHEMA, batch_id).agg(F.max("high_water")).first()[0]
+        start = max(base_high_water, marks or 0)
+        log = log_entries(decision.accepted, start).checkpoint()
+        written_high = log.agg(F.max("id")).first()[0]
+        mark = spark.createDataFrame([(max(start, written_high or 0),)], MARK_SCHEMA)
         winners = decision.latest.select(F.col("_wid").alias("shipment_id"),
                                          F.col("_wts").alias("ts"), F.col("_wseq").alias("seq"),
                                          F.col("_wstatus").alias("status"))
         rejects = decision.outcomes.where(F.col("outcome") != "accepted").select(
             "seq", F.col("outcome").alias("reason"))
-        return {"log": log, "rejected": rejects, "winners": winners}
+        return {"log": log, "rejected": rejects, "winners": winners, "marks": mark}
 
-    writer = changes.writeStream.foreachBatch(_per_batch_writer(
-        {"log": log_root, "rejected": rejects_root, "winners": winners_root}, compute))
+    def release(batch: DataFrame, batch_id: int) -> None:
+        _per_batch_writer(roots, compute)(batch, batch_id)
+        batch.unpersist()
+
+    writer = changes.writeStream.foreachBatch(release)
     return _run(writer, checkpoint, trigger_once)
 
 
