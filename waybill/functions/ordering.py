@@ -34,3 +34,9 @@ def spread_key(relevant: Column, key: Column, unique: str = "seq") -> Column:
     return F.struct(relevant.alias("grouped"),
                     F.when(relevant, key.cast("string"))
                     .otherwise(F.col(unique).cast("string")).alias("key"))
+
+
+def wall_clock(moment) -> Column:
+    """A Python datetime (or ISO text) as a ``timestamp_ntz`` literal, free of any time zone."""
+    text = moment.isoformat(sep=" ") if hasattr(moment, "isoformat") else str(moment)
+    return F.lit(text).cast("timestamp_ntz")

@@ -8,32 +8,32 @@ folder under the session's output root and returns it read back from storage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as _dt
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.functions.requests import whole_number
-import datetime as _dt
-
 from waybill import schemas
+from waybill.functions.ordering import wall_clock
+from waybill.functions.requests import whole_number
 from waybill.operators import account_changes
+from waybill.operators import accounts as accounts_ops
 from waybill.operators import approx as approx_ops
+from waybill.operators import customers as customers_ops
 from waybill.operators import eta as eta_ops
-from waybill.operators import quality as quality_ops
-from waybill.sources import export as export_ops
-from waybill.sources.tables import new_output_path, table_scan as scan_table
-from waybill.streaming import feeds
-from waybill.operators import accounts as accounts_ops
 from waybill.operators import keys as keys_ops
-from waybill.operators import profiles as profiles_ops
-from waybill.operators import shipment_changes
-from waybill.operators import tariffs as tariffs_ops
-from waybill.operators import customers as customers_ops
 from waybill.operators import pricing as pricing_ops
+from waybill.operators import profiles as profiles_ops
+from waybill.operators import quality as quality_ops
 from waybill.operators import requests as requests_ops
+from waybill.operators import shipment_changes
 from waybill.operators import shipments as shipments_ops
+from waybill.operators import tariffs as tariffs_ops
+from waybill.sources import export as export_ops
 from waybill.sources import requests as ingest
-from waybill.sources.tables import load_tables, local_default_dirs, write_table
+from waybill.sources.tables import load_tables, local_default_dirs, new_output_path, write_table
+from waybill.sources.tables import table_scan as scan_table
+from waybill.streaming import feeds
 
 
 def _prepare(spark: SparkSession) -> None:
@@ -381,8 +381,8 @@ def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = kept.select("id", "name", F.lit(None).cast("string").alias("description"),
                        "price_per_kg", F.lit(None).cast("array<string>").alias("countries"),
                        F.lit(True).alias("is_active"),
-                       F.lit(DEFAULT_NOW).cast("timestamp_ntz").alias("created_at"),
-                       F.lit(DEFAULT_NOW).cast("timestamp_ntz").alias("updated_at"))
+                       wall_clock(DEFAULT_NOW).alias("created_at"),
+                       wall_clock(DEFAULT_NOW).alias("updated_at"))
     write_table(z.unionByName(rows), spark, "insert_if_absent/zones")
     return kept
 

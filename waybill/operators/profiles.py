@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.functions import requests as R
-from waybill.functions.ordering import spread_key
+from waybill.functions.ordering import spread_key, wall_clock
 from waybill.operators.account_changes import _default_columns
 from waybill.operators.tariffs import ChangeResult, first_failure, rejects
 from waybill.plans.ids import assign_ids, high_water
@@ -47,7 +47,7 @@ def customers_backfill(users: DataFrame, customers: DataFrame, now) -> tuple[Dat
         "id": F.col("id"), "user_id": F.col("user_id"),
         "company_name": company_name_for(F.col("name")), "contact_person": F.col("name"),
         "phone": F.col("phone"), "status": F.lit("active"),
-        "created_at": F.lit(now), "updated_at": F.lit(now)}))
+        "created_at": wall_clock(now), "updated_at": wall_clock(now)}))
     return report, new_rows
 
 
@@ -68,8 +68,8 @@ def drivers_backfill(users: DataFrame, drivers: DataFrame, now,
     values = {c: F.col(c) for c in numbered.columns}
     values.update({"status": F.lit("available"), "rating": F.lit(0),
                    "total_deliveries": F.lit(0), "successful_deliveries": F.lit(0),
-                   "hire_date": F.to_date(F.lit(now)), "created_at": F.lit(now),
-                   "updated_at": F.lit(now)})
+                   "hire_date": F.to_date(wall_clock(now)), "created_at": wall_clock(now),
+                   "updated_at": wall_clock(now)})
     return numbered.select(*_default_columns("drivers", values))
 
 
@@ -98,7 +98,7 @@ def addresses_backfill(customers: DataFrame, addresses: DataFrame, details: Data
         "label": F.lit("Head Office"), "address_line1": F.col("address_line1"),
         "city": F.col("city"), "state_province": F.col("state_province"),
         "postal_code": F.col("postal_code"), "country": F.col("country"),
-        "is_default": F.lit(True), "created_at": F.lit(now), "updated_at": F.lit(now)}))
+        "is_default": F.lit(True), "created_at": wall_clock(now), "updated_at": wall_clock(now)}))
     return report, new_rows
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from waybill import schemas
-from waybill.functions.ordering import hour_start
+from waybill.functions.ordering import hour_start, wall_clock
 
 AUDITED_TABLES = ["users", "zones", "customers", "customer_addresses", "drivers", "shipments",
                   "tracking_updates", "driver_ratings", "notifications"]
@@ -119,7 +119,7 @@ def conform_table(df: DataFrame, table: str, now) -> tuple[DataFrame, DataFrame]
             if default is None:
                 value = F.lit(None).cast(fld.dataType)
             elif default == "now":
-                value = F.lit(now).cast(fld.dataType)
+                value = wall_clock(now).cast(fld.dataType)
             else:
                 value = F.expr(default.replace("now", f"timestamp_ntz'{now}'")).cast(fld.dataType)
             cols.append(value.alias(fld.name))
