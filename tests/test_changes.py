@@ -91,7 +91,7 @@ def test_registration_cases(spark, admin):
     ids = {r["seq"]: r["user_id"] for r in result.report.collect()}
     assert [ids[s] for s in (1, 4, 5, 8)] == [2, 3, 4, 5]
     assert {r["role"] for r in result.report.where("seq = 8").collect()} == {"driver"}
-    assert result.tables["users"].count() == 5
+    assert result.tables["users_appended"].count() == 4
 
 
 def test_quotes_and_zone_creation(spark, zones, admin):
@@ -151,7 +151,7 @@ def test_booking_status_and_revenue_walkthrough(spark, zones, admin):
     assert outcomes(created.report) == {1: "accepted", 2: "invalid", 3: "accepted",
                                         4: "accepted", 5: "constraint", 6: "unauthorized",
                                         7: "constraint"}
-    new_ships = created.tables["shipments"]
+    new_ships = shipments.unionByName(created.tables["shipments_appended"])
     stored = {r["id"]: r for r in new_ships.collect()}
     assert sorted(stored) == [1, 2, 3]
     assert str(stored[3]["weight"]) == "0.00" and stored[1]["status"] == "pending"

@@ -383,7 +383,7 @@ def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.lit(True).alias("is_active"),
                        wall_clock(DEFAULT_NOW).alias("created_at"),
                        wall_clock(DEFAULT_NOW).alias("updated_at"))
-    write_table(z.unionByName(rows), spark, "insert_if_absent/zones")
+    write_table(rows, spark, "insert_if_absent/zones_appended")
     return kept
 
 
@@ -436,7 +436,7 @@ def customers_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     _prepare(spark)
     t = _tables(spark, tables_dir, "users", "customers")
     report, rows = profiles_ops.customers_backfill(t["users"], t["customers"], DEFAULT_NOW)
-    write_table(t["customers"].unionByName(rows), spark, "customers_backfill/customers")
+    write_table(rows, spark, "customers_backfill/customers_appended")
     return write_table(report, spark, "customers_backfill/report")
 
 
@@ -444,8 +444,7 @@ def drivers_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     _prepare(spark)
     t = _tables(spark, tables_dir, "users", "drivers")
     rows = profiles_ops.drivers_backfill(t["users"], t["drivers"], DEFAULT_NOW)
-    rows = write_table(rows, spark, "drivers_backfill/new_profiles")
-    write_table(t["drivers"].unionByName(rows), spark, "drivers_backfill/drivers")
+    rows = write_table(rows, spark, "drivers_backfill/drivers_appended")
     return rows.select("id", "user_id", "status", "rating", "total_deliveries",
                        "successful_deliveries", "hire_date", "created_at")
 

@@ -70,7 +70,7 @@ def users_register(users: DataFrame, parsed: DataFrame) -> ChangeResult:
         F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"))
     report = staged.select("seq", "outcome").join(
         accepted.select("seq", "user_id", "email", "role"), "seq", "left")
-    return ChangeResult(report, {"users": users.unionByName(new_rows)},
+    return ChangeResult(report, {"users_appended": new_rows},
                         rejects(report, ("accepted",)))
 
 

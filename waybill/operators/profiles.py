@@ -226,5 +226,5 @@ def addresses_add(addresses: DataFrame, customers: DataFrame, parsed: DataFrame)
         acc.select("seq", "address_id", f["type"].alias("type"), f["city"].alias("city"),
                    f["country"].alias("country")), "seq", "left").select(
         "seq", "outcome", "address_id", "customer_id", "type", "city", "country")
-    return ChangeResult(report, {"customer_addresses": addresses.unionByName(new_rows)},
+    return ChangeResult(report, {"customer_addresses_appended": new_rows},
                         rejects(report, ("accepted",)))

@@ -42,7 +42,8 @@ def decide_status_changes(changes: DataFrame, shipments: DataFrame) -> StatusBat
         (F.col("shipment_id").isNull() | (F.col("shipment_id") == 0)
          | F.col("status").isNull() | (F.col("status") == "") | F.col("ts").isNull(), "invalid"),
         (F.col("_sid").isNull(), "constraint"))
-    c = c.withColumn("outcome", F.coalesce(outcome, F.lit("accepted"))).drop("_sid")
+    # decided once: outcomes, the log and the new statuses all read this one copy
+    c = c.withColumn("outcome", F.coalesce(outcome, F.lit("accepted"))).drop("_sid").checkpoint()
     accepted = c.where(F.col("outcome") == "accepted")
     latest = (accepted.groupBy("shipment_id")
               .agg(F.max(F.struct("ts", "seq", "status")).alias("_w"))
@@ -131,12 +132,12 @@ def shipments_create(shipments: DataFrame, updates: DataFrame, users: DataFrame,
          | R.not_positive(f, "weight"), "invalid"),
         (F.col("_zid").isNull() | F.col("_uid").isNull() | F.col("_weight").isNull(),
          "constraint"))
-    staged = reqs.withColumn("outcome", F.coalesce(outcome, F.lit("accepted")))
+    staged = reqs.withColumn("outcome", F.coalesce(outcome, F.lit("accepted"))).select(
+        "seq", "actor_id", "received_at", "outcome", "fields", "_weight", "_zone").checkpoint()
     accepted = staged.where(F.col("outcome") == "accepted").select(
         "seq", "actor_id", "received_at", F.col("fields")["origin"].alias("origin"),
         F.col("fields")["destination"].alias("destination"), "_weight", "_zone")
     accepted = assign_ids(accepted, [F.col("seq").asc()], high_water(shipments), "shipment_id")
-    accepted = accepted.checkpoint()
     numbers = tracking_numbers_assign(
         accepted.select(F.col("shipment_id").alias("id")),
         shipments.select("tracking_number"), salt)
@@ -159,7 +160,7 @@ def shipments_create(shipments: DataFrame, updates: DataFrame, users: DataFrame,
         accepted.select("seq", "shipment_id", "tracking_number"), "seq", "left")
     return ChangeResult(
         report,
-        {"shipments": shipments.unionByName(new_rows), "tracking_updates_appended": log},
+        {"shipments_appended": new_rows, "tracking_updates_appended": log},
         rejects(report, ("accepted",)))
 
 

@@ -20,7 +20,11 @@ from waybill.plans.ids import assign_ids, high_water
 
 @dataclass
 class ChangeResult:
-    """What a change job produces: a per-request report, new tables and the rejects."""
+    """What a change job produces: a per-request report, new tables and the rejects.
+
+    ``tables`` maps a table name to its next full snapshot, or ``<table>_appended`` to the
+    rows to append to it: an insert-only change never rewrites the table it grows.
+    """
 
     report: DataFrame
     tables: dict[str, DataFrame]
@@ -66,7 +70,7 @@ def zones_create(zones: DataFrame, parsed: DataFrame) -> ChangeResult:
         F.lit(None).cast("string").alias("description"), F.col("req_price").alias("price_per_kg"),
         F.lit(None).cast("array<string>").alias("countries"), F.lit(True).alias("is_active"),
         F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"))
-    return ChangeResult(report, {"zones": zones.unionByName(rows)},
+    return ChangeResult(report, {"zones_appended": rows},
                         rejects(report, ("accepted",)))
 
 
