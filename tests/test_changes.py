@@ -305,7 +305,7 @@ def test_insert_if_absent_keeps_stored_and_first(spark, zones):
         (4, None, None, "POST /zones", None, {"name": "new", "price_per_kg": 2}),
     ])
     kept = {r["seq"]: (r["id"], r["name"], str(r["price_per_kg"]))
-            for r in tariffs.insert_if_absent(zones, reqs).collect()}
+            for r in tariffs.zones_insert_if_absent(zones, reqs).collect()}
     assert kept == {2: (6, "New", "1.01"), 4: (7, "new", "2.00")}
 
 
@@ -353,3 +353,12 @@ def test_scan_fails_on_missing_column(spark, scratch_dir):
     with pytest.raises(SchemaMismatch):
         table_scan(spark, folder, "tracking_updates")
     assert table_scan(spark, folder, "tracking_updates", ["id", "shipment_id"]).count() == 1
+
+
+def test_insert_if_absent_by_any_key(spark):
+    stored = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, key string")
+    rows = spark.createDataFrame([(10, "b"), (11, "c"), (12, "c"), (13, None), (14, None)],
+                                 "seq bigint, key string")
+    kept = {r["seq"]: (r["id"], r["key"]) for r in
+            tariffs.insert_if_absent(stored, rows, "key").collect()}
+    assert kept == {11: (3, "c"), 13: (4, None), 14: (5, None)}

@@ -376,7 +376,7 @@ def zones_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
 def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
     _prepare(spark)
     z = _tables(spark, tables_dir, "zones")["zones"]
-    kept = tariffs_ops.insert_if_absent(z, _parsed(spark, tables_dir))
+    kept = tariffs_ops.zones_insert_if_absent(z, _parsed(spark, tables_dir))
     kept = write_table(kept, spark, "insert_if_absent/kept")
     rows = kept.select("id", "name", F.lit(None).cast("string").alias("description"),
                        "price_per_kg", F.lit(None).cast("array<string>").alias("countries"),

@@ -23,16 +23,23 @@ def users_list(users: DataFrame, role: str | None = None) -> DataFrame:
     return number_rows(u, newest_first(), "position").select("position", *PUBLIC_USER_COLUMNS)
 
 
-def users_lookup(users: DataFrame, keys: DataFrame) -> DataFrame:
-    """Public profile per requested id (column ``key_id``), or ``not_found``."""
-    k = keys.select(F.col("key_id").cast("bigint")).where(F.col("key_id").isNotNull()).distinct()
-    u = users.select(F.col("id").alias("_uid"), "name", "email", "role", "created_at",
-                     "updated_at")
-    j = k.join(u, k["key_id"] == u["_uid"], "left")
-    return j.select("key_id",
-                    F.when(F.col("_uid").isNotNull(), "found").otherwise("not_found")
-                    .alias("outcome"),
-                    "name", "email", "role", "created_at", "updated_at")
+def users_lookup(users: DataFrame, keys: DataFrame, by: str = "id") -> DataFrame:
+    """Public profile per requested key, or ``not_found``.
+
+    ``by="id"`` looks up ``key_id`` (bigint) by account id; ``by="email"`` looks up ``key_email``
+    by exact email text. Each distinct non-null key gives one row.
+    """
+    key = "key_id" if by == "id" else "key_email"
+    k = keys.select(F.col(key).cast("bigint" if by == "id" else "string")).where(
+        F.col(key).isNotNull()).distinct()
+    u = users.select(F.col(by).alias("_match"), F.col("id").alias("_uid"), "name", "email",
+                     "role", "created_at", "updated_at")
+    j = k.join(u, k[key] == u["_match"], "left")
+    cols = [key, F.when(F.col("_uid").isNotNull(), "found").otherwise("not_found")
+            .alias("outcome")]
+    if by == "email":
+        cols.append(F.col("_uid").alias("id"))
+    return j.select(*cols, "name", "email", "role", "created_at", "updated_at")
 
 
 def drivers_list(users: DataFrame, ids: list[int] | None = None,

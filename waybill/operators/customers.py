@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waybill.operators.pricing import priced_shipments, revenue_stats
+from waybill.operators.pricing import priced_shipments
 
 OVERVIEW_PROFILE_COLUMNS = [
     "id", "user_id", "company_name", "contact_person", "phone", "alternate_phone", "website",
@@ -68,8 +68,26 @@ def customer_status_counts(customers: DataFrame) -> DataFrame:
 
 
 def customer_stats(customers: DataFrame, shipments: DataFrame, zones: DataFrame) -> DataFrame:
-    """The stats endpoint: status counts beside revenue figures, as one row."""
-    return customer_status_counts(customers).crossJoin(revenue_stats(shipments, zones))
+    """The stats endpoint: status counts beside revenue figures, as one row.
+
+    Customers and priced shipments are stacked into one input and reduced by a single
+    aggregation, so the two one-row results never need to be joined.
+    """
+    c = customers.select(F.lit(True).alias("_is_customer"), "status",
+                         F.lit(None).cast("decimal(21,4)").alias("value"))
+    s = priced_shipments(shipments.select("weight", "zone_id"), zones).select(
+        F.lit(False).alias("_is_customer"), F.lit(None).cast("string").alias("status"), "value")
+    is_c, is_s = F.col("_is_customer"), ~F.col("_is_customer")
+    agg = c.unionByName(s).agg(
+        F.count(F.when(is_c, 1)).alias("total_customers"),
+        F.count(F.when(is_c & (F.col("status") == "active"), 1)).alias("active_customers"),
+        F.count(F.when(is_c & (F.col("status") == "inactive"), 1)).alias("inactive_customers"),
+        F.sum("value").alias("_sum"), F.count(F.when(is_s, 1)).alias("_n"))
+    return agg.select(
+        "total_customers", "active_customers", "inactive_customers",
+        F.coalesce(F.col("_sum"), F.lit(0).cast("decimal(31,4)")).alias("total_revenue"),
+        F.when(F.col("_n") > 0, F.col("_sum").cast("double") / F.col("_n"))
+         .otherwise(F.lit(0.0)).alias("average_order_value"))
 
 
 def top_customers(overview: DataFrame, k: int = 10) -> DataFrame:

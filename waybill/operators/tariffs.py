@@ -136,12 +136,27 @@ def zones_delete(zones: DataFrame, shipments: DataFrame, parsed: DataFrame) -> C
     return ChangeResult(report, {"zones": new_zones}, rejects(report, ("deleted",)))
 
 
-def insert_if_absent(zones: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Zones to load by name: stored names win, then the first incoming row per name.
+def insert_if_absent(stored: DataFrame, incoming: DataFrame, key: str,
+                     order: str = "seq") -> DataFrame:
+    """Rows of ``incoming`` to insert into ``stored`` with ``ON CONFLICT (key) DO NOTHING``.
 
-    Incoming rows are ``POST /zones`` bodies with a non-empty string name and a number price
-    above 0 (access is not checked). Kept rows get ids above the table's maximum by seq.
+    Stored rows win, then the first incoming row per key in ``order``; a null key never
+    conflicts (each such row is kept). Kept rows get ids above the stored maximum in ``order``.
+    Running again with the kept rows appended to ``stored`` keeps nothing.
     """
+    fresh = incoming.join(stored.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull())
+                          .distinct(), F.col(key) == F.col("_k"), "left_anti")
+    rank = F.row_number().over(Window.partitionBy(
+        F.struct(F.col(key).isNull().alias("n"),
+                 F.coalesce(F.col(key).cast("string"), F.col(order).cast("string")).alias("k")))
+        .orderBy(order))
+    kept = fresh.withColumn("_r", rank).where(F.col("_r") == 1).drop("_r")
+    return assign_ids(kept, [F.col(order).asc()], high_water(stored))
+
+
+def zones_insert_if_absent(zones: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Load zones by name from ``POST /zones`` bodies with a non-empty string name and a number
+    price above 0 (access is not checked); the price rounds to cents as on creation."""
     reqs = zone_request_fields(parsed.where(F.col("action") == "POST /zones"))
     ok = (F.col("fields").isNotNull() & (F.col("kinds")["name"] == "string")
           & (F.col("req_name") != "")
@@ -150,10 +165,4 @@ def insert_if_absent(zones: DataFrame, parsed: DataFrame) -> DataFrame:
           & F.col("req_price").isNotNull())
     incoming = reqs.where(ok).select("seq", F.col("req_name").alias("name"),
                                      F.col("req_price").alias("price_per_kg"))
-    fresh = incoming.join(zones.select("name"), "name", "left_anti")
-    first = fresh.groupBy("name").agg(F.min_by(F.struct("seq", "price_per_kg"), F.col("seq"))
-                                      .alias("_r"))
-    kept = first.select(F.col("_r.seq").alias("seq"), "name",
-                        F.col("_r.price_per_kg").alias("price_per_kg"))
-    return assign_ids(kept, [F.col("seq").asc()], high_water(zones)).select(
-        "seq", "id", "name", "price_per_kg")
+    return insert_if_absent(zones, incoming, "name").select("seq", "id", "name", "price_per_kg")

@@ -9,9 +9,11 @@ mistyped column fails the job instead of silently coming back as nulls.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from waybill import schemas
@@ -142,7 +144,43 @@ def local_default_dirs(spark: SparkSession) -> None:
         return
     if not spark.sparkContext.master.startswith("local"):
         return
-    import tempfile
-
     folder = tempfile.mkdtemp(prefix="waybill-")
     spark.sparkContext.setCheckpointDir(os.path.join(folder, "checkpoints"))
+
+
+def jdbc_scan(spark: SparkSession, url: str, table: str, columns: list[str] | None = None,
+              properties: dict[str, str] | None = None,
+              partitions: int | None = None) -> DataFrame:
+    """Read a domain table from a database over JDBC, in its declared types.
+
+    The read is split into ``partitions`` ranges of ``id`` (bounds from one MIN/MAX query), so
+    every executor reads its own slice in parallel. Column selection is pushed into the query by
+    Spark; JSON columns (coordinates, dimensions, countries) arrive as text and are parsed into
+    their declared nested types, other columns are cast to their declared types.
+    """
+    declared = schemas.schema(table)
+    wanted = columns or [f.name for f in declared.fields]
+    props = dict(properties or {})
+    if partitions is None:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lo, hi = spark.read.jdbc(
+        url, f"(SELECT MIN(id) AS lo, MAX(id) AS hi FROM {table}) bounds",
+        properties=props).first()
+    if lo is None:
+        df = spark.read.jdbc(url, table, properties=props)
+    else:
+        df = spark.read.jdbc(url, table, column="id", lowerBound=int(lo),
+                             upperBound=int(hi) + 1, numPartitions=partitions,
+                             properties=props)
+    got = {f.name: f.dataType for f in df.schema.fields}
+    missing = [c for c in wanted if c not in got]
+    if missing:
+        raise SchemaMismatch(f"{table} over JDBC lacks {missing}")
+    out = []
+    for c in wanted:
+        target = declared[c].dataType
+        if isinstance(target, (T.StructType, T.ArrayType)) and isinstance(got[c], T.StringType):
+            out.append(F.from_json(F.col(c), target).alias(c))
+        else:
+            out.append(df[c].cast(target).alias(c))
+    return df.select(*out)
