@@ -245,3 +245,104 @@ def addresses_add(customers, addresses, reqs):
 
 def is_finite(x):
     return x is not None and not (isinstance(x, float) and (math.isnan(x) or math.isinf(x)))
+
+
+def customers_change(users, customers, reqs):
+    user_ids = {u["id"] for u in users}
+    cust_ids = {c["id"] for c in customers}
+    profiled = {c["user_id"] for c in customers if c["user_id"] is not None}
+    next_id = max([c["id"] for c in customers] + [0])
+    claimed, deleted, out = set(), set(), {}
+    for r in sorted(reqs, key=lambda r: r["seq"]):
+        action = r["action"]
+        by_path = action != "POST /customers"
+        cid = whole(r["path_arg"]) if by_path else None
+        p = parse(r["body"])
+        f, k = p if p else ({}, {})
+        new_id = None
+        if r["actor_id"] is None:
+            o = "unauthorized"
+        elif by_path and cid is None:
+            o = "invalid"
+        elif action != "DELETE /customers/{id}" and p is None:
+            o = "invalid_json"
+        elif action == "POST /customers" and (
+                required_fails(f, k, "user_id") or blank(f.get("company_name"))
+                or blank(f.get("contact_person")) or blank(f.get("phone"))):
+            o = "invalid"
+        elif action == "PUT /customers/{id}" and (
+                blank(f.get("company_name")) or blank(f.get("contact_person"))
+                or blank(f.get("phone"))
+                or f.get("status") not in ("active", "inactive", "suspended")):
+            o = "invalid"
+        elif action == "POST /customers":
+            try:
+                uid = int(Decimal(str(f["user_id"])))
+            except (InvalidOperation, ValueError):
+                uid = None
+            if uid not in user_ids:
+                o = "not_found"
+            elif uid in profiled or uid in claimed:
+                o = "conflict"
+            else:
+                o = "accepted"
+                claimed.add(uid)
+                next_id += 1
+                new_id = next_id
+        elif cid not in cust_ids or cid in deleted:
+            o = "not_found"
+        else:
+            o = "accepted"
+            if action == "DELETE /customers/{id}":
+                deleted.add(cid)
+        out[r["seq"]] = (o, new_id if action == "POST /customers" else cid)
+    return out
+
+
+UPDATE_ADMIN = ("PUT /users/{id}", "PUT /drivers/{id}", "POST /users/{id}/reset-password")
+UPDATE_SELF = ("PUT /users/profile", "POST /users/change-password")
+
+
+def users_update(users, reqs):
+    by_id = {u["id"]: u for u in users}
+    holders: dict = {}
+    for u in users:
+        holders.setdefault(u["email"], set()).add(u["id"])
+    claims: dict = {}
+    out = {}
+    for r in sorted(reqs, key=lambda r: r["seq"]):
+        action = r["action"]
+        target = r["actor_id"] if action in UPDATE_SELF else whole(r["path_arg"])
+        p = parse(r["body"])
+        f, k = p if p else ({}, {})
+        sets_identity = action in ("PUT /users/profile", "PUT /users/{id}", "PUT /drivers/{id}")
+        email = f.get("email") if sets_identity else None
+        if r["actor_id"] is None:
+            o = "unauthorized"
+        elif action in UPDATE_ADMIN and r["actor_role"] != "admin":
+            o = "forbidden"
+        elif action not in UPDATE_SELF and target is None:
+            o = "invalid"
+        elif p is None:
+            o = "invalid_json"
+        elif ((sets_identity and (blank(f.get("name")) or not isinstance(email, str)
+                                  or not EMAIL.match(email)))
+              or (action == "PUT /users/{id}" and f.get("role") not in ("admin", "driver",
+                                                                         "client"))
+              or (action == "PUT /drivers/{id}" and f.get("status") not in ("available", "busy",
+                                                                             "offline"))
+              or (action in ("POST /users/change-password", "POST /users/{id}/reset-password")
+                  and blank(f.get("password_hash")))):
+            o = "invalid"
+        elif email is not None and (holders.get(email, set()) - {target}
+                                    or (email in claims and claims[email] != target)):
+            o = "conflict"
+        elif target not in by_id or (action == "PUT /drivers/{id}"
+                                     and by_id[target]["role"] != "driver"):
+            o = "not_found"
+        else:
+            o = "accepted"
+            if email is not None:
+                claims.setdefault(email, target)
+        out[r["seq"]] = o
+    return out

@@ -97,3 +97,25 @@ def test_ingest_outcomes_match_python_json(data):
         else:
             want = "parsed" if brute.parse(r["body"]) is not None else "invalid_json"
             assert got[r["seq"]] == want, r
+
+
+def test_customers_change(data):
+    t, parsed = data
+    want = brute.customers_change(
+        rows(t["users"], "id"), rows(t["customers"], "id", "user_id"),
+        requests_of(t, "POST /customers", "PUT /customers/{id}", "DELETE /customers/{id}"))
+    got = {r["seq"]: (r["outcome"], r["customer_id"])
+           for r in profiles.customers_change(t, parsed).report.collect()}
+    assert got == want
+
+
+def test_users_update(data):
+    t, parsed = data
+    want = brute.users_update(
+        rows(t["users"], "id", "email", "role"),
+        requests_of(t, "PUT /users/profile", "PUT /users/{id}", "PUT /drivers/{id}",
+                    "POST /users/change-password", "POST /users/{id}/reset-password"))
+    result = account_changes.users_update(t["users"], parsed)
+    rejected = {r["seq"]: r["reason"] for r in result.rejected.collect()}
+    got = {seq: rejected.get(seq, "accepted") for seq in want}
+    assert got == want
