@@ -14,6 +14,7 @@ from waybill import schemas
 from waybill.functions import requests as R
 from waybill.functions.ordering import spread_key
 from waybill.operators.tariffs import ChangeResult, first_failure, rejects
+from waybill.plans.sizing import restrict_to
 from waybill.plans.ids import assign_ids, high_water
 
 ADMIN_CREATE = ["POST /users", "POST /drivers"]
@@ -37,8 +38,8 @@ def users_register(users: DataFrame, parsed: DataFrame) -> ChangeResult:
     admin_action = F.col("action").isin(ADMIN_CREATE)
     role = F.when(F.col("action") == "POST /drivers", F.lit("driver")).otherwise(f["role"])
     reqs = reqs.withColumn("_role", role).withColumn("_email", f["email"])
-    stored = users.select(F.col("email").alias("_taken")).where(F.col("_taken").isNotNull()) \
-        .distinct()
+    stored = restrict_to(users.select("email"), "email", reqs, "_email").select(
+        F.col("email").alias("_taken")).distinct()
     reqs = reqs.join(stored, reqs["_email"] == stored["_taken"], "left")
     before_conflict = first_failure(
         (admin_action & F.col("actor_id").isNull(), "unauthorized"),
@@ -96,10 +97,11 @@ def users_update(users: DataFrame, parsed: DataFrame) -> ChangeResult:
     sets_identity = action.isin("PUT /users/profile", "PUT /users/{id}", "PUT /drivers/{id}")
     reqs = reqs.withColumn("_target", target).withColumn(
         "_email", F.when(sets_identity, f["email"]))
-    u = users.select(F.col("id").alias("_uid"), F.col("role").alias("_urole"))
+    u = restrict_to(users, "id", reqs, "_target").select(F.col("id").alias("_uid"),
+                                                         F.col("role").alias("_urole"))
     reqs = reqs.join(u, reqs["_target"] == u["_uid"], "left")
-    holders = users.select(F.col("email").alias("_held"), F.col("id").alias("_holder")) \
-        .where(F.col("_held").isNotNull())
+    holders = restrict_to(users, "email", reqs, "_email").select(
+        F.col("email").alias("_held"), F.col("id").alias("_holder"))
     taken = (reqs.select("seq", "_email", "_target")
              .join(holders, F.col("_email") == F.col("_held"), "inner")
              .where(F.col("_target").isNull() | (F.col("_holder") != F.col("_target")))
@@ -230,12 +232,17 @@ def users_delete(tables: dict[str, DataFrame], parsed: DataFrame) -> ChangeResul
     users = tables["users"]
     reqs = parsed.where(F.col("action").isin(DELETE_ACTIONS)).withColumn(
         "user_id", R.whole_number(F.col("path_arg")))
-    u = users.select(F.col("id").alias("_uid"), F.col("role").alias("_urole"))
+    u = restrict_to(users, "id", reqs, "user_id").select(F.col("id").alias("_uid"),
+                                                          F.col("role").alias("_urole"))
     s = tables["shipments"]
-    referenced = (s.select(F.col("customer_id").alias("_ref"))
-                  .unionByName(s.select(F.col("driver_id").alias("_ref")))
-                  .unionByName(tables["tracking_updates"].select(F.col("created_by").alias("_ref")))
-                  .where(F.col("_ref").isNotNull()).distinct())
+    # only the requested ids matter: each referencing column is scanned against them
+    referenced = (restrict_to(s, "customer_id", reqs, "user_id")
+                  .select(F.col("customer_id").alias("_ref"))
+                  .unionByName(restrict_to(s, "driver_id", reqs, "user_id")
+                               .select(F.col("driver_id").alias("_ref")))
+                  .unionByName(restrict_to(tables["tracking_updates"], "created_by", reqs,
+                                           "user_id").select(F.col("created_by").alias("_ref")))
+                  .distinct())
     reqs = (reqs.join(u, reqs["user_id"] == u["_uid"], "left")
             .join(referenced, reqs["user_id"] == referenced["_ref"], "left"))
     missing = F.col("_uid").isNull() | ((F.col("action") == "DELETE /drivers/{id}")

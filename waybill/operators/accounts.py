@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.ordering import newest_first
 from waybill.plans.numbering import number_rows
+from waybill.plans.sizing import restrict_to
 
 PUBLIC_USER_COLUMNS = ["id", "name", "email", "role", "created_at", "updated_at"]
 
@@ -114,7 +115,8 @@ def email_conflicts(parsed: DataFrame, users: DataFrame) -> DataFrame:
     r = r.select("seq", "action", F.col("fields")["email"].alias("email"),
                  account_target(F.col("action"), F.col("actor_id"), F.col("path_arg"))
                  .alias("_target"))
-    u = users.select(F.col("id").alias("conflicting_user_id"), F.col("email").alias("_email"))
+    u = restrict_to(users, "email", r, "email").select(
+        F.col("id").alias("conflicting_user_id"), F.col("email").alias("_email"))
     j = r.join(u, r["email"] == u["_email"], "inner")
     is_update = F.col("action").isin(UPDATE_ACTIONS)
     keep = ~is_update | F.col("_target").isNull() | (F.col("_target") != F.col("conflicting_user_id"))

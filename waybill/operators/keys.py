@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from waybill.functions.tracking import MAX_SEQUENTIAL, hashed_number, sequential_number
 from waybill.plans.ids import assign_ids
 from waybill.plans.numbering import number_rows
+from waybill.plans.sizing import broadcast_if_small
 
 # Rounds of redrawing clashing tracking numbers before a job gives up.
 MAX_DRAW_ROUNDS = 12
+# Draws up to this many rows are broadcast to the scan of stored numbers.
+MAX_BROADCAST_DRAWS = 2_000_000
 
 
 def id_high_water(tables: dict[str, DataFrame], names: list[str]) -> DataFrame:
@@ -60,18 +63,27 @@ def tracking_numbers_assign(rows: DataFrame, existing: DataFrame, salt: int = 0,
     that another row drew in the same round, is redrawn next round (among rows drawing the same
     number the smallest id keeps it). Only the losers are carried forward; each round's pending
     rows are checkpointed so the lineage stays short. Numbers depend only on the data and salt.
+    The stored numbers are scanned once per round against a broadcast of the draws, so a large
+    table of stored numbers is never shuffled for a small batch.
     """
-    taken = existing.select(F.col("tracking_number").alias("_tn")).where(F.col("_tn").isNotNull())
+    stored = existing.select(F.col("tracking_number").alias("_tn")).where(F.col("_tn").isNotNull())
     pending = rows.select("id").distinct()
     issued: list[DataFrame] = []
     for rnd in range(max_rounds):
         drawn = pending.withColumn("tracking_number",
-                                   hashed_number(F.lit(salt), F.col("id"), F.lit(rnd)))
-        free = drawn.join(taken, drawn["tracking_number"] == taken["_tn"], "left_anti")
-        first = free.groupBy("tracking_number").agg(F.min("id").alias("id"))
-        first = first.checkpoint()
+                                   hashed_number(F.lit(salt), F.col("id"), F.lit(rnd))).checkpoint()
+        # look the (few) drawn numbers up in the (many) stored ones: the stored table is only
+        # scanned against a broadcast of the draws, never shuffled, when the draws are small
+        numbers = drawn.select(F.col("tracking_number").alias("_tn")).distinct()
+        clashes = stored.join(broadcast_if_small(numbers, MAX_BROADCAST_DRAWS), "_tn",
+                              "left_semi")
+        for earlier in issued:
+            clashes = clashes.unionByName(
+                earlier.select(F.col("tracking_number").alias("_tn")).join(numbers, "_tn",
+                                                                          "left_semi"))
+        free = drawn.join(clashes, drawn["tracking_number"] == clashes["_tn"], "left_anti")
+        first = free.groupBy("tracking_number").agg(F.min("id").alias("id")).checkpoint()
         issued.append(first)
-        taken = taken.unionByName(first.select(F.col("tracking_number").alias("_tn")))
         pending = pending.join(first.select("id"), "id", "left_anti").checkpoint()
         if pending.isEmpty():
             break

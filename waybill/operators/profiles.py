@@ -15,6 +15,7 @@ from waybill.functions import requests as R
 from waybill.functions.ordering import spread_key, wall_clock
 from waybill.operators.account_changes import _default_columns
 from waybill.operators.tariffs import ChangeResult, first_failure, rejects
+from waybill.plans.sizing import restrict_to
 from waybill.plans.ids import assign_ids, high_water
 
 
@@ -114,10 +115,12 @@ def customers_change(tables: dict[str, DataFrame], parsed: DataFrame) -> ChangeR
     by_path = action != "POST /customers"
     reqs = reqs.withColumn("customer_id", F.when(by_path, R.whole_number(F.col("path_arg"))))
     reqs = reqs.withColumn("_new_user", F.when(~by_path, f["user_id"].try_cast("bigint")))
-    known_c = customers.select(F.col("id").alias("_cid"))
-    known_u = users.select(F.col("id").alias("_uid"))
-    profiled = customers.select(F.col("user_id").alias("_puid")).where(
-        F.col("_puid").isNotNull()).distinct()
+    known_c = restrict_to(customers.select("id"), "id", reqs, "customer_id").select(
+        F.col("id").alias("_cid"))
+    known_u = restrict_to(users.select("id"), "id", reqs, "_new_user").select(
+        F.col("id").alias("_uid"))
+    profiled = restrict_to(customers.select("user_id"), "user_id", reqs, "_new_user").select(
+        F.col("user_id").alias("_puid")).distinct()
     reqs = (reqs.join(known_c, reqs["customer_id"] == known_c["_cid"], "left")
             .join(known_u, reqs["_new_user"] == known_u["_uid"], "left")
             .join(profiled, reqs["_new_user"] == profiled["_puid"], "left"))
@@ -201,7 +204,8 @@ def addresses_add(addresses: DataFrame, customers: DataFrame, parsed: DataFrame)
     f = F.col("fields")
     reqs = parsed.where(F.col("action") == "POST /customers/{id}/addresses").withColumn(
         "customer_id", R.whole_number(F.col("path_arg")))
-    known = customers.select(F.col("id").alias("_cid")).distinct()
+    known = restrict_to(customers.select("id"), "id", reqs, "customer_id").select(
+        F.col("id").alias("_cid")).distinct()
     reqs = reqs.join(known, reqs["customer_id"] == known["_cid"], "left")
     invalid = ~F.coalesce(f["type"].isin("billing", "shipping", "both"), F.lit(False))
     for key in ("label", "address_line1", "city", "state", "postal_code", "country"):

@@ -16,6 +16,7 @@ from waybill import schemas
 from waybill.functions import requests as R
 from waybill.operators.keys import tracking_numbers_assign
 from waybill.operators.tariffs import ChangeResult, first_failure, rejects
+from waybill.plans.sizing import restrict_to
 from waybill.plans.ids import assign_ids, high_water
 
 
@@ -36,7 +37,8 @@ def decide_status_changes(changes: DataFrame, shipments: DataFrame) -> StatusBat
     shipment. Actors are not checked; status is free text.
     """
     c = changes.dropDuplicates(["seq"])
-    known = shipments.select(F.col("id").alias("_sid"))
+    known = restrict_to(shipments.select("id"), "id", c, "shipment_id").select(
+        F.col("id").alias("_sid"))
     c = c.join(known, c["shipment_id"] == known["_sid"], "left")
     outcome = first_failure(
         (F.col("shipment_id").isNull() | (F.col("shipment_id") == 0)
@@ -120,7 +122,7 @@ def shipments_create(shipments: DataFrame, updates: DataFrame, users: DataFrame,
     weight = R.round_money(f["weight"])
     reqs = reqs.withColumn("_zone", zone_id.cast("bigint")).withColumn("_weight", weight)
     z = zones.select(F.col("id").alias("_zid"))
-    u = users.select(F.col("id").alias("_uid"))
+    u = restrict_to(users.select("id"), "id", reqs, "actor_id").select(F.col("id").alias("_uid"))
     reqs = (reqs.join(z, reqs["_zone"] == z["_zid"], "left")
             .join(u, reqs["actor_id"] == u["_uid"], "left"))
     number_sent_as_text = (k["weight"] == "string") | (k["zone_id"] == "string")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.requests import whole_number
 from waybill.operators.pricing import zone_request_fields
+from waybill.plans.sizing import restrict_to
 from waybill.plans.ids import assign_ids, high_water
 
 
@@ -115,8 +116,8 @@ def zones_delete(zones: DataFrame, shipments: DataFrame, parsed: DataFrame) -> C
     reqs = parsed.where(F.col("action") == "DELETE /zones/{id}").withColumn(
         "zone_id", whole_number(F.col("path_arg")))
     known = zones.select(F.col("id").alias("_known")).distinct()
-    used = shipments.select(F.col("zone_id").alias("_used")).where(
-        F.col("_used").isNotNull()).distinct()
+    used = restrict_to(shipments.select("zone_id"), "zone_id", reqs, "zone_id").select(
+        F.col("zone_id").alias("_used")).distinct()
     reqs = (reqs.join(known, reqs["zone_id"] == known["_known"], "left")
             .join(used, reqs["zone_id"] == used["_used"], "left"))
     # a zone in use is never deleted; an unused one is gone for every later request

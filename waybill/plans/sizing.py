@@ -21,3 +21,20 @@ def fits(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> bool:
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     return F.broadcast(df) if fits(df, max_rows) else df
+
+
+# A batch of keys under this many rows is broadcast when restricting a large table to it.
+DEFAULT_MAX_KEYS = 2_000_000
+
+
+def restrict_to(big: DataFrame, big_key: str, keys: DataFrame, key: str,
+                max_rows: int = DEFAULT_MAX_KEYS) -> DataFrame:
+    """Rows of ``big`` whose ``big_key`` is among the distinct non-null ``keys[key]``.
+
+    A request batch usually names few keys of a large table; with the keys broadcast (after a
+    size check) the large table is scanned with a hash lookup and never shuffled. Above the
+    bound it is an ordinary shuffle semi-join.
+    """
+    wanted = keys.select(F.col(key).alias("_wanted")).where(F.col("_wanted").isNotNull())
+    wanted = broadcast_if_small(wanted.distinct(), max_rows)
+    return big.join(wanted, big[big_key] == wanted["_wanted"], "left_semi")
