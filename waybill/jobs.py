@@ -65,6 +65,8 @@ def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- customers and revenue ---------------------------------------------------------------
 
 def customer_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer profile with its account's name and email, shipment count, spend at
+    current tariffs and last shipment time; written as a table, newest customers first."""
     _prepare(spark)
     t = _tables(spark, tables_dir, "customers", "users", "shipments", "zones")
     report = customers_ops.customer_overview(t["customers"], t["users"], t["shipments"],
@@ -73,11 +75,15 @@ def customer_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shipping account: priced shipments, their value at current tariffs and the latest
+    booking time."""
     t = _tables(spark, tables_dir, "shipments", "zones")
     return customers_ops.customer_spend(t["shipments"], t["zones"])
 
 
 def customer_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer statistics as one row: counts by status beside total revenue and average
+    order value; written as a table."""
     _prepare(spark)
     t = _tables(spark, tables_dir, "customers", "shipments", "zones")
     return write_table(customers_ops.customer_stats(t["customers"], t["shipments"], t["zones"]),
@@ -85,16 +91,19 @@ def customer_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: all customers and those exactly 'active' or 'inactive'."""
     t = _tables(spark, tables_dir, "customers")
     return customers_ops.customer_status_counts(t["customers"])
 
 
 def revenue_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total revenue and average order value over all priced shipments."""
     t = _tables(spark, tables_dir, "shipments", "zones")
     return pricing_ops.revenue_stats(t["shipments"], t["zones"])
 
 
 def top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten customers of the overview with the largest spend."""
     t = _tables(spark, tables_dir, "customers", "users", "shipments", "zones")
     overview = customers_ops.customer_overview(t["customers"], t["users"], t["shipments"],
                                                t["zones"], ordered=False)
@@ -102,12 +111,15 @@ def top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_with_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer of the overview with its addresses as a list."""
     t = _tables(spark, tables_dir, "customers", "users", "customer_addresses")
     return customers_ops.customer_with_addresses(t["customers"], t["users"],
                                                  t["customer_addresses"])
 
 
 def customer_shipment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer of the overview with all its shipments (newest first) and its spend
+    figures."""
     t = _tables(spark, tables_dir, "customers", "users", "shipments", "zones")
     return customers_ops.customer_shipment_history(t["customers"], t["users"], t["shipments"],
                                                    t["zones"])
@@ -116,25 +128,31 @@ def customer_shipment_history(spark: SparkSession, tables_dir: str) -> DataFrame
 # --- tariffs ---------------------------------------------------------------------------------
 
 def zones_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The public tariff list, numbered by name in byte order."""
     return pricing_ops.zones_list(_tables(spark, tables_dir, "zones")["zones"])
 
 
 def quote_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prices every quote request of the quote feed: outcome and weight x rate in double
+    precision."""
     t = _tables(spark, tables_dir, "quote_requests", "zones")
     return pricing_ops.quote_batch(t["quote_requests"], t["zones"])
 
 
 def zone_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipments and booked weight per zone, including zone ids that no zone row has any more."""
     t = _tables(spark, tables_dir, "zones", "shipments")
     return pricing_ops.zone_usage(t["zones"], t["shipments"])
 
 
 def cost_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipments whose stored estimated cost differs from weight x the zone's current rate."""
     t = _tables(spark, tables_dir, "shipments", "zones")
     return pricing_ops.cost_reconciliation(t["shipments"], t["zones"])
 
 
 def zone_revenue_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue at current tariffs and shipment count per zone and booking month."""
     t = _tables(spark, tables_dir, "shipments", "zones")
     return pricing_ops.zone_revenue_monthly(t["shipments"], t["zones"])
 
@@ -148,12 +166,14 @@ def shipments_visible(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def driver_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shipments of every driver account, numbered newest first per driver."""
     t = _tables(spark, tables_dir, "users", "shipments")
     ids = t["users"].where(F.col("role") == "driver").select(F.col("id").alias("driver_id"))
     return shipments_ops.driver_shipments(t["shipments"], ids)
 
 
 def shipment_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One nested record per shipment with its zone and its whole timeline, newest event first."""
     t = _tables(spark, tables_dir, "shipments", "tracking_updates", "zones")
     return shipments_ops.shipment_detail(t["shipments"], t["tracking_updates"], t["zones"])
 
@@ -163,6 +183,7 @@ def _lookups(api_requests: DataFrame, action: str) -> DataFrame:
 
 
 def track_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers the public tracking lookups of the request log: found, not_found or invalid."""
     t = _tables(spark, tables_dir, "api_requests", "shipments", "tracking_updates", "zones")
     lookups = _lookups(t["api_requests"], "GET /shipments/{tracking_number}").select(
         "seq", F.col("path_arg").alias("tracking_number"))
@@ -171,6 +192,7 @@ def track_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tracking_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The timelines of the shipments named by tracking-history requests, numbered newest first."""
     t = _tables(spark, tables_dir, "api_requests", "tracking_updates")
     ids = _lookups(t["api_requests"], "GET /shipments/{id}/tracking-history").select(
         whole_number(F.col("path_arg")).alias("shipment_id"))
@@ -178,41 +200,49 @@ def tracking_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shipment_current_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest event and event count of every parcel, from the event log alone."""
     u = _tables(spark, tables_dir, "tracking_updates")["tracking_updates"]
     return shipments_ops.shipment_current_status(u)
 
 
 def status_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipments whose stored status differs from their latest event's status."""
     t = _tables(spark, tables_dir, "shipments", "tracking_updates")
     return shipments_ops.status_drift_report(t["shipments"], t["tracking_updates"])
 
 
 def tracking_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of double scans: events equal in parcel, status, place and time."""
     u = _tables(spark, tables_dir, "tracking_updates")["tracking_updates"]
     return shipments_ops.tracking_duplicates(u)
 
 
 def shipment_sensor_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Temperature and humidity summary per cold-chain parcel."""
     u = _tables(spark, tables_dir, "tracking_updates")["tracking_updates"]
     return shipments_ops.shipment_sensor_summary(u)
 
 
 def daily_shipment_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipments and booked weight per day, zone and priority."""
     return shipments_ops.daily_shipment_volume(
         _tables(spark, tables_dir, "shipments")["shipments"])
 
 
 def delivery_time_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickup-to-delivery hours per zone: count, mean, min, exact median and max."""
     return shipments_ops.delivery_time_by_zone(
         _tables(spark, tables_dir, "shipments")["shipments"])
 
 
 def payment_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipment counts and stored cost totals per payment status and method."""
     return shipments_ops.payment_status_summary(
         _tables(spark, tables_dir, "shipments")["shipments"])
 
 
 def driver_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per driver account: shipments assigned and delivered, valid ratings and their mean."""
     t = _tables(spark, tables_dir, "shipments", "driver_ratings")
     return shipments_ops.driver_scorecard(t["shipments"], t["driver_ratings"])
 
@@ -220,47 +250,58 @@ def driver_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- accounts --------------------------------------------------------------------------------
 
 def users_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Public columns of every account, numbered newest first."""
     return accounts_ops.users_list(_tables(spark, tables_dir, "users")["users"])
 
 
 def users_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Public profiles of the accounts that sent requests, or not_found."""
     t = _tables(spark, tables_dir, "api_requests", "users")
     keys = t["api_requests"].select(F.col("actor_id").alias("key_id"))
     return accounts_ops.users_lookup(t["users"], keys)
 
 
 def drivers_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Driver accounts with the list endpoint's placeholder status, rating and delivery count."""
     return accounts_ops.drivers_list(_tables(spark, tables_dir, "users")["users"])
 
 
 def driver_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Driver account count beside the stats endpoint's placeholder figures."""
     return accounts_ops.driver_stats(_tables(spark, tables_dir, "users")["users"])
 
 
 def user_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account counts: total, per role, active and inactive."""
     return accounts_ops.user_stats(_tables(spark, tables_dir, "users")["users"])
 
 
 def email_case_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Emails that differ only in case or surrounding spaces yet pass exact matching."""
     return accounts_ops.email_case_collisions(_tables(spark, tables_dir, "users")["users"])
 
 
 def email_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account requests whose email another account already holds."""
     t = _tables(spark, tables_dir, "api_requests", "users")
     return accounts_ops.email_conflicts(ingest.parse_requests(t["api_requests"]), t["users"])
 
 
 def driver_fleet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Driver accounts joined to their real profiles, with declared defaults where one is
+    missing."""
     t = _tables(spark, tables_dir, "users", "drivers")
     return accounts_ops.driver_fleet(t["users"], t["drivers"])
 
 
 def driver_fleet_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fleet statistics computed from real driver profiles."""
     t = _tables(spark, tables_dir, "users", "drivers")
     return accounts_ops.driver_fleet_stats(t["users"], t["drivers"])
 
 
 def unread_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account: unread notifications and when the latest one was created."""
     return accounts_ops.unread_notifications(
         _tables(spark, tables_dir, "notifications")["notifications"])
 
@@ -268,6 +309,7 @@ def unread_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- requests --------------------------------------------------------------------------------
 
 def request_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parses the request log; writes parsed requests and a quarantine of malformed bodies."""
     _prepare(spark)
     log = _tables(spark, tables_dir, "api_requests")["api_requests"]
     parsed, quarantine = ingest.request_ingest(log)
@@ -276,16 +318,19 @@ def request_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first failed field rule of every parsed request body."""
     log = _tables(spark, tables_dir, "api_requests")["api_requests"]
     return requests_ops.validate_requests(ingest.parse_requests(log))
 
 
 def authorize_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The access decision of every request from its route and caller."""
     log = _tables(spark, tables_dir, "api_requests")["api_requests"]
     return requests_ops.authorize_requests(log)
 
 
 def tracking_numbers_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each public tracking lookup's number has the accepted form."""
     log = _tables(spark, tables_dir, "api_requests")["api_requests"]
     return requests_ops.tracking_numbers_screen(log)
 
@@ -293,6 +338,7 @@ def tracking_numbers_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- keys ------------------------------------------------------------------------------------
 
 def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of the eight tables of the reset report."""
     names = ["users", "zones", "customers", "customer_addresses", "drivers", "shipments",
              "tracking_updates", "system_settings"]
     _prepare(spark)
@@ -301,6 +347,7 @@ def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def id_high_water(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The highest id of each of the ten tables (1 when empty), to restart id allocation."""
     names = schemas.DOMAIN_TABLES
     _prepare(spark)
     t = load_tables(spark, tables_dir, names, {n: ["id"] for n in names})
@@ -308,6 +355,7 @@ def id_high_water(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def append_with_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dense new event-log ids for the distinct messages of the status feed; written as a table."""
     _prepare(spark)
     t = _tables(spark, tables_dir, "status_changes", "tracking_updates")
     from waybill.plans.ids import high_water
@@ -317,11 +365,13 @@ def append_with_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tracking_numbers_sequential(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numbers every shipment from 1 by booking time and formats GEX plus eight digits."""
     return keys_ops.tracking_numbers_sequential(
         _tables(spark, tables_dir, "shipments")["shipments"])
 
 
 def tracking_numbers_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Issues a fresh random-looking tracking number to every shipment, unique and unused."""
     _prepare(spark)
     s = _tables(spark, tables_dir, "shipments")["shipments"]
     return keys_ops.tracking_numbers_assign(s.select("id"), s.select("tracking_number"), 0)
@@ -330,6 +380,8 @@ def tracking_numbers_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- changes ---------------------------------------------------------------------------------
 
 def status_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applies the status feed as one batch; writes the new shipments, the appended log and
+    rejects."""
     _prepare(spark)
     t = _tables(spark, tables_dir, "shipments", "tracking_updates", "status_changes")
     result = shipment_changes.status_apply(t["shipments"], t["tracking_updates"],
@@ -338,11 +390,13 @@ def status_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stale_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted status changes that did not become current, and why."""
     t = _tables(spark, tables_dir, "shipments", "status_changes")
     return shipment_changes.stale_status_changes(t["shipments"], t["status_changes"])
 
 
 def shipments_create(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Books the shipments of the request log; writes new parcels, first events and rejects."""
     _prepare(spark)
     t = _tables(spark, tables_dir, "shipments", "tracking_updates", "users", "zones")
     result = shipment_changes.shipments_create(t["shipments"], t["tracking_updates"], t["users"],
@@ -351,6 +405,7 @@ def shipments_create(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zones_create(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Creates tariffs from the request log; writes the appended zones and rejects."""
     _prepare(spark)
     z = _tables(spark, tables_dir, "zones")["zones"]
     return _write_change(spark, "zones_create",
@@ -358,6 +413,7 @@ def zones_create(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zones_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applies tariff updates from the request log; returns and writes the new zones table."""
     _prepare(spark)
     z = _tables(spark, tables_dir, "zones")["zones"]
     result = tariffs_ops.zones_update(z, _parsed(spark, tables_dir))
@@ -367,6 +423,7 @@ def zones_update(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zones_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deletes unused tariffs on request; writes the remaining zones and rejects."""
     _prepare(spark)
     t = _tables(spark, tables_dir, "zones", "shipments")
     result = tariffs_ops.zones_delete(t["zones"], t["shipments"], _parsed(spark, tables_dir))
@@ -374,6 +431,7 @@ def zones_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads zones by name with insert-if-absent semantics; writes the kept rows."""
     _prepare(spark)
     z = _tables(spark, tables_dir, "zones")["zones"]
     kept = tariffs_ops.zones_insert_if_absent(z, _parsed(spark, tables_dir))
@@ -388,6 +446,7 @@ def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def users_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Creates accounts from sign-up and admin requests; writes appended users and rejects."""
     _prepare(spark)
     u = _tables(spark, tables_dir, "users")["users"]
     return _write_change(spark, "users_register",
@@ -395,6 +454,7 @@ def users_register(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def users_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applies profile, admin, driver and credential updates; writes the new users table."""
     _prepare(spark)
     u = _tables(spark, tables_dir, "users")["users"]
     return _write_change(spark, "users_update",
@@ -402,6 +462,7 @@ def users_update(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def users_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upserts accounts by email from admin create requests; writes the new users table."""
     _prepare(spark)
     u = _tables(spark, tables_dir, "users")["users"]
     new_users = write_table(account_changes.users_upsert(u, _parsed(spark, tables_dir)),
@@ -410,6 +471,7 @@ def users_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def users_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deletes accounts on request with their cascades; writes the new tables and rejects."""
     _prepare(spark)
     t = _tables(spark, tables_dir, "users", "customers", "customer_addresses", "drivers",
                 "shipments", "tracking_updates", "driver_ratings", "notifications")
@@ -418,6 +480,7 @@ def users_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customers_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Creates, updates and deletes customer profiles; writes the new tables and rejects."""
     _prepare(spark)
     t = _tables(spark, tables_dir, "users", "customers", "customer_addresses")
     return _write_change(spark, "customers_change",
@@ -425,6 +488,7 @@ def customers_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def addresses_add(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Appends validated customer addresses; writes the appended rows and rejects."""
     _prepare(spark)
     t = _tables(spark, tables_dir, "customers", "customer_addresses")
     result = profiles_ops.addresses_add(t["customer_addresses"], t["customers"],
@@ -433,6 +497,7 @@ def addresses_add(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customers_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Creates the missing profile of each client account with a phone; reports the rest."""
     _prepare(spark)
     t = _tables(spark, tables_dir, "users", "customers")
     report, rows = profiles_ops.customers_backfill(t["users"], t["customers"], DEFAULT_NOW)
@@ -441,6 +506,7 @@ def customers_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drivers_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Creates the missing profile of each driver account with declared defaults."""
     _prepare(spark)
     t = _tables(spark, tables_dir, "users", "drivers")
     rows = profiles_ops.drivers_backfill(t["users"], t["drivers"], DEFAULT_NOW)
@@ -458,6 +524,8 @@ def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conform_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brings the shipments table to the canonical columns and types; rejects rows that do not
+    fit."""
     _prepare(spark)
     path = f"{tables_dir.rstrip('/')}/shipments.parquet"
     raw = spark.read.parquet(path)
@@ -470,17 +538,20 @@ def conform_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def constraint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every breach of a declared key, unique, not-null, domain, length or foreign-key rule."""
     _prepare(spark)
     t = _tables(spark, tables_dir, *quality_ops.AUDITED_TABLES)
     return write_table(quality_ops.constraint_audit(t), spark, "constraint_audit")
 
 
 def status_feed_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status feed messages delivered more than once."""
     c = _tables(spark, tables_dir, "status_changes")["status_changes"]
     return quality_ops.status_feed_redeliveries(c)
 
 
 def api_traffic_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per route and hour, with anonymous ones and ones with a body."""
     log = _tables(spark, tables_dir, "api_requests")["api_requests"]
     return quality_ops.api_traffic_hourly(log)
 
@@ -488,21 +559,25 @@ def api_traffic_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- approximate reports and the delivery-time model -----------------------------------------
 
 def delivery_time_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile delivery hours per zone."""
     return approx_ops.delivery_time_quantiles_approx(
         _tables(spark, tables_dir, "shipments")["shipments"])
 
 
 def daily_active_senders_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct sending accounts per booking day."""
     return approx_ops.daily_active_senders_approx(
         _tables(spark, tables_dir, "shipments")["shipments"])
 
 
 def hub_heavy_hitters_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten busiest locations of the tracking log."""
     return approx_ops.hub_heavy_hitters_approx(
         _tables(spark, tables_dir, "tracking_updates")["tracking_updates"])
 
 
 def delivery_eta_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trains the delivery-time model, saves it with its error report, and writes predictions."""
     _prepare(spark)
     s = _tables(spark, tables_dir, "shipments")["shipments"]
     result = eta_ops.delivery_eta_model(s)
@@ -515,6 +590,7 @@ def delivery_eta_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- export ----------------------------------------------------------------------------------
 
 def shipment_detail_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes every shipment's nested record as a JSON line and returns the lines."""
     _prepare(spark)
     t = _tables(spark, tables_dir, "shipments", "tracking_updates", "zones")
     records = export_ops.detail_records(t["shipments"], t["tracking_updates"], t["zones"])
@@ -531,6 +607,7 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def quote_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prices the quote feed as a stream (checkpointed) and returns the appended results."""
     _prepare(spark)
     zones = _tables(spark, tables_dir, "zones")["zones"]
     feed = feeds.read_table_stream(spark, tables_dir, "quote_requests")
@@ -540,6 +617,7 @@ def quote_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def request_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parses the request log as a stream (checkpointed) and returns the parsed rows."""
     _prepare(spark)
     feed = feeds.read_table_stream(spark, tables_dir, "api_requests")
     root, ckpt = _stream_dirs(spark, "request_ingest_stream")
@@ -551,6 +629,7 @@ def request_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hub_volume_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts events per location and event hour from the tracking log read as a stream."""
     _prepare(spark)
     feed = feeds.read_table_stream(spark, tables_dir, "tracking_updates")
     out, ckpt = _stream_dirs(spark, "hub_volume_stream")
@@ -559,6 +638,7 @@ def hub_volume_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def status_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applies the status feed as a stream (checkpointed) and returns the resulting statuses."""
     _prepare(spark)
     t = _tables(spark, tables_dir, "shipments", "tracking_updates")
     feed = feeds.read_table_stream(spark, tables_dir, "status_changes")
