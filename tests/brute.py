@@ -346,3 +346,67 @@ def users_update(users, reqs):
                 claims.setdefault(email, target)
         out[r["seq"]] = o
     return out
+
+
+RULES = {
+    "POST /shipments": [("origin", "required"), ("destination", "required"),
+                        ("weight", "required gt"), ("zone_id", "required")],
+    "POST /quote": [("weight", "required gt"), ("zone_id", "required")],
+    "PUT /shipments/{id}/status": [("status", "required")],
+    "POST /zones": [("name", "required"), ("price_per_kg", "required gt")],
+    "PUT /zones/{id}": [("name", "required"), ("price_per_kg", "required gt")],
+    "POST /auth/register": [("name", "required"), ("email", "required email"),
+                            ("password", "required min"), ("role", "required role")],
+    "POST /users": [("name", "required"), ("email", "required email"),
+                    ("password", "required min"), ("role", "required role")],
+    "PUT /users/profile": [("name", "required"), ("email", "required email")],
+    "PUT /users/{id}": [("name", "required"), ("email", "required email"),
+                        ("role", "required role")],
+    "POST /drivers": [("name", "required"), ("email", "required email"),
+                      ("password", "required min")],
+    "PUT /drivers/{id}": [("name", "required"), ("email", "required email"),
+                          ("status", "required driver_status")],
+    "POST /customers": [("user_id", "required"), ("company_name", "required"),
+                        ("contact_person", "required"), ("phone", "required")],
+    "PUT /customers/{id}": [("company_name", "required"), ("contact_person", "required"),
+                            ("phone", "required"), ("status", "required customer_status")],
+    "POST /customers/{id}/addresses": [("type", "required address_type"), ("label", "required"),
+                                       ("address_line1", "required"), ("city", "required"),
+                                       ("state", "required"), ("postal_code", "required"),
+                                       ("country", "required")],
+    "POST /users/change-password": [("password_hash", "required")],
+    "POST /users/{id}/reset-password": [("password_hash", "required")],
+}
+ONE_OF = {"role": ("admin", "driver", "client"),
+          "driver_status": ("available", "busy", "offline"),
+          "customer_status": ("active", "inactive", "suspended"),
+          "address_type": ("billing", "shipping", "both")}
+
+
+def validate(action, body):
+    """The failures list of a parsed body, or None when the body does not parse."""
+    p = parse(body)
+    if p is None:
+        return None
+    f, k = p
+    failures = []
+    for field, rules in RULES[action]:
+        for rule in rules.split():
+            if rule == "required":
+                if field == "password":
+                    bad = k.get("password") != "string" or f["password"] == ""
+                else:
+                    bad = required_fails(f, k, field)
+            elif rule == "gt":
+                bad = not_positive(f, field)
+            elif rule == "min":
+                bad = len(f["password"]) < 6
+            elif rule == "email":
+                bad = not isinstance(f[field], str) or not EMAIL.match(f[field])
+            else:
+                bad = f[field] not in ONE_OF[rule]
+            if bad:
+                named = rule if rule in ("required", "gt", "min", "email") else "oneof"
+                failures.append(f"{field}:{named}")
+                break
+    return failures

@@ -119,3 +119,16 @@ def test_users_update(data):
     rejected = {r["seq"]: r["reason"] for r in result.rejected.collect()}
     got = {seq: rejected.get(seq, "accepted") for seq in want}
     assert got == want
+
+
+def test_validate_requests(data):
+    from waybill.operators.requests import validate_requests
+
+    t, parsed = data
+    got = {r["seq"]: list(r["failures"]) for r in validate_requests(parsed).collect()}
+    want = {}
+    for r in requests_of(t, *brute.RULES):
+        failures = brute.validate(r["action"], r["body"])
+        if failures is not None:
+            want[r["seq"]] = failures
+    assert got == want
