@@ -52,19 +52,33 @@ def _key_breaches(table: str, df: DataFrame, col: str, rule: str,
     return hits.select(F.lit(table).alias("table_name"), "id", F.lit(rule).alias("rule"))
 
 
-def _orphans(table: str, df: DataFrame, col: str, parent: DataFrame) -> DataFrame:
-    """Rows whose non-null ``col`` names no parent row.
+def _orphans(tables: dict[str, DataFrame]) -> list[DataFrame]:
+    """Rows whose non-null foreign-key value names no parent row, for every declared key.
 
-    The child's distinct values are found first (map-side partial aggregation, so a value on
-    a third of the rows costs one partial row per task), only those are checked against the
-    parent's keys, and the few orphan values are joined back to the rows.
+    Per parent table, the distinct values of every column that refers to it are gathered
+    first (map-side partial aggregation: a value on a third of the rows costs one partial row
+    per task), checked against the parent's ids in a single anti-join, and the few orphan
+    values are then joined back to the rows that hold them.
     """
-    values = df.select(F.col(col).alias("_v")).where(F.col("_v").isNotNull()).distinct()
-    keys = parent.select(F.col("id").alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-    missing = values.join(keys, values["_v"] == keys["_pk"], "left_anti")
-    hits = df.join(missing, df[col] == missing["_v"], "left_semi")
-    return hits.select(F.lit(table).alias("table_name"), "id",
-                       F.lit(f"foreign_key:{col}").alias("rule"))
+    by_parent: dict[str, list[tuple[str, str]]] = {}
+    for table in AUDITED_TABLES:
+        for col, parent, _cascade in schemas.FOREIGN_KEYS.get(table, []):
+            if parent in tables:
+                by_parent.setdefault(parent, []).append((table, col))
+    parts = []
+    for parent, refs in by_parent.items():
+        values = None
+        for table, col in refs:
+            v = tables[table].select(F.col(col).alias("_v")).where(F.col("_v").isNotNull())
+            values = v if values is None else values.unionByName(v)
+        keys = tables[parent].select(F.col("id").alias("_pk")).where(F.col("_pk").isNotNull())
+        missing = values.distinct().join(keys, F.col("_v") == F.col("_pk"), "left_anti")
+        for table, col in refs:
+            df = tables[table]
+            hits = df.join(missing, df[col] == missing["_v"], "left_semi")
+            parts.append(hits.select(F.lit(table).alias("table_name"), "id",
+                                     F.lit(f"foreign_key:{col}").alias("rule")))
+    return parts
 
 
 def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
@@ -80,10 +94,7 @@ def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
         parts.append(_key_breaches(table, df, "id", "primary_key", True))
         for col in schemas.UNIQUE.get(table, []):
             parts.append(_key_breaches(table, df, col, f"unique:{col}", False))
-        for col, parent, _cascade in schemas.FOREIGN_KEYS.get(table, []):
-            if parent not in tables:
-                continue
-            parts.append(_orphans(table, df, col, tables[parent]))
+    parts.extend(_orphans(tables))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
