@@ -25,17 +25,6 @@ def hour_start(ts: Column) -> Column:
                                 F.lit(0), F.lit(0))
 
 
-def spread_key(relevant: Column, key: Column, unique: str = "seq") -> Column:
-    """A window partition key that groups rows by ``key`` only where ``relevant``.
-
-    Other rows each get a group of their own (by the unique ``seq``), so rows that do not take
-    part in a per-key check, or whose key is null, never pile up in one task.
-    """
-    return F.struct(relevant.alias("grouped"),
-                    F.when(relevant, key.cast("string"))
-                    .otherwise(F.col(unique).cast("string")).alias("key"))
-
-
 def wall_clock(moment) -> Column:
     """A Python datetime (or ISO text) as a ``timestamp_ntz`` literal, free of any time zone."""
     text = moment.isoformat(sep=" ") if hasattr(moment, "isoformat") else str(moment)

@@ -7,14 +7,14 @@ Passwords never reach a result: requests carry only precomputed hashes and passw
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill import schemas
 from waybill.functions import requests as R
-from waybill.functions.ordering import spread_key
 from waybill.operators.tariffs import ChangeResult, first_failure, rejects
 from waybill.plans.sizing import restrict_to
+from waybill.plans.firsts import with_earliest
 from waybill.plans.ids import assign_ids, high_water
 
 ADMIN_CREATE = ["POST /users", "POST /drivers"]
@@ -27,8 +27,8 @@ def _is_admin(role: Column) -> Column:
 
 def _later_claim(df: DataFrame, candidate: str, key: str, order: str = "seq") -> DataFrame:
     """Flag ``_later`` on candidates that are not the earliest candidate claiming ``key``."""
-    w = Window.partitionBy(spread_key(F.col(candidate), F.col(key))).orderBy(order)
-    return df.withColumn("_later", F.col(candidate) & (F.row_number().over(w) > 1))
+    df = with_earliest(df, key, F.col(candidate), order)
+    return df.withColumn("_later", F.col(candidate) & (F.col(order) > F.col("_first_order")))
 
 
 def users_register(users: DataFrame, parsed: DataFrame) -> ChangeResult:
@@ -127,9 +127,8 @@ def users_update(users: DataFrame, parsed: DataFrame) -> ChangeResult:
                                         & ~F.coalesce(F.col("_urole") == "driver", F.lit(False)))
     # an email claimed for another account by an earlier accepted request conflicts too
     claim_ok = F.col("_pre").isNull() & F.col("_email").isNotNull() & ~missing
-    w = Window.partitionBy(spread_key(F.col("_email").isNotNull(), F.col("_email"))).orderBy("seq")
-    first_owner = F.first(F.when(claim_ok, F.col("_target")), ignorenulls=True).over(
-        w.rowsBetween(Window.unboundedPreceding, -1))
+    staged = with_earliest(staged, "_email", claim_ok, "seq", carry="_target")
+    first_owner = F.when(F.col("seq") > F.col("_first_order"), F.col("_first_carry"))
     staged = staged.withColumn("_claimed_by", F.when(F.col("_pre").isNull(), first_owner))
     staged = staged.withColumn("outcome", F.coalesce(
         F.col("_pre"),
@@ -254,11 +253,10 @@ def users_delete(tables: dict[str, DataFrame], parsed: DataFrame) -> ChangeResul
         (F.col("user_id") == F.col("actor_id"), "self_delete"),
         (missing, "not_found"))
     staged = reqs.withColumn("_gate", gate)
-    passing = staged.where(F.col("_gate").isNull()).withColumn(
-        "_nth", F.row_number().over(Window.partitionBy("user_id").orderBy("seq")))
+    passing = with_earliest(staged.where(F.col("_gate").isNull()), "user_id", F.lit(True))
     passing = passing.withColumn(
         "outcome", F.when(F.col("_ref").isNotNull(), "constraint")
-        .when(F.col("_nth") > 1, "not_found").otherwise("deleted"))
+        .when(F.col("seq") > F.col("_first_order"), "not_found").otherwise("deleted"))
     report = (staged.where(F.col("_gate").isNotNull())
               .select("seq", "user_id", F.col("_gate").alias("outcome"))
               .unionByName(passing.select("seq", "user_id", "outcome")))

@@ -8,14 +8,15 @@ rows were appended adds nothing, because only accounts without a profile are con
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions import requests as R
-from waybill.functions.ordering import spread_key, wall_clock
+from waybill.functions.ordering import wall_clock
 from waybill.operators.account_changes import _default_columns
 from waybill.operators.tariffs import ChangeResult, first_failure, rejects
 from waybill.plans.sizing import restrict_to
+from waybill.plans.firsts import with_earliest
 from waybill.plans.ids import assign_ids, high_water
 
 
@@ -142,17 +143,14 @@ def customers_change(tables: dict[str, DataFrame], parsed: DataFrame) -> ChangeR
     staged = reqs.withColumn("_gate", gate)
     # within the batch: a second create for one user conflicts; an earlier delete removes
     ok = F.col("_gate").isNull()
-    creates_first = F.row_number().over(
-        Window.partitionBy(spread_key(ok & (action == "POST /customers"), F.col("_new_user")))
-        .orderBy("seq"))
-    deleted_before = F.max(F.when(ok & (action == "DELETE /customers/{id}"), F.col("seq"))).over(
-        Window.partitionBy(spread_key(F.col("customer_id").isNotNull(), F.col("customer_id")))
-        .orderBy("seq").rowsBetween(Window.unboundedPreceding, -1))
-    staged = staged.withColumn("_nth", creates_first).withColumn("_del_before", deleted_before)
+    staged = with_earliest(staged, "_new_user", ok & (action == "POST /customers"), name="_c")
+    staged = with_earliest(staged, "customer_id", ok & (action == "DELETE /customers/{id}"),
+                           name="_d")
     staged = staged.withColumn("outcome", F.coalesce(
         F.col("_gate"),
-        F.when((action == "POST /customers") & (F.col("_nth") > 1), F.lit("conflict")),
-        F.when(by_path & F.col("_del_before").isNotNull(), F.lit("not_found")),
+        F.when((action == "POST /customers") & (F.col("seq") > F.col("_c_order")),
+               F.lit("conflict")),
+        F.when(by_path & (F.col("seq") > F.col("_d_order")), F.lit("not_found")),
         F.lit("accepted")))
     acc = staged.where(F.col("outcome") == "accepted")
     creates = assign_ids(acc.where(action == "POST /customers"), [F.col("seq").asc()],

@@ -7,7 +7,7 @@ requested shipments first, so a lookup of a few parcels never shuffles the whole
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.ordering import newest_first
@@ -118,10 +118,10 @@ def tracking_history(updates: DataFrame, shipment_ids: DataFrame) -> DataFrame:
         F.col("shipment_id").isNotNull()).distinct()
     u = (updates.select("id", "shipment_id", "status", "location", "timestamp", "created_at")
          .join(ids, "shipment_id", "left_semi"))
-    w = Window.partitionBy("shipment_id").orderBy(F.col("timestamp").desc_nulls_first(),
-                                                  F.col("id").desc())
-    return u.select("id", "shipment_id", "status", "location", "timestamp", "created_at",
-                    F.row_number().over(w).cast("int").alias("position"))
+    numbered = number_rows_within(u, ["shipment_id"], [F.col("timestamp").desc_nulls_first(),
+                                                       F.col("id").desc()], "position")
+    return numbered.select("id", "shipment_id", "status", "location", "timestamp", "created_at",
+                           F.col("position").cast("int"))
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.requests import whole_number
 from waybill.operators.pricing import zone_request_fields
 from waybill.plans.sizing import restrict_to
+from waybill.plans.firsts import with_earliest
 from waybill.plans.ids import assign_ids, high_water
 
 
@@ -121,14 +122,13 @@ def zones_delete(zones: DataFrame, shipments: DataFrame, parsed: DataFrame) -> C
     reqs = (reqs.join(known, reqs["zone_id"] == known["_known"], "left")
             .join(used, reqs["zone_id"] == used["_used"], "left"))
     # a zone in use is never deleted; an unused one is gone for every later request
-    earlier = F.row_number().over(Window.partitionBy("zone_id").orderBy("seq"))
     gate = first_failure(*_admin_gate(reqs), (F.col("zone_id").isNull(), "invalid"),
                          (F.col("_known").isNull(), "not_found"))
     staged = reqs.withColumn("_gate", gate)
-    passing = staged.where(F.col("_gate").isNull()).withColumn("_nth", earlier)
+    passing = with_earliest(staged.where(F.col("_gate").isNull()), "zone_id", F.lit(True))
     passing = passing.withColumn(
         "outcome", F.when(F.col("_used").isNotNull(), "constraint")
-        .when(F.col("_nth") > 1, "not_found").otherwise("deleted"))
+        .when(F.col("seq") > F.col("_first_order"), "not_found").otherwise("deleted"))
     report = (staged.where(F.col("_gate").isNotNull())
               .select("seq", "zone_id", F.col("_gate").alias("outcome"))
               .unionByName(passing.select("seq", "zone_id", "outcome")))
@@ -147,11 +147,9 @@ def insert_if_absent(stored: DataFrame, incoming: DataFrame, key: str,
     """
     fresh = incoming.join(stored.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull())
                           .distinct(), F.col(key) == F.col("_k"), "left_anti")
-    rank = F.row_number().over(Window.partitionBy(
-        F.struct(F.col(key).isNull().alias("n"),
-                 F.coalesce(F.col(key).cast("string"), F.col(order).cast("string")).alias("k")))
-        .orderBy(order))
-    kept = fresh.withColumn("_r", rank).where(F.col("_r") == 1).drop("_r")
+    firsts = with_earliest(fresh, key, F.lit(True), order)
+    kept = firsts.where(F.col(key).isNull() | (F.col(order) == F.col("_first_order"))).drop(
+        "_first_order")
     return assign_ids(kept, [F.col(order).asc()], high_water(stored))
 
 
