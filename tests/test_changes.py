@@ -9,7 +9,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from waybill.operators import account_changes, profiles, quality, shipment_changes, tariffs
 from waybill.operators.customers import customer_stats
