@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill import schemas
 from waybill.functions import requests as R
-from waybill.operators.tariffs import ChangeResult, first_failure, rejects
+from waybill.operators.outcomes import ChangeResult, first_failure, rejects
 from waybill.plans.sizing import restrict_to
 from waybill.plans.firsts import with_earliest
 from waybill.plans.ids import assign_ids, high_water
@@ -281,17 +280,3 @@ def users_delete(tables: dict[str, DataFrame], parsed: DataFrame) -> ChangeResul
         "notifications": drop_where(tables["notifications"], "user_id"),
     }
     return ChangeResult(report, new, rejects(report, ("deleted",)))
-
-
-def _default_columns(table: str, values: dict) -> list[Column]:
-    out = []
-    for fld in schemas.TABLES[table].fields:
-        if fld.name in values:
-            out.append(values[fld.name].cast(fld.dataType).alias(fld.name))
-        else:
-            default = schemas.DEFAULTS.get(table, {}).get(fld.name)
-            if default is None or default == "now":
-                out.append(F.lit(None).cast(fld.dataType).alias(fld.name))
-            else:
-                out.append(F.expr(default).cast(fld.dataType).alias(fld.name))
-    return out

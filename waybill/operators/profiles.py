@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions import requests as R
 from waybill.functions.ordering import wall_clock
-from waybill.operators.account_changes import _default_columns
-from waybill.operators.tariffs import ChangeResult, first_failure, rejects
+from waybill.operators.outcomes import ChangeResult, first_failure, rejects, row_with_defaults
 from waybill.plans.sizing import restrict_to
 from waybill.plans.firsts import with_earliest
 from waybill.plans.ids import assign_ids, high_water
@@ -45,7 +44,7 @@ def customers_backfill(users: DataFrame, customers: DataFrame, now) -> tuple[Dat
         F.col("name").alias("contact_person"),
         F.when(F.col("outcome") == "accepted", F.col("phone")).alias("phone"),
         F.when(F.col("outcome") == "accepted", F.lit("active")).alias("status"))
-    new_rows = accepted.select(*_default_columns("customers", {
+    new_rows = accepted.select(*row_with_defaults("customers", {
         "id": F.col("id"), "user_id": F.col("user_id"),
         "company_name": company_name_for(F.col("name")), "contact_person": F.col("name"),
         "phone": F.col("phone"), "status": F.lit("active"),
@@ -72,7 +71,7 @@ def drivers_backfill(users: DataFrame, drivers: DataFrame, now,
                    "total_deliveries": F.lit(0), "successful_deliveries": F.lit(0),
                    "hire_date": F.to_date(wall_clock(now)), "created_at": wall_clock(now),
                    "updated_at": wall_clock(now)})
-    return numbered.select(*_default_columns("drivers", values))
+    return numbered.select(*row_with_defaults("drivers", values))
 
 
 def addresses_backfill(customers: DataFrame, addresses: DataFrame, details: DataFrame,
@@ -95,7 +94,7 @@ def addresses_backfill(customers: DataFrame, addresses: DataFrame, details: Data
     report = staged.where(F.col("outcome") != "accepted").withColumn(
         "id", F.lit(None).cast("bigint")).unionByName(accepted).select(
         "customer_id", "outcome", "id", "city", "country")
-    new_rows = accepted.select(*_default_columns("customer_addresses", {
+    new_rows = accepted.select(*row_with_defaults("customer_addresses", {
         "id": F.col("id"), "customer_id": F.col("customer_id"), "type": F.lit("both"),
         "label": F.lit("Head Office"), "address_line1": F.col("address_line1"),
         "city": F.col("city"), "state_province": F.col("state_province"),
@@ -155,7 +154,7 @@ def customers_change(tables: dict[str, DataFrame], parsed: DataFrame) -> ChangeR
     acc = staged.where(F.col("outcome") == "accepted")
     creates = assign_ids(acc.where(action == "POST /customers"), [F.col("seq").asc()],
                          high_water(customers), "_created_id")
-    new_rows = creates.select(*_default_columns("customers", {
+    new_rows = creates.select(*row_with_defaults("customers", {
         "id": F.col("_created_id"), "user_id": F.col("_new_user"),
         "company_name": f["company_name"], "contact_person": f["contact_person"],
         "phone": f["phone"], "alternate_phone": f["alternate_phone"], "email": f["email"],
@@ -217,7 +216,7 @@ def addresses_add(addresses: DataFrame, customers: DataFrame, parsed: DataFrame)
     staged = reqs.withColumn("outcome", F.coalesce(outcome, F.lit("accepted")))
     acc = assign_ids(staged.where(F.col("outcome") == "accepted"), [F.col("seq").asc()],
                      high_water(addresses), "address_id")
-    new_rows = acc.select(*_default_columns("customer_addresses", {
+    new_rows = acc.select(*row_with_defaults("customer_addresses", {
         "id": F.col("address_id"), "customer_id": F.col("customer_id"), "type": f["type"],
         "label": f["label"], "address_line1": f["address_line1"],
         "address_line2": f["address_line2"], "city": f["city"],

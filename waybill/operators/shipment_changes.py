@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from waybill import schemas
 from waybill.functions import requests as R
 from waybill.operators.keys import tracking_numbers_assign
-from waybill.operators.tariffs import ChangeResult, first_failure, rejects
+from waybill.operators.outcomes import ChangeResult, first_failure, rejects, row_with_defaults
 from waybill.plans.sizing import restrict_to
 from waybill.plans.ids import assign_ids, high_water
 
@@ -151,9 +151,7 @@ def shipments_create(shipments: DataFrame, updates: DataFrame, users: DataFrame,
         "customer_id": F.col("actor_id"), "driver_id": F.lit(None).cast("bigint"),
         "created_at": F.col("received_at"), "updated_at": F.col("received_at"),
     }
-    new_rows = accepted.select(*[
-        _value_or_default("shipments", fld.name, fld.dataType, values)
-        for fld in schemas.TABLES["shipments"].fields])
+    new_rows = accepted.select(*row_with_defaults("shipments", values))
     events = accepted.select(
         "seq", "shipment_id", F.lit("pending").alias("status"), F.col("origin").alias("location"),
         F.col("received_at").alias("ts"), "actor_id", "received_at")
@@ -164,12 +162,3 @@ def shipments_create(shipments: DataFrame, updates: DataFrame, users: DataFrame,
         report,
         {"shipments_appended": new_rows, "tracking_updates_appended": log},
         rejects(report, ("accepted",)))
-
-
-def _value_or_default(table: str, name: str, dtype, values: dict):
-    if name in values:
-        return values[name].cast(dtype).alias(name)
-    default = schemas.DEFAULTS.get(table, {}).get(name)
-    if default is None or default == "now":
-        return F.lit(None).cast(dtype).alias(name)
-    return F.expr(default).cast(dtype).alias(name)

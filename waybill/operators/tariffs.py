@@ -8,45 +8,17 @@ maximum in request order.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.requests import whole_number
+from waybill.operators.outcomes import ChangeResult, first_failure, rejects
 from waybill.operators.pricing import zone_request_fields
 from waybill.plans.sizing import restrict_to
 from waybill.plans.firsts import with_earliest
 from waybill.plans.ids import assign_ids, high_water
 
 
-@dataclass
-class ChangeResult:
-    """What a change job produces: a per-request report, new tables and the rejects.
-
-    ``tables`` maps a table name to its next full snapshot, or ``<table>_appended`` to the
-    rows to append to it: an insert-only change never rewrites the table it grows.
-    """
-
-    report: DataFrame
-    tables: dict[str, DataFrame]
-    rejected: DataFrame
-
-
-def first_failure(*checks: tuple[Column, str]) -> Column:
-    """The reason of the first true check, or null when every check passes."""
-    expr = None
-    for cond, reason in reversed(checks):
-        c = F.coalesce(cond, F.lit(False))
-        expr = F.when(c, F.lit(reason)) if expr is None else F.when(c, F.lit(reason)).otherwise(expr)
-    return expr
-
-
-def rejects(outcomes: DataFrame, accepted: tuple[str, ...]) -> DataFrame:
-    return outcomes.where(~F.col("outcome").isin(list(accepted))).select(
-        "seq", F.col("outcome").alias("reason"))
-
-
 def _admin_gate(parsed: DataFrame) -> list[tuple[Column, str]]:
     return [(F.col("actor_id").isNull(), "unauthorized"),
             (~F.coalesce(F.col("actor_role") == "admin", F.lit(False)), "forbidden")]
