@@ -4,11 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from waybill.operators import keys
+from waybill.plans import numbering
 from waybill.plans.numbering import number_rows, number_rows_within
 
 
-def test_number_rows_is_dense_and_partition_independent(spark):
+@pytest.fixture(params=["window", "range"])
+def numbering_path(request, monkeypatch):
+    """Run a numbering test through the small-input window and through the range method."""
+    if request.param == "range":
+        monkeypatch.setattr(numbering, "SMALL_INPUT_ROWS", 0)
+    return request.param
+
+
+def test_number_rows_is_dense_and_partition_independent(spark, numbering_path):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k"),
                                      (F.col("id") % 13).alias("g"))
     a = number_rows(df.repartition(3), [F.col("k").asc()], "n", 5)
@@ -18,7 +29,7 @@ def test_number_rows_is_dense_and_partition_independent(spark):
     assert ra == rb == {k: k + 1 for k in range(5000)}
 
 
-def test_number_rows_within_groups_splits_a_hot_group(spark):
+def test_number_rows_within_groups_splits_a_hot_group(spark, numbering_path):
     # one group holds most rows, as a hot key would
     df = spark.range(0, 4000).select(
         F.when(F.col("id") < 3000, F.lit(1)).otherwise(F.col("id") % 5).alias("g"),
