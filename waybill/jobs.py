@@ -623,9 +623,8 @@ def request_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root, ckpt = _stream_dirs(spark, "request_ingest_stream")
     parsed_out, quarantine_out = f"{root}/parsed", f"{root}/quarantine"
     feeds.request_ingest_stream(spark, feed, parsed_out, quarantine_out, ckpt).awaitTermination()
-    parsed, _ = ingest.request_ingest(
-        _tables(spark, tables_dir, "api_requests")["api_requests"].limit(0))
-    return feeds.read_batches(spark, parsed_out, parsed.schema)
+    parsed_schema = ingest.request_ingest(feed)[0].schema
+    return feeds.read_batches(spark, parsed_out, parsed_schema)
 
 
 def hub_volume_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
