@@ -1,4 +1,4 @@
-"""Change jobs on small hand-made tables: the service's own walk-through and edge cases.
+"""Change jobs on small hand-made tables: a booking walk-through and edge cases.
 
 Every name, email, hash and body below is made up for the tests.
 """

@@ -68,26 +68,6 @@ def value_kind(v: Column) -> Column:
             .otherwise("number"))
 
 
-def field(fields: Column, name: str) -> Column:
-    return fields[name]
-
-
-def has_key(fields: Column, name: str) -> Column:
-    return F.map_contains_key(fields, name)
-
-
-def kind(kinds: Column, name: str) -> Column:
-    return kinds[name]
-
-
-def is_number(kinds: Column, name: str) -> Column:
-    return F.coalesce(kinds[name] == "number", F.lit(False))
-
-
-def is_string(kinds: Column, name: str) -> Column:
-    return F.coalesce(kinds[name] == "string", F.lit(False))
-
-
 def blank_text(fields: Column, name: str) -> Column:
     """The ``required`` rule on a text field: missing, null or ''."""
     v = fields[name]
@@ -95,7 +75,7 @@ def blank_text(fields: Column, name: str) -> Column:
 
 
 def blank_id(fields: Column, name: str, kinds: Column | None = None) -> Column:
-    """The ``required`` rule: missing, null, '' or the number 0 (Go's zero values).
+    """The ``required`` rule: missing, null, '' or the number 0 (the empty values).
 
     With ``kinds`` only a JSON number counts as 0, so the text "0" passes as any non-empty
     text does; without it any value that reads as 0 fails.
@@ -107,11 +87,6 @@ def blank_id(fields: Column, name: str, kinds: Column | None = None) -> Column:
     return v.isNull() | (v == "") | zero
 
 
-def decimal_value(fields: Column, name: str) -> Column:
-    """A numeric field as an exact decimal(38,10), null when it does not read as a number."""
-    return fields[name].try_cast("decimal(38,10)")
-
-
 def not_positive(fields: Column, name: str) -> Column:
     """The ``gt=0`` rule: missing, null, non-numeric, or not above 0."""
     v = fields[name].try_cast("double")

@@ -1,7 +1,7 @@
 """Account and driver reports: lists, lookups, counts, email checks and the driver fleet.
 
 ``password_hash`` never leaves these operators. Text compares exactly as stored (case and
-spaces matter), as the source database compares it.
+spaces matter).
 """
 
 from __future__ import annotations

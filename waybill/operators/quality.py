@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from waybill import schemas
 from waybill.functions.ordering import hour_start, wall_clock
@@ -159,7 +158,3 @@ def api_traffic_hourly(api_requests: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("actor_id").isNull(), 1)).alias("anonymous"),
                  F.count(F.when(F.col("body").isNotNull() & (F.col("body") != ""), 1))
                  .alias("with_body")))
-
-
-def declared_type(table: str, column: str) -> T.DataType:
-    return schemas.TABLES[table][column].dataType
