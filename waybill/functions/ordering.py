@@ -1,7 +1,7 @@
 """Sort orders shared by the list endpoints.
 
-Lists are newest first with NULL timestamps first (a descending sort puts unknown times on top), ties
-broken by the larger id so every order is total.
+Lists are newest first with NULL timestamps first (a descending sort puts unknown times on
+top), ties broken by the larger id so every order is total.
 """
 
 from __future__ import annotations
