@@ -410,3 +410,49 @@ def validate(action, body):
                 failures.append(f"{field}:{named}")
                 break
     return failures
+
+
+def users_upsert(users, reqs):
+    """{id: (name, email, role, password_hash, updated_at)} after upserting ``reqs``."""
+    out = {u["id"]: (u["name"], u["email"], u["role"], u["password_hash"], u["updated_at"])
+           for u in users}
+    next_id = max([u["id"] for u in users] + [0])
+    for r in sorted(reqs, key=lambda r: r["seq"]):
+        p = parse(r["body"])
+        if p is None:
+            continue
+        f, k = p
+        if any(k.get(key) != "string" or f[key] == ""
+               for key in ("name", "email", "password_hash", "role")):
+            continue
+        holders = [i for i, v in out.items() if v[1] == f["email"]]
+        if holders:
+            for i in holders:
+                name, email, role, _h, _t = out[i]
+                out[i] = (name, email, role, f["password_hash"], r["received_at"])
+        else:
+            next_id += 1
+            out[next_id] = (f["name"], f["email"], f["role"], f["password_hash"],
+                            r["received_at"])
+    return out
+
+
+def zones_insert_if_absent(zones, reqs):
+    names = {z["name"] for z in zones}
+    next_id = max([z["id"] for z in zones] + [0])
+    kept = {}
+    for r in sorted(reqs, key=lambda r: r["seq"]):
+        p = parse(r["body"])
+        if p is None:
+            continue
+        f, k = p
+        if k.get("name") != "string" or f["name"] == "" or k.get("price_per_kg") != "number":
+            continue
+        if Decimal(str(f["price_per_kg"])) <= 0 or round_money(f["price_per_kg"]) is None:
+            continue
+        if f["name"] in names:
+            continue
+        names.add(f["name"])
+        next_id += 1
+        kept[r["seq"]] = (next_id, f["name"], round_money(f["price_per_kg"]))
+    return kept

@@ -27,7 +27,7 @@ def rows(df, *cols):
 
 def requests_of(t, *actions):
     return [r for r in rows(t["api_requests"], "seq", "actor_id", "actor_role", "action",
-                            "path_arg", "body") if r["action"] in actions]
+                            "path_arg", "body", "received_at") if r["action"] in actions]
 
 
 def test_zones_create(data):
@@ -132,3 +132,21 @@ def test_validate_requests(data):
         if failures is not None:
             want[r["seq"]] = failures
     assert got == want
+
+
+def test_users_upsert(data):
+    t, parsed = data
+    users = rows(t["users"], "id", "name", "email", "role", "password_hash", "updated_at")
+    want = brute.users_upsert(users, requests_of(t, "POST /users"))
+    got = {r["id"]: (r["name"], r["email"], r["role"], r["password_hash"], r["updated_at"])
+           for r in account_changes.users_upsert(t["users"], parsed).collect()}
+    assert got == want
+
+
+def test_zones_insert_if_absent(data):
+    t, parsed = data
+    want = brute.zones_insert_if_absent(rows(t["zones"], "id", "name"),
+                                        requests_of(t, "POST /zones"))
+    got = {r["seq"]: (r["id"], r["name"], r["price_per_kg"])
+           for r in tariffs.zones_insert_if_absent(t["zones"], parsed).collect()}
+    assert got == want
