@@ -150,3 +150,52 @@ def test_zones_insert_if_absent(data):
     got = {r["seq"]: (r["id"], r["name"], r["price_per_kg"])
            for r in tariffs.zones_insert_if_absent(t["zones"], parsed).collect()}
     assert got == want
+
+
+def test_email_conflicts(data):
+    from waybill.operators.accounts import email_conflicts
+
+    t, parsed = data
+    creations = ("POST /auth/register", "POST /users", "POST /drivers")
+    updates = ("PUT /users/profile", "PUT /users/{id}", "PUT /drivers/{id}")
+    holders = rows(t["users"], "id", "email")
+    want = set()
+    for r in requests_of(t, *creations, *updates):
+        p = brute.parse(r["body"])
+        if p is None or p[1].get("email") != "string":
+            continue
+        email = p[0]["email"]
+        if r["action"] == "PUT /users/profile":
+            target = r["actor_id"]
+        elif r["action"] in updates:
+            target = brute.whole(r["path_arg"])
+        for u in holders:
+            if u["email"] == email and (r["action"] in creations or target is None
+                                        or u["id"] != target):
+                want.add((r["seq"], r["action"], email, u["id"]))
+    got = {tuple(r) for r in email_conflicts(parsed, t["users"]).collect()}
+    assert got == want
+
+
+def test_ingest_fields_match_python_json(data):
+    t, parsed = data
+    got = {r["seq"]: (r["fields"], r["password_length"])
+           for r in parsed.where("outcome = 'parsed'").select(
+               "seq", "fields", "password_length").collect()}
+    for r in requests_of(t, *{x["action"] for x in rows(t["api_requests"], "action")}):
+        if r["seq"] not in got:
+            continue
+        fields, kinds = brute.parse(r["body"])
+        have, pw_len = got[r["seq"]]
+        assert set(have) == set(fields) - {"password"}
+        want_len = len(fields["password"]) if kinds.get("password") == "string" else None
+        assert pw_len == want_len
+        for key, value in fields.items():
+            if key == "password":
+                continue
+            if kinds[key] == "number":
+                assert brute.Decimal(have[key]) == brute.Decimal(str(value))
+            elif kinds[key] in ("string", "boolean"):
+                assert have[key] == value
+            elif kinds[key] == "null":
+                assert have[key] is None
