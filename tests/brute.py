@@ -456,3 +456,33 @@ def zones_insert_if_absent(zones, reqs):
         next_id += 1
         kept[r["seq"]] = (next_id, f["name"], round_money(f["price_per_kg"]))
     return kept
+
+
+def zones_update(zones, reqs):
+    """({seq: outcome}, {id: (name, price, updated_at)}) after the batch."""
+    known = {z["id"]: (z["name"], z["price_per_kg"], z["updated_at"]) for z in zones}
+    after = dict(known)
+    out = {}
+    for r in sorted(reqs, key=lambda r: r["seq"]):
+        zid = whole(r["path_arg"])
+        p = parse(r["body"])
+        if r["actor_id"] is None:
+            o = "unauthorized"
+        elif r["actor_role"] != "admin":
+            o = "forbidden"
+        elif zid is None:
+            o = "invalid"
+        elif p is None or p[1].get("price_per_kg") == "string":
+            o = "invalid_json"
+        elif (blank(p[0].get("name")) or p[1].get("name") != "string"
+              or p[1].get("price_per_kg") != "number" or not_positive(p[0], "price_per_kg")):
+            o = "invalid"
+        elif round_money(p[0]["price_per_kg"]) is None:
+            o = "constraint"
+        elif zid not in known:
+            o = "not_found"
+        else:
+            o = "accepted"
+            after[zid] = (p[0]["name"], round_money(p[0]["price_per_kg"]), r["received_at"])
+        out[r["seq"]] = o
+    return out, after

@@ -199,3 +199,16 @@ def test_ingest_fields_match_python_json(data):
                 assert have[key] == value
             elif kinds[key] == "null":
                 assert have[key] is None
+
+
+def test_zones_update(data):
+    t, parsed = data
+    want_outcomes, want_zones = brute.zones_update(
+        rows(t["zones"], "id", "name", "price_per_kg", "updated_at"),
+        requests_of(t, "PUT /zones/{id}"))
+    result = tariffs.zones_update(t["zones"], parsed)
+    got = {r["seq"]: r["outcome"] for r in result.report.collect()}
+    assert got == want_outcomes
+    after = {r["id"]: (r["name"], r["price_per_kg"], r["updated_at"])
+             for r in result.tables["zones"].collect()}
+    assert after == want_zones
