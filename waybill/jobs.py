@@ -9,6 +9,7 @@ folder under the session's output root and returns it read back from storage.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,11 +51,18 @@ DEFAULT_NOW = _dt.datetime(2024, 2, 1, 0, 0, 0)
 
 
 def _write_change(spark: SparkSession, name: str, result) -> DataFrame:
-    """Write a change job's new tables and rejects beside its report; return the report."""
-    for table, df in result.tables.items():
-        write_table(df, spark, f"{name}/{table}")
-    write_table(result.rejected, spark, f"{name}/rejected")
-    return write_table(result.report, spark, f"{name}/report")
+    """Write a change job's new tables and rejects beside its report; return the report.
+
+    The outputs are independent, so they are written by concurrent Spark jobs (the scheduler
+    shares the cluster between them) rather than one after another.
+    """
+    outputs = {**{table: df for table, df in result.tables.items()},
+               "rejected": result.rejected, "report": result.report}
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        written = {table: pool.submit(write_table, df, spark, f"{name}/{table}")
+                   for table, df in outputs.items()}
+        results = {table: future.result() for table, future in written.items()}
+    return results["report"]
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
