@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from waybill.functions.ordering import newest_first
 from waybill.functions.tracking import screen_tracking_number
 from waybill.plans.numbering import number_rows, number_rows_within
-from waybill.plans.sizing import broadcast_if_small
+from waybill.plans.sizing import broadcast_if_small, restrict_to
 
 VISIBLE_COLUMNS = ["id", "tracking_number", "origin", "destination", "weight", "zone_id", "status",
                    "customer_id", "driver_id", "created_at", "updated_at"]
@@ -42,11 +42,10 @@ def driver_shipments(shipments: DataFrame, driver_ids: DataFrame) -> DataFrame:
 
     An id with no shipments, unknown or not a driver, gives no rows.
     """
-    ids = driver_ids.select(F.col("driver_id").cast("bigint")).where(
-        F.col("driver_id").isNotNull()).distinct()
-    s = (shipments.select("driver_id", "id", "tracking_number", "origin", "destination",
-                          "status", "created_at")
-         .join(ids, "driver_id", "left_semi"))
+    ids = driver_ids.select(F.col("driver_id").cast("bigint"))
+    s = restrict_to(shipments.select("driver_id", "id", "tracking_number", "origin",
+                                     "destination", "status", "created_at"),
+                    "driver_id", ids, "driver_id")
     numbered = number_rows_within(s, ["driver_id"], newest_first(), "position")
     return numbered.select("driver_id", "id", "tracking_number", "origin", "destination",
                            "status", "created_at", F.col("position").cast("int"))
@@ -78,9 +77,9 @@ def shipment_detail(shipments: DataFrame, updates: DataFrame, zones: DataFrame,
                          "customer_id", "driver_id", "weight", "created_at", "zone_id")
     u = updates.select("shipment_id", *EVENT_FIELDS)
     if ids is not None:
-        wanted = ids.select(F.col("shipment_id").cast("bigint")).distinct()
-        s = s.join(wanted, "shipment_id", "left_semi")
-        u = u.join(wanted, "shipment_id", "left_semi")
+        wanted = ids.select(F.col("shipment_id").cast("bigint"))
+        s = restrict_to(s, "shipment_id", wanted, "shipment_id")
+        u = restrict_to(u, "shipment_id", wanted, "shipment_id")
     lines = timelines(u)
     z = zones.select(F.col("id").alias("_zid"),
                      F.struct("id", "name", "price_per_kg").alias("zone"))
@@ -114,10 +113,9 @@ def track_shipments(lookups: DataFrame, shipments: DataFrame, updates: DataFrame
 
 def tracking_history(updates: DataFrame, shipment_ids: DataFrame) -> DataFrame:
     """The events of the requested shipments, numbered per shipment newest first."""
-    ids = shipment_ids.select(F.col("shipment_id").cast("bigint")).where(
-        F.col("shipment_id").isNotNull()).distinct()
-    u = (updates.select("id", "shipment_id", "status", "location", "timestamp", "created_at")
-         .join(ids, "shipment_id", "left_semi"))
+    ids = shipment_ids.select(F.col("shipment_id").cast("bigint"))
+    u = restrict_to(updates.select("id", "shipment_id", "status", "location", "timestamp",
+                                   "created_at"), "shipment_id", ids, "shipment_id")
     numbered = number_rows_within(u, ["shipment_id"], [F.col("timestamp").desc_nulls_first(),
                                                        F.col("id").desc()], "position")
     return numbered.select("id", "shipment_id", "status", "location", "timestamp", "created_at",
