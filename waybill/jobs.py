@@ -50,19 +50,20 @@ def _tables(spark: SparkSession, tables_dir: str, *names: str) -> dict[str, Data
 DEFAULT_NOW = _dt.datetime(2024, 2, 1, 0, 0, 0)
 
 
-def _write_change(spark: SparkSession, name: str, result) -> DataFrame:
-    """Write a change job's new tables and rejects beside its report; return the report.
+def _write_all(spark: SparkSession, outputs: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write independent outputs by concurrent Spark jobs (the scheduler shares the cluster
+    between them) rather than one after another; return each read back."""
+    with ThreadPoolExecutor(max_workers=max(1, len(outputs))) as pool:
+        written = {name: pool.submit(write_table, df, spark, name)
+                   for name, df in outputs.items()}
+        return {name: future.result() for name, future in written.items()}
+
 
-    The outputs are independent, so they are written by concurrent Spark jobs (the scheduler
-    shares the cluster between them) rather than one after another.
-    """
-    outputs = {**{table: df for table, df in result.tables.items()},
-               "rejected": result.rejected, "report": result.report}
-    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-        written = {table: pool.submit(write_table, df, spark, f"{name}/{table}")
-                   for table, df in outputs.items()}
-        results = {table: future.result() for table, future in written.items()}
-    return results["report"]
+def _write_change(spark: SparkSession, name: str, result) -> DataFrame:
+    """Write a change job's new tables and rejects beside its report; return the report."""
+    outputs = {**{f"{name}/{table}": df for table, df in result.tables.items()},
+               f"{name}/rejected": result.rejected, f"{name}/report": result.report}
+    return _write_all(spark, outputs)[f"{name}/report"]
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -321,8 +322,8 @@ def request_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     _prepare(spark)
     log = _tables(spark, tables_dir, "api_requests")["api_requests"]
     parsed, quarantine = ingest.request_ingest(log)
-    write_table(quarantine, spark, "request_quarantine")
-    return write_table(parsed, spark, "requests_parsed")
+    return _write_all(spark, {"request_quarantine": quarantine,
+                              "requests_parsed": parsed})["requests_parsed"]
 
 
 def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -509,8 +510,8 @@ def customers_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     _prepare(spark)
     t = _tables(spark, tables_dir, "users", "customers")
     report, rows = profiles_ops.customers_backfill(t["users"], t["customers"], DEFAULT_NOW)
-    write_table(rows, spark, "customers_backfill/customers_appended")
-    return write_table(report, spark, "customers_backfill/report")
+    return _write_all(spark, {"customers_backfill/customers_appended": rows,
+                              "customers_backfill/report": report})["customers_backfill/report"]
 
 
 def drivers_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -538,8 +539,8 @@ def conform_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{tables_dir.rstrip('/')}/shipments.parquet"
     raw = spark.read.parquet(path)
     good, bad = quality_ops.conform_table(raw, "shipments", DEFAULT_NOW)
-    write_table(bad, spark, "conform_table/rejects")
-    good = write_table(good, spark, "conform_table/shipments")
+    good = _write_all(spark, {"conform_table/rejects": bad,
+                              "conform_table/shipments": good})["conform_table/shipments"]
     return good.select("id", "tracking_number", "origin", "destination", "weight", "zone_id",
                        "status", "priority", "customer_id", "driver_id", "estimated_cost",
                        "created_at", "updated_at")
@@ -591,8 +592,9 @@ def delivery_eta_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = eta_ops.delivery_eta_model(s)
     if result.model is not None:
         result.model.write().save(new_output_path(spark, "delivery_eta_model/model"))
-    write_table(result.metrics, spark, "delivery_eta_model/metrics")
-    return write_table(result.predictions, spark, "delivery_eta_model/predictions")
+    written = _write_all(spark, {"delivery_eta_model/metrics": result.metrics,
+                                 "delivery_eta_model/predictions": result.predictions})
+    return written["delivery_eta_model/predictions"]
 
 
 # --- export ----------------------------------------------------------------------------------
