@@ -119,7 +119,8 @@ def email_conflicts(parsed: DataFrame, users: DataFrame) -> DataFrame:
         F.col("id").alias("conflicting_user_id"), F.col("email").alias("_email"))
     j = r.join(u, r["email"] == u["_email"], "inner")
     is_update = F.col("action").isin(UPDATE_ACTIONS)
-    keep = ~is_update | F.col("_target").isNull() | (F.col("_target") != F.col("conflicting_user_id"))
+    other = F.col("_target") != F.col("conflicting_user_id")
+    keep = ~is_update | F.col("_target").isNull() | other
     return j.where(keep).select("seq", "action", "email", "conflicting_user_id")
 
 

@@ -28,7 +28,8 @@ def first_failure(*checks: tuple[Column, str]) -> Column:
     expr = None
     for cond, reason in reversed(checks):
         c = F.coalesce(cond, F.lit(False))
-        expr = F.when(c, F.lit(reason)) if expr is None else F.when(c, F.lit(reason)).otherwise(expr)
+        this = F.when(c, F.lit(reason))
+        expr = this if expr is None else this.otherwise(expr)
     return expr
 
 

@@ -85,7 +85,8 @@ def _field_failure(field: str, rules: list[str]) -> Column:
     for rule in reversed(rules):
         tag = f"{field}:{rule.split('=')[0]}"
         fail = F.coalesce(_rule_fails(field, rule), F.lit(False))
-        expr = F.when(fail, F.lit(tag)) if expr is None else F.when(fail, F.lit(tag)).otherwise(expr)
+        this = F.when(fail, F.lit(tag))
+        expr = this if expr is None else this.otherwise(expr)
     return expr
 
 

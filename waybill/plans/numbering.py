@@ -8,10 +8,11 @@ The numbering depends only on the sort key, which must be a total order (end it
 column), so the result does not depend on how the input was split.
 
 A proven small input (a bounded count) is numbered with a plain window instead; the range
-method is for inputs that may be large. The range-partitioned rows are checkpointed (to the session's reliable checkpoint folder)
-before they are used twice, once for the counts and once for the numbers. Range bounds come
-from a sample of the input; evaluating the exchange twice could sample differently and put a
-row in different partitions in the two uses, so both must read the one materialized copy.
+method is for inputs that may be large. The range-partitioned rows are checkpointed (to the
+session's reliable checkpoint folder) before they are used twice, once for the counts and once
+for the numbers. Range bounds come from a sample of the input; evaluating the exchange twice
+could sample differently and put a row in different partitions in the two uses, so both must
+read the one materialized copy.
 """
 
 from __future__ import annotations

@@ -59,7 +59,8 @@ TABLES: dict[str, T.StructType] = {
     ),
     "customers": _struct(
         "id bigint, user_id bigint, company_name string, contact_person string, phone string,"
-        " alternate_phone string, email string, website string, tax_id string, business_type string,"
+        " alternate_phone string, email string, website string, tax_id string,"
+        " business_type string,"
         " business_registration string, status string, credit_limit dec12_2, payment_terms string,"
         " preferred_currency string, notes string, created_at ts, updated_at ts"
     ),
@@ -69,7 +70,8 @@ TABLES: dict[str, T.StructType] = {
         " country string, is_default boolean, coordinates point, created_at ts, updated_at ts"
     ),
     "drivers": _struct(
-        "id bigint, user_id bigint, license_number string, license_expiry date, vehicle_type string,"
+        "id bigint, user_id bigint, license_number string, license_expiry date,"
+        " vehicle_type string,"
         " vehicle_number string, vehicle_model string, vehicle_year int, insurance_number string,"
         " insurance_expiry date, status string, current_location string, coordinates point,"
         " rating dec3_2, total_deliveries int, successful_deliveries int,"

@@ -34,7 +34,8 @@ def _readable(stored: T.DataType, declared: T.DataType) -> bool:
         got = {f.name: f.dataType for f in stored.fields}
         return all(f.name in got and _readable(got[f.name], f.dataType) for f in declared.fields)
     if isinstance(declared, T.ArrayType):
-        return isinstance(stored, T.ArrayType) and _readable(stored.elementType, declared.elementType)
+        return (isinstance(stored, T.ArrayType)
+                and _readable(stored.elementType, declared.elementType))
     if isinstance(declared, T.DecimalType) and isinstance(stored, T.DecimalType):
         return (stored.precision - stored.scale <= declared.precision - declared.scale
                 and stored.scale <= declared.scale)
