@@ -22,7 +22,7 @@ AUDITED_TABLES = ["users", "zones", "customers", "customer_addresses", "drivers"
 
 def _row_rules(table: str, df: DataFrame) -> list[Column]:
     """One nullable rule-name column per row rule of ``table``."""
-    rules: list[Column] = []
+    rules: list[Column] = [F.when(F.col("id").isNull(), F.lit("primary_key"))]
     present = set(df.columns)
     for col in schemas.NOT_NULL.get(table, []):
         if col in present:
@@ -39,15 +39,12 @@ def _row_rules(table: str, df: DataFrame) -> list[Column]:
     return rules
 
 
-def _key_breaches(table: str, df: DataFrame, col: str, rule: str,
-                  null_breaks: bool) -> DataFrame:
-    """Rows whose ``col`` value occurs on more than one row (and, for the primary key, rows
-    where it is null)."""
+def _key_breaches(table: str, df: DataFrame, col: str, rule: str) -> DataFrame:
+    """Rows whose non-null ``col`` value occurs on more than one row (a null primary key is a
+    row rule)."""
     dup = (df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
            .where(F.col("_n") > 1).select(F.col(col).alias("_v")))
     hits = df.join(dup, df[col] == dup["_v"], "left_semi").select("id")
-    if null_breaks:
-        hits = hits.unionByName(df.where(F.col(col).isNull()).select("id"))
     return hits.select(F.lit(table).alias("table_name"), "id", F.lit(rule).alias("rule"))
 
 
@@ -86,13 +83,12 @@ def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
     for table in AUDITED_TABLES:
         df = tables[table]
         rules = _row_rules(table, df)
-        if rules:
-            parts.append(
-                df.select("id", F.explode(F.array_compact(F.array(*rules))).alias("rule"))
-                .select(F.lit(table).alias("table_name"), "id", "rule"))
-        parts.append(_key_breaches(table, df, "id", "primary_key", True))
+        parts.append(
+            df.select("id", F.explode(F.array_compact(F.array(*rules))).alias("rule"))
+            .select(F.lit(table).alias("table_name"), "id", "rule"))
+        parts.append(_key_breaches(table, df, "id", "primary_key"))
         for col in schemas.UNIQUE.get(table, []):
-            parts.append(_key_breaches(table, df, col, f"unique:{col}", False))
+            parts.append(_key_breaches(table, df, col, f"unique:{col}"))
     parts.extend(_orphans(tables))
     out = parts[0]
     for p in parts[1:]:
