@@ -86,6 +86,17 @@ def test_status_stream_equals_status_apply(spark, odd, scratch_dir):
         batch.tables["tracking_updates_appended"].select(*no_ids))
     assert rows(feeds.status_rejects(spark, state)) == rows(batch.rejected)
 
+    # the whole feed delivered again in a later file: nothing is logged or rejected twice
+    folder, files = staged
+    shutil.copy(files[0][0], os.path.join(folder, "piece-again.parquet"))
+    start().awaitTermination()
+    again = feeds.status_log(spark, state)
+    assert again.count() == log.count()
+    assert rows(feeds.status_rejects(spark, state)) == rows(batch.rejected)
+    snap_again = feeds.status_snapshot(spark, shipments, state).select("id", "status",
+                                                                       "updated_at")
+    assert rows(snap_again) == rows(batch.report)
+
 
 def test_request_ingest_stream_equals_batch(spark, odd, scratch_dir):
     staged = split_table(spark, odd, "api_requests", scratch_dir, 3)
