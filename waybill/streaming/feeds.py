@@ -2,10 +2,10 @@
 tracking log.
 
 All four read a table folder as a file stream with its declared schema and survive restarts
-through their checkpoint. Outputs are written per micro-batch into ``batch=<id>`` folders,
-overwritten on a replay of the same batch id, so a batch that is re-run after a failure
-replaces its own earlier output instead of adding to it (exactly-once results on top of
-at-least-once execution). Readers of an output take every batch folder.
+through their checkpoint. Outputs are written per micro-batch into ``batch=<id>`` folders; a
+replay of a batch id whose folders are already committed writes nothing again, so results are
+exactly-once on top of at-least-once execution, and nothing is ever deleted. Readers of an
+output take every batch folder.
 """
 
 from __future__ import annotations
@@ -62,12 +62,28 @@ def _run(query_builder, checkpoint: str, trigger_once: bool = True) -> Streaming
     return q.start()
 
 
+def _committed(spark: SparkSession, folder: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def _per_batch_writer(outputs: dict[str, str],
                       compute: Callable[[DataFrame, int], dict[str, DataFrame]]):
+    """Write each output of a micro-batch into its ``batch=<id>`` folder, once.
+
+    A replayed batch id (after a failure or restart) finds its folders already committed and
+    writes nothing again; nothing is ever deleted or overwritten.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        pending = {name: _batch_path(root, batch_id) for name, root in outputs.items()
+                   if not _committed(spark, _batch_path(root, batch_id))}
+        if not pending:
+            return
         results = compute(batch, batch_id)
-        for name, df in results.items():
-            df.write.mode("overwrite").parquet(_batch_path(outputs[name], batch_id))
+        for name, folder in pending.items():
+            results[name].write.mode("append").parquet(folder)
     return write
 
 
