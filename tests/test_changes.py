@@ -361,3 +361,13 @@ def test_insert_if_absent_by_any_key(spark):
     kept = {r["seq"]: (r["id"], r["key"]) for r in
             tariffs.insert_if_absent(stored, rows, "key").collect()}
     assert kept == {11: (3, "c"), 13: (4, None), 14: (5, None)}
+
+
+def test_zone_list_orders_names_bytewise(spark, zones):
+    from waybill.operators.pricing import zones_list
+
+    extra = table(spark, "zones", [
+        {"id": 6, "name": "  Spaced", "price_per_kg": None},
+        {"id": 7, "name": "local Express", "price_per_kg": None}])
+    got = [r["id"] for r in zones_list(zones.unionByName(extra)).orderBy("position").collect()]
+    assert got == [6, 4, 1, 3, 2, 5, 7]
