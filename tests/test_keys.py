@@ -72,3 +72,14 @@ def test_tracking_numbers_sequential(spark, sf0001):
     ns = sorted(r["n"] for r in out)
     assert ns == list(range(1, len(out) + 1))
     assert all(r["tracking_number"] == f"GEX{r['n']:08d}" for r in out)
+
+
+def test_sequential_numbers_fail_past_eight_digits(spark):
+    from waybill.functions.tracking import sequential_number_or_fail
+
+    ok = spark.createDataFrame([(99_999_999,), (7,)], "n bigint")
+    assert [r[0] for r in ok.select(sequential_number_or_fail(ok["n"])).collect()] == [
+        "GEX99999999", "GEX00000007"]
+    over = spark.createDataFrame([(100_000_000,)], "n bigint")
+    with pytest.raises(Exception, match="8-digit"):
+        over.select(sequential_number_or_fail(over["n"])).collect()

@@ -27,6 +27,13 @@ def sequential_number(n: Column) -> Column:
     return F.concat(F.lit(PREFIX), F.lpad(n.cast("string"), 8, "0"))
 
 
+def sequential_number_or_fail(n: Column) -> Column:
+    """:func:`sequential_number`, raising an error past eight digits instead of truncating."""
+    return F.when(n > MAX_SEQUENTIAL,
+                  F.raise_error(F.lit("more shipments than 8-digit tracking numbers"))
+                  ).otherwise(sequential_number(n))
+
+
 def hashed_number(*parts: Column) -> Column:
     """``GEX`` plus eight upper-case hex digits drawn from an MD5 of the given parts."""
     key = F.concat_ws("|", *[p.cast("string") for p in parts])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.functions.tracking import MAX_SEQUENTIAL, hashed_number, sequential_number
+from waybill.functions.tracking import hashed_number, sequential_number_or_fail
 from waybill.plans.ids import assign_ids
 from waybill.plans.numbering import number_rows
 from waybill.plans.sizing import broadcast_if_small
@@ -49,10 +49,8 @@ def tracking_numbers_sequential(shipments: DataFrame) -> DataFrame:
     """
     s = shipments.select("id", "created_at")
     numbered = number_rows(s, [F.col("created_at").asc_nulls_last(), F.col("id").asc()], "n")
-    too_many = F.col("n") > MAX_SEQUENTIAL
-    number = F.when(too_many, F.raise_error(F.lit("more shipments than 8-digit tracking numbers"))
-                    ).otherwise(sequential_number(F.col("n")))
-    return numbered.select("id", "n", number.alias("tracking_number"))
+    return numbered.select("id", "n",
+                           sequential_number_or_fail(F.col("n")).alias("tracking_number"))
 
 
 def tracking_numbers_assign(rows: DataFrame, existing: DataFrame, salt: int = 0,
