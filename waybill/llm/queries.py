@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.llm import (byte_pairs, exact_dedup, language, packing, personal_data, quality,
-                         token_counts, warc)
+from waybill.llm import (byte_pairs, exact_dedup, language, near_duplicates, packing,
+                         personal_data, quality, token_counts, vector_duplicates, warc)
 from waybill.sources.tables import new_output_path, table_path
 
 #: Texts longer than this many tokens need cutting before training.
@@ -109,3 +109,13 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc.read_archives(spark, folder).where("kind <> 'quarantined'").select(
         "page_id", "payload_bytes", "payload_digest", F.col("kind").alias("record_type"),
         "refers_to")
+
+
+def vector_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per embedding: how many others have almost its direction, and which one of them stays."""
+    return vector_duplicates.vector_duplicates(_table(spark, tables_dir, "embeddings"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its number of word shingles and its group of near duplicates."""
+    return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"))
