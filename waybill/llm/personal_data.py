@@ -94,8 +94,8 @@ _DISGUISE = re.compile(
     rf"(?P<digits>\b(?:{_WORD})(?:[ -]+(?:{_WORD}))*\b)"
     r"|(?P<plus>\bplus +(?=[0-9]|(?:" + _WORD + r")\b))"
     r"|(?P<at>[ ]?[\[({<] ?(?:at|@) ?[\])}>][ ]?"
-    r"|[ ]at[ ](?=[a-z0-9-]+(?:[ ]dot[ ]|[ ]?[\[({<] ?(?:dot|\.) ?[\])}>])))"
-    r"|(?P<dot>[ ]?[\[({<] ?(?:dot|\.) ?[\])}>][ ]?|[ ]dot[ ])", re.IGNORECASE)
+    r"|[ ]at[ ](?=[a-z0-9-]+(?:[ ]dot[ ](?!dot\b)|[ ]?[\[({<] ?(?:dot|\.) ?[\])}>])))"
+    r"|(?P<dot>[ ]?[\[({<] ?(?:dot|\.) ?[\])}>][ ]?|[ ]dot[ ](?!dot\b))", re.IGNORECASE)
 _HINT = re.compile(rf"[\[({{<] ?(?:at|dot|@|\.) ?[\])}}>]|[ ]dot[ ]|\b(?:{_WORD})[ -]+(?:{_WORD})\b",
                    re.IGNORECASE)
 
