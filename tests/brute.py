@@ -350,8 +350,8 @@ def users_update(users, reqs):
 
 RULES = {
     "POST /shipments": [("origin", "required"), ("destination", "required"),
-                        ("weight", "required gt"), ("zone_id", "required")],
-    "POST /quote": [("weight", "required gt"), ("zone_id", "required")],
+                        ("zone_id", "required"), ("weight", "required gt")],
+    "POST /quote": [("zone_id", "required"), ("weight", "required gt")],
     "PUT /shipments/{id}/status": [("status", "required")],
     "POST /zones": [("name", "required"), ("price_per_kg", "required gt")],
     "PUT /zones/{id}": [("name", "required"), ("price_per_kg", "required gt")],

@@ -9,6 +9,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from waybill.operators import account_changes, profiles, quality, shipment_changes, tariffs
 from waybill.operators.customers import customer_stats
@@ -371,3 +372,20 @@ def test_zone_list_orders_names_bytewise(spark, zones):
         {"id": 7, "name": "local Express", "price_per_kg": None}])
     got = [r["id"] for r in zones_list(zones.unionByName(extra)).orderBy("position").collect()]
     assert got == [6, 4, 1, 3, 2, 5, 7]
+
+
+def test_updates_of_one_customer_keep_every_field_sent(spark, sf0001):
+    tables = {t: table_scan(spark, sf0001, t) for t in ("users", "customers",
+                                                        "customer_addresses")}
+    target = tables["customers"].agg(F.min("id")).first()[0]
+    base = '"company_name": "C", "contact_person": "P", "phone": "1", "status": "active"'
+    rows = [(1, "PUT /customers/{id}", f'{{{base}, "website": "w", "credit_limit": 12.50}}'),
+            (2, "PUT /customers/{id}", f'{{{base}, "notes": "n"}}')]
+    names = [f.name for f in TABLES["api_requests"].fields]
+    data = [{"seq": s, "action": a, "body": b, "path_arg": str(target), "actor_id": 1,
+             "actor_role": "admin"} for s, a, b in rows]
+    log = spark.createDataFrame([tuple(d.get(c) for c in names) for d in data],
+                                TABLES["api_requests"])
+    result = profiles.customers_change(tables, parse_requests(log))
+    row = result.tables["customers"].where(F.col("id") == target).first()
+    assert (row["website"], str(row["credit_limit"]), row["notes"]) == ("w", "12.50", "n")

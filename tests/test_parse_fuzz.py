@@ -9,7 +9,10 @@ from __future__ import annotations
 import json
 import random
 
+from pyspark.sql import functions as F
+
 from tests import brute
+from waybill.functions.requests import parsed_body, round_money
 from waybill.schemas import TABLES
 from waybill.sources.requests import parse_requests
 
@@ -40,6 +43,8 @@ def random_body(rng: random.Random) -> str | None:
     mode = rng.randrange(7)
     if mode == 0:
         return text[: rng.randint(0, max(0, len(text) - 1))]
+    if mode == 4:  # text that goes on after the object, in the shape of more keys or values
+        return text + rng.choice([',"z":1', ',"z":{"b":2}', ',"v":{"b":2}', ',{"b":2}', ",1"])
     if mode == 1:
         return text + rng.choice([" trailing", "}", "]", " ", "\n"])
     if mode == 2:
@@ -78,3 +83,14 @@ def test_parsing_agrees_with_python_json(spark):
                 assert row["fields"][key] is None, body
             elif kinds[key] == "number":
                 assert brute.Decimal(row["fields"][key]) == brute.Decimal(str(value)), body
+
+
+def test_numbers_stay_as_written_and_money_rounds_once(spark):
+    bodies = ['{"a": 20.00, "b": 1e3, "c": "7.10", "d": [1.50]}',
+              '{"a": 1.2649999999999999, "b": 0.0049999999999999}']
+    df = spark.createDataFrame([(b,) for b in bodies], "body string").select(
+        parsed_body(F.col("body"))["fields"].alias("f"))
+    first, second = (r["f"] for r in df.collect())
+    assert (first["a"], first["b"], first["c"]) == ("20.00", "1e3", "7.10")
+    money = df.select(round_money(F.col("f")["a"]), round_money(F.col("f")["b"])).collect()
+    assert [str(v) for v in money[1]] == ["1.26", "0.00"], second

@@ -74,7 +74,7 @@ def test_validation_first_failed_rule_per_field(spark):
     ]
     out = by_seq(rq.validate_requests(parse_requests(log(spark, rows))))
     assert out[1]["failures"] == ["origin:required", "weight:gt"]
-    assert out[2]["failures"] == ["weight:required", "zone_id:required"]
+    assert out[2]["failures"] == ["zone_id:required", "weight:required"]
     assert out[3]["failures"] == ["email:email", "password:min", "role:oneof"]
     assert out[4]["valid"] and out[4]["failures"] == []
     assert out[5]["failures"] == ["status:oneof"]

@@ -3,7 +3,8 @@
 A body is accepted as JSON only when it is exactly one complete JSON object. Spark's JSON reader
 stops after the first value and ignores what follows, so the body is wrapped as the value of a
 key followed by a sentinel key: text after the object, or an unclosed object, breaks the wrapper
-and the sentinel goes missing. Values are parsed into ``map<string, variant>`` so that each
+and the sentinel goes missing. Text that closes the wrapper and goes on with keys of its own is
+caught by a second wrapper, an array, which such text leaves with other than two elements. Values are parsed into ``map<string, variant>`` so that each
 field keeps both its text and its JSON kind (a number sent as a string is told apart from a
 number). Keys are lower-cased, the later of two colliding keys winning, so lookups ignore case.
 """
@@ -18,7 +19,7 @@ _TEXT_SCHEMA = f"struct<v: map<string, string>, {_SENTINEL}: boolean>"
 _KIND_SCHEMA = f"struct<v: map<string, variant>, {_SENTINEL}: boolean>"
 
 # An address with one '@', a non-empty space-free local part and a dotted domain.
-EMAIL_PATTERN = r"^[^@\s]+@[^@\s.]+(\.[^@\s.]+)+$"
+EMAIL_PATTERN = r"^[^@\s]+@[^@\s.]+(\.[^@\s.]+)+\z"
 # A whole number as a path argument may spell it: optional sign, decimal digits.
 WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
 
@@ -40,20 +41,34 @@ def _wrapped(body: Column) -> Column:
     return F.concat(F.lit('{"v":'), body, F.lit(f',"{_SENTINEL}":true}}'))
 
 
+# The text up to the next number outside a string, and that number.
+_BARE_NUMBER = (r'\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)')
+
+
+def _one_value(body: Column) -> Column:
+    """Whether the body is one JSON value with nothing after it that would start another."""
+    both = F.from_json(F.concat(F.lit("["), body, F.lit(f',"{_SENTINEL}"]')), "array<string>")
+    return F.coalesce((F.size(both) == 2) & (F.element_at(both, -1) == _SENTINEL), F.lit(False))
+
+
 def parsed_body(body: Column) -> Column:
     """``struct<fields, kinds>`` of the body's top-level keys (lower-cased), or null.
 
-    ``fields`` maps each key to its value as text: strings decoded, numbers in Java's shortest
-    round-trip form (``7.0``, ``3.255``), booleans and nested values as JSON text, JSON null as
+    ``fields`` maps each key to its value as text: strings decoded, numbers as
+    written (``20.00``, ``1e3``), booleans and nested values as JSON text, JSON null as
     null. ``kinds`` maps each key to its JSON kind. Null when the body is null, empty,
     truncated, followed by other text, or not an object.
     """
     text = F.from_json(_wrapped(body), _TEXT_SCHEMA)
     typed = F.from_json(_wrapped(body), _KIND_SCHEMA)
-    ok = text[_SENTINEL] & text["v"].isNotNull()
+    ok = text[_SENTINEL] & text["v"].isNotNull() & _one_value(body)
     kinds = F.transform_values(_lower_keys_last_wins(typed["v"]), lambda k, v: value_kind(v))
-    return F.when(ok, F.struct(_lower_keys_last_wins(text["v"]).alias("fields"),
-                               kinds.alias("kinds")))
+    quoted = F.regexp_replace(body, _BARE_NUMBER, '$1"$2"')
+    written = _lower_keys_last_wins(F.from_json(_wrapped(quoted), _TEXT_SCHEMA)["v"])
+    fields = F.transform_values(
+        _lower_keys_last_wins(text["v"]),
+        lambda k, v: F.when(kinds[k] == "number", F.coalesce(written[k], v)).otherwise(v))
+    return F.when(ok, F.struct(fields.alias("fields"), kinds.alias("kinds")))
 
 
 def value_kind(v: Column) -> Column:
@@ -95,8 +110,8 @@ def not_positive(fields: Column, name: str) -> Column:
 
 def round_money(value: Column) -> Column:
     """Round a sent number half away from zero to two places; null if it does not fit
-    decimal(10,2). Works on the number's shortest decimal text, so 3.255 gives 3.26."""
-    dec = value.try_cast("decimal(38,10)")
+    decimal(10,2). Works on the number as written, so 3.255 gives 3.26, in one rounding."""
+    dec = value.try_cast("decimal(38,28)")
     return F.round(dec, 2).try_cast("decimal(10,2)")
 
 

@@ -30,9 +30,11 @@ from waybill.operators import requests as requests_ops
 from waybill.operators import shipment_changes
 from waybill.operators import shipments as shipments_ops
 from waybill.operators import tariffs as tariffs_ops
+from waybill.operators.outcomes import row_with_defaults
 from waybill.sources import export as export_ops
 from waybill.sources import requests as ingest
-from waybill.sources.tables import load_tables, local_default_dirs, new_output_path, write_table
+from waybill.sources.tables import (load_tables, local_default_dirs, new_output_path,
+                                    table_path, write_table)
 from waybill.sources.tables import table_scan as scan_table
 from waybill.streaming import feeds
 
@@ -79,8 +81,8 @@ def customer_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     _prepare(spark)
     t = _tables(spark, tables_dir, "customers", "users", "shipments", "zones")
     report = customers_ops.customer_overview(t["customers"], t["users"], t["shipments"],
-                                             t["zones"])
-    return write_table(report, spark, "customer_overview")
+                                             t["zones"], ordered=False)
+    return customers_ops.newest_first(write_table(report, spark, "customer_overview"))
 
 
 def customer_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,6 +128,18 @@ def customer_with_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                  t["customer_addresses"])
 
 
+def customer_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every shipment of every customer of the overview, numbered newest first per customer."""
+    t = _tables(spark, tables_dir, "customers", "users", "shipments")
+    return customers_ops.customer_shipments(t["customers"], t["users"], t["shipments"])
+
+
+def credit_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer, what is still unpaid on its shipments, set against its credit limit."""
+    t = _tables(spark, tables_dir, "customers", "shipments")
+    return customers_ops.credit_exposure(t["customers"], t["shipments"])
+
+
 def customer_shipment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each customer of the overview with all its shipments (newest first) and its spend
     figures."""
@@ -327,9 +341,14 @@ def request_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The first failed field rule of every parsed request body."""
+    """The first failed field rule of every parsed request body; writes the valid and the
+    rejected requests apart."""
     log = _tables(spark, tables_dir, "api_requests")["api_requests"]
-    return requests_ops.validate_requests(ingest.parse_requests(log))
+    checked = write_table(requests_ops.validate_requests(ingest.parse_requests(log)), spark,
+                          "validate_requests/report")
+    _write_all(spark, {"validate_requests/valid": checked.where("valid"),
+                       "validate_requests/rejected": checked.where("not valid")})
+    return checked
 
 
 def authorize_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -369,8 +388,16 @@ def append_with_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir, "status_changes", "tracking_updates")
     from waybill.plans.ids import high_water
 
-    rows = keys_ops.append_with_ids(t["status_changes"], high_water(t["tracking_updates"]))
-    return write_table(rows, spark, "append_with_ids")
+    changes = t["status_changes"]
+    rows = write_table(keys_ops.append_with_ids(changes, high_water(t["tracking_updates"])),
+                       spark, "append_with_ids/ids")
+    appended = changes.dropDuplicates(["seq"]).join(rows, "seq").select(*row_with_defaults(
+        "tracking_updates", {
+            "id": F.col("id"), "shipment_id": F.col("shipment_id"), "status": F.col("status"),
+            "location": F.col("location"), "timestamp": F.col("ts"),
+            "created_by": F.col("actor_id"), "created_at": F.col("received_at")}))
+    write_table(appended, spark, "append_with_ids/tracking_updates_appended")
+    return rows
 
 
 def tracking_numbers_sequential(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -514,6 +541,18 @@ def customers_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
                               "customers_backfill/report": report})["customers_backfill/report"]
 
 
+def addresses_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gives each customer without an address the head office that the register of address
+    details knows; reports those it lacks."""
+    _prepare(spark)
+    t = _tables(spark, tables_dir, "customers", "customer_addresses")
+    details = spark.read.parquet(table_path(tables_dir, "address_details"))
+    report, rows = profiles_ops.addresses_backfill(t["customers"], t["customer_addresses"],
+                                                   details, DEFAULT_NOW)
+    return _write_all(spark, {"addresses_backfill/customer_addresses_appended": rows,
+                              "addresses_backfill/report": report})["addresses_backfill/report"]
+
+
 def drivers_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Creates the missing profile of each driver account with declared defaults."""
     _prepare(spark)

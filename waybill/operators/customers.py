@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from waybill.plans.numbering import number_rows_within
 from waybill.operators.pricing import priced_shipments
 
 OVERVIEW_PROFILE_COLUMNS = [
@@ -54,9 +55,12 @@ def customer_overview(customers: DataFrame, users: DataFrame, shipments: DataFra
         F.coalesce(F.col("total_shipments"), F.lit(0).cast("bigint")).alias("total_shipments"),
         F.coalesce(F.col("total_spent"), F.lit(0).cast("decimal(31,4)")).alias("total_spent"),
         F.col("last_shipment"))
-    if ordered:
-        out = out.orderBy(F.col("created_at").desc_nulls_first(), F.col("id").asc())
-    return out
+    return newest_first(out) if ordered else out
+
+
+def newest_first(overview: DataFrame) -> DataFrame:
+    """The overview in its report order."""
+    return overview.orderBy(F.col("created_at").desc_nulls_first(), F.col("id").asc())
 
 
 def customer_status_counts(customers: DataFrame) -> DataFrame:
@@ -126,6 +130,37 @@ def customer_with_addresses(customers: DataFrame, users: DataFrame, addresses: D
                     F.coalesce(F.col("addresses"), empty).alias("addresses")))
 
 
+def credit_exposure(customers: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Per customer: its pending shipments, their actual or else estimated cost, and what is left
+    of its credit limit (null without one). Customers of one account each show all of it."""
+    unpaid = shipments.where("payment_status = 'pending' and customer_id is not null").groupBy(
+        F.col("customer_id").alias("_account")).agg(
+        F.count(F.lit(1)).alias("unpaid_shipments"),
+        F.sum(F.coalesce("actual_cost", "estimated_cost")).cast("decimal(20,2)").alias("owed"))
+    owed = F.coalesce("owed", F.lit(0).cast("decimal(20,2)"))
+    return customers.select("id", "user_id", "credit_limit").join(
+        unpaid, F.col("user_id") == F.col("_account"), "left").select(
+        "id", "user_id", F.coalesce("unpaid_shipments", F.lit(0).cast("bigint"))
+        .alias("unpaid_shipments"), owed.alias("outstanding"), "credit_limit",
+        (F.col("credit_limit") - owed).cast("decimal(20,2)").alias("available"))
+
+
+def customer_shipments(customers: DataFrame, users: DataFrame,
+                       shipments: DataFrame) -> DataFrame:
+    """One row per shipment of each overview customer, numbered newest first within the customer.
+
+    A customer of any size is spread over many rows and tasks."""
+    u = users.select(F.col("id").alias("_uid"))
+    base = customers.join(u, customers["user_id"] == u["_uid"], "left_semi").select(
+        F.col("id").alias("customer_id"), "user_id")
+    s = shipments.select(F.col("id").alias("shipment_id"), "tracking_number", "status", "weight",
+                         "zone_id", "created_at", F.col("customer_id").alias("_account"))
+    joined = s.join(base, F.col("_account") == F.col("user_id")).drop("_account", "user_id")
+    return number_rows_within(
+        joined, ["customer_id"],
+        [F.col("created_at").desc_nulls_first(), F.col("shipment_id").desc()], "position")
+
+
 def customer_shipment_history(customers: DataFrame, users: DataFrame, shipments: DataFrame,
                               zones: DataFrame, ids: list[int] | None = None) -> DataFrame:
     """Each overview customer with every shipment (newest first) and its spend as a struct.

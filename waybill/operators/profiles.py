@@ -8,7 +8,7 @@ rows were appended adds nothing, because only accounts without a profile are con
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions import requests as R
@@ -43,7 +43,7 @@ def customers_backfill(users: DataFrame, customers: DataFrame, now) -> tuple[Dat
         "user_id", "outcome", "id", company_name_for(F.col("name")).alias("company_name"),
         F.col("name").alias("contact_person"),
         F.when(F.col("outcome") == "accepted", F.col("phone")).alias("phone"),
-        F.when(F.col("outcome") == "accepted", F.lit("active")).alias("status"))
+        F.lit("active").alias("status"))
     new_rows = accepted.select(*row_with_defaults("customers", {
         "id": F.col("id"), "user_id": F.col("user_id"),
         "company_name": company_name_for(F.col("name")), "contact_person": F.col("name"),
@@ -160,15 +160,23 @@ def customers_change(tables: dict[str, DataFrame], parsed: DataFrame) -> ChangeR
         "phone": f["phone"], "alternate_phone": f["alternate_phone"], "email": f["email"],
         "website": f["website"], "tax_id": f["tax_id"], "business_type": f["business_type"],
         "business_registration": f["business_registration"], "status": F.lit("active"),
+        "credit_limit": f["credit_limit"].try_cast("decimal(12,2)"),
         "payment_terms": f["payment_terms"], "notes": f["notes"],
         "created_at": F.col("received_at"), "updated_at": F.col("received_at")}))
     updatable = ["company_name", "contact_person", "phone", "alternate_phone", "email",
                  "website", "tax_id", "business_type", "business_registration", "status",
-                 "payment_terms", "notes"]
+                 "credit_limit", "payment_terms", "notes"]
+
+    def last_sent(c: str) -> Column:
+        """The value of the last update that sends the field, in a struct so that a sent null
+        differs from a field that none sends."""
+        return F.max_by(F.struct(f[c].alias("v")),
+                        F.when(F.map_contains_key(f, c), F.col("seq"))).alias(f"_u_{c}")
+
     updates = (acc.where(action == "PUT /customers/{id}")
                .groupBy("customer_id")
-               .agg(F.max_by(F.struct(F.col("fields").alias("f"), "received_at"), "seq")
-                    .alias("_u")))
+               .agg(F.max_by("received_at", "seq").alias("_updated"),
+                    *[last_sent(c) for c in updatable]))
     deletes = acc.where(action == "DELETE /customers/{id}").select(
         F.col("customer_id").alias("_gone")).distinct()
     kept = customers.join(deletes, customers["id"] == deletes["_gone"], "left_anti")
@@ -176,11 +184,11 @@ def customers_change(tables: dict[str, DataFrame], parsed: DataFrame) -> ChangeR
     cols = []
     for c in customers.columns:
         if c in updatable:
-            sent = F.map_contains_key(F.col("_u.f"), c)
-            cols.append(F.when(F.col("_u").isNotNull() & sent, F.col("_u.f")[c])
-                        .otherwise(F.col(c)).cast(customers.schema[c].dataType).alias(c))
+            cols.append(F.when(F.col(f"_u_{c}").isNotNull(),
+                               F.col(f"_u_{c}.v").try_cast(customers.schema[c].dataType))
+                        .otherwise(kept[c]).alias(c))
         elif c == "updated_at":
-            cols.append(F.coalesce(F.col("_u.received_at"), F.col(c)).alias(c))
+            cols.append(F.coalesce(F.col("_updated"), F.col(c)).alias(c))
         else:
             cols.append(kept[c])
     new_customers = j.select(*cols).unionByName(new_rows)

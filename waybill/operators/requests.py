@@ -23,8 +23,8 @@ _REGISTRATION = [("name", ["required"]), ("email", ["required", "email"]),
 # Route template -> [(field, rules)] in declaration order.
 REQUEST_RULES: dict[str, list[tuple[str, list[str]]]] = {
     "POST /shipments": [("origin", ["required"]), ("destination", ["required"]),
-                        ("weight", ["required", "gt=0"]), ("zone_id", ["required"])],
-    "POST /quote": [("weight", ["required", "gt=0"]), ("zone_id", ["required"])],
+                        ("zone_id", ["required"]), ("weight", ["required", "gt=0"])],
+    "POST /quote": [("zone_id", ["required"]), ("weight", ["required", "gt=0"])],
     "PUT /shipments/{id}/status": [("status", ["required"])],
     "POST /zones": [("name", ["required"]), ("price_per_kg", ["required", "gt=0"])],
     "PUT /zones/{id}": [("name", ["required"]), ("price_per_kg", ["required", "gt=0"])],

@@ -44,7 +44,8 @@ def zones_create(zones: DataFrame, parsed: DataFrame) -> ChangeResult:
         F.lit(None).cast("string").alias("description"), F.col("req_price").alias("price_per_kg"),
         F.lit(None).cast("array<string>").alias("countries"), F.lit(True).alias("is_active"),
         F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"))
-    return ChangeResult(report, {"zones_appended": rows},
+    return ChangeResult(report, {"zones": zones.unionByName(rows.select(
+        *[F.col(c).cast(zones.schema[c].dataType).alias(c) for c in zones.columns]))},
                         rejects(report, ("accepted",)))
 
 

@@ -7,8 +7,7 @@ A small table of per-partition counts, one row per partition, gives each partiti
 The numbering depends only on the sort key, which must be a total order (end it with a unique
 column), so the result does not depend on how the input was split.
 
-A proven small input (a bounded count) is numbered with a plain window instead; the range
-method is for inputs that may be large. The range-partitioned rows are checkpointed (to the
+Every input is numbered this way, whatever its size. The range-partitioned rows are checkpointed (to the
 session's reliable checkpoint folder) before they are used twice, once for the counts and once
 for the numbers. Range bounds come from a sample of the input; evaluating the exchange twice
 could sample differently and put a row in different partitions in the two uses, so both must
@@ -23,19 +22,9 @@ from pyspark.sql import functions as F
 _LOCAL_BITS = 33
 
 
-# Up to this many rows, a plain window numbers the rows in one task (a proven small input).
-SMALL_INPUT_ROWS = 50_000
-
-
-def _small(df: DataFrame) -> bool:
-    return df.limit(SMALL_INPUT_ROWS + 1).count() <= SMALL_INPUT_ROWS
-
-
 def number_rows(df: DataFrame, order: list[Column], name: str = "n",
                 partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1, 2, ... in ``order``; ``order`` must be a total order."""
-    if _small(df):
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     spark = df.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -68,9 +57,6 @@ def number_rows_within(df: DataFrame, group: list[str], order: list[Column],
     """
     from waybill.plans.sizing import broadcast_if_small
 
-    if _small(df):
-        w = Window.partitionBy(*group).orderBy(*order)
-        return df.withColumn(name, F.row_number().over(w).cast("bigint"))
     spark = df.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

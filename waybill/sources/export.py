@@ -24,8 +24,8 @@ JSON_OPTIONS = {
 
 
 def detail_records(shipments: DataFrame, updates: DataFrame, zones: DataFrame) -> DataFrame:
-    event_cols = [c for c in schemas.columns("tracking_updates") if c != "shipment_id"]
-    lines = timelines(updates.select("shipment_id", *event_cols), event_cols)
+    event_cols = schemas.columns("tracking_updates")
+    lines = timelines(updates.select(*event_cols), event_cols)
     s = shipments.select(F.col("id").alias("shipment_id"), "zone_id",
                          F.struct(*[F.col(c) for c in shipments.columns]).alias("shipment"))
     z = zones.select(F.col("id").alias("_zid"),
