@@ -10,7 +10,8 @@ overlap by at least three quarters of their union. The join runs in four steps:
 3. Every remaining set lists its rarest shingles, of which two linked sets always share one.
    Lists that lie within one component are skipped whole; in the others, entries whose sizes or
    positions leave too little room for an overlap are skipped.
-4. Pairs left over are compared exactly, and components are joined once more.
+4. What is left in the lists is compared exactly: first with one set per list, then with one per
+   component, and at last every pair that still lies in two components, so no link is lost.
 
 Only documents with equal sets are taken as one before that, so groups of copies, however large,
 cost one set per task. Sets and shingles are known by 64-bit and 48-bit hashes: among n sets, the
@@ -231,9 +232,13 @@ def _signature_pairs(sets: DataFrame) -> DataFrame:
         "a", F.col("key").alias("b")).distinct()
 
 
-def _listed_pairs(sets: DataFrame, components: DataFrame) -> DataFrame:
+def _listed_pairs(sets: DataFrame, components: DataFrame,
+                  heads: tuple[str, ...] | None) -> DataFrame:
     """Pairs of sets of different components that share one of their rarest shingles and whose
-    sizes and positions there leave room for enough overlap."""
+    sizes and positions there leave room for enough overlap.
+
+    With ``heads``, sets are paired only with one set of each list (``shingle``), or of each
+    component in it, so the number of pairs does not grow with the square of a group's size."""
     entries = (
         sets.join(components, F.col("key") == F.col("node"), "left")
         .select("key", "size", F.coalesce("component", "key").alias("component"),
@@ -243,14 +248,21 @@ def _listed_pairs(sets: DataFrame, components: DataFrame) -> DataFrame:
         F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     entries = write_table(entries.join(mixed.select("shingle"), "shingle"), sets.sparkSession,
                           "near-lists")
-    other = entries.select("shingle", *(F.col(c).alias(f"other_{c}")
+    others = entries
+    if heads:
+        others = entries.groupBy(*heads).agg(
+            F.max(F.struct("room", "key", "size", F.col("component").alias("of"))).alias("head")
+        ).select("shingle", "head.room", "head.key", "head.size", F.col("head.of").alias("component"))
+    others = others.select("shingle", *(F.col(c).alias(f"other_{c}")
                                         for c in ("key", "size", "component", "room")))
     overlap = F.least("room", "other_room")
     return (
-        entries.join(other, "shingle")
-        .where("key < other_key and component <> other_component")
+        entries.join(others, "shingle")
+        .where("component <> other_component" if heads else
+               "key < other_key and component <> other_component")
         .where(OF * overlap >= SIMILAR * (F.col("size") + F.col("other_size") - overlap))
-        .select(F.col("key").alias("a"), F.col("other_key").alias("b")).distinct())
+        .select(F.least("key", "other_key").alias("a"), F.greatest("key", "other_key").alias("b"))
+        .distinct())
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id",
@@ -278,9 +290,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id",
     sets = write_table(_linkable_sets(rows.select("text"), parts), spark, "near-sets")
     links = write_table(_linked(_signature_pairs(sets), sets), spark, "near-links")
     components = connected_components(links)
-    more = write_table(_linked(_listed_pairs(sets, components), sets), spark, "near-links")
-    if not more.isEmpty():
-        components = connected_components(links.union(more))
+    for heads in (("shingle",), ("shingle", "component"), None):
+        more = write_table(_linked(_listed_pairs(sets, components, heads), sets), spark,
+                           "near-links")
+        if not more.isEmpty():
+            links = links.union(more)
+            components = connected_components(links)
 
     grouped = members.where("n_shingles > 0 and doc_id is not null").join(
         components, F.col("key") == F.col("node"), "left").select(
