@@ -136,16 +136,18 @@ class Plan:
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, end_id: int = 0, capacity: int = 2048,
-                 id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                 id_column: str = "doc_id", text_column: str = "text",
+                 checksums: bool = False) -> DataFrame:
     """The token ids of every document, ended by ``end_id``, in pieces of at most ``capacity``:
-    ``doc_id, piece, start, length, ids`` with ids as little-endian 32-bit integers."""
+    ``doc_id, piece, start, length, ids`` with ids as little-endian 32-bit integers, or with
+    their ``ids_crc32`` alone where only ``checksums`` are wanted."""
     end = np.array([end_id], "<u4").tobytes()
 
     def start():
         encode = lower_word_encoder(vocabulary).encode
 
         def work(part):
-            docs_, pieces, starts, parts = [], [], [], []
+            docs_, pieces, starts, lengths, parts = [], [], [], [], []
             for doc, text in zip(part.column("doc_id").to_pylist(),
                                  part.column("text").to_pylist()):
                 ids = encode(text or "") + end
@@ -153,14 +155,16 @@ def token_pieces(docs: DataFrame, vocabulary: str, end_id: int = 0, capacity: in
                     docs_.append(doc)
                     pieces.append(n)
                     starts.append(at // 4)
-                    parts.append(ids[at:at + 4 * capacity])
-            return docs_, pieces, starts, [len(p) // 4 for p in parts], parts
+                    part_ids = ids[at:at + 4 * capacity]
+                    lengths.append(len(part_ids) // 4)
+                    parts.append(zlib.crc32(part_ids) if checksums else part_ids)
+            return docs_, pieces, starts, lengths, parts
         return work
 
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return map_slices(rows, f"doc_id {kind}, piece int, start long, length long, ids binary",
-                      start)
+    last = "ids_crc32 long" if checksums else "ids binary"
+    return map_slices(rows, f"doc_id {kind}, piece int, start long, length long, {last}", start)
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 0, capacity: int = 2048,
@@ -178,14 +182,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 0, capacity:
     """
     spark = docs.sparkSession
 
-    def checksums():
-        return lambda part: (*part.columns[:4],
-                             [zlib.crc32(i) for i in part.column("ids").to_pylist()])
-
-    pieces = token_pieces(docs, vocabulary, end_id, capacity, id_column, text_column)
-    kind = pieces.schema["doc_id"].dataType.simpleString()
-    digest = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long"
-    stored = write_table(map_slices(pieces, digest, checksums), spark, "packing-pieces")
+    stored = write_table(token_pieces(docs, vocabulary, end_id, capacity, id_column, text_column,
+                                      checksums=True), spark, "packing-pieces")
 
     groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
     spread = stored.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
@@ -210,4 +208,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 0, capacity:
         return lambda part: (*part.columns[:5], *places(
             part.column("length").to_numpy(), part.column("rank").to_numpy()))
 
-    return map_slices(ranked, f"{digest}, sequence_id long, offset long", placing)
+    kind = stored.schema["doc_id"].dataType.simpleString()
+    return map_slices(
+        ranked, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, "
+        "sequence_id long, offset long", placing)
