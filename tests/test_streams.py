@@ -6,6 +6,7 @@ import os
 import shutil
 from collections import Counter
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -98,6 +99,30 @@ def test_status_stream_equals_status_apply(spark, odd, scratch_dir):
     assert rows(snap_again) == rows(batch.report)
 
 
+def test_a_batch_replayed_after_a_crash_before_publishing_counts_once(spark, scratch_dir,
+                                                                      monkeypatch):
+    roots = {name: os.path.join(scratch_dir, name) for name in ("low", "high")}
+    write = feeds.per_batch_writer(roots, lambda batch, _: {
+        "low": batch.where("id < 2"), "high": batch.where("id >= 2")})
+    publish = feeds._publish
+
+    def crash(session, root, attempt):
+        if root == roots["high"]:
+            raise OSError("the machine is gone")
+        publish(session, root, attempt)
+
+    with monkeypatch.context() as broken:
+        broken.setattr(feeds, "_publish", crash)
+        with pytest.raises(OSError):
+            write(spark.range(5), 0)
+    assert os.listdir(roots["high"])
+    assert feeds.read_batches(spark, roots["high"], "id bigint").count() == 0
+    for _ in range(2):
+        write(spark.range(5), 0)
+        assert feeds.read_batches(spark, roots["low"], "id bigint").count() == 2
+        assert feeds.read_batches(spark, roots["high"], "id bigint").count() == 3
+
+
 def test_request_ingest_stream_equals_batch(spark, odd, scratch_dir):
     staged = split_table(spark, odd, "api_requests", scratch_dir, 3)
     parsed_out = os.path.join(scratch_dir, "parsed")

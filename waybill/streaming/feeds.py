@@ -2,14 +2,14 @@
 tracking log.
 
 All four read a table folder as a file stream with its declared schema and survive restarts
-through their checkpoint. Outputs are written per micro-batch into ``batch=<id>`` folders; a
-replay of a batch id whose folders are already committed writes nothing again, so results are
-exactly-once on top of at-least-once execution, and nothing is ever deleted. Readers of an
-output take every batch folder.
+through their checkpoint. Each attempt at a micro-batch writes into a folder of its own and is then
+published by a marker file; readers take published folders only, and a batch is published once.
+So results are exactly-once on top of at-least-once execution, and nothing is ever deleted.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,15 +45,35 @@ def read_table_stream(spark: SparkSession, tables_dir: str, table: str,
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(tables_dir)
 
 
-def _batch_path(root: str, batch_id: int) -> str:
-    return f"{root}/batch={batch_id:012d}"
+def _markers(spark: SparkSession, root: str, *name: str):
+    """The path of the markers under ``root``, or of the one called ``name``, and the file system
+    that holds it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path("/".join([root, "_published", *name]))
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
-    """Everything written so far under ``root`` by a per-batch writer."""
-    if not _is_dir(spark, root):
+def _published(spark: SparkSession, root: str) -> dict[int, str]:
+    """The folder of each batch whose output under ``root`` is complete."""
+    path, fs = _markers(spark, root)
+    if not fs.exists(path):
+        return {}
+    names = [status.getPath().getName() for status in fs.listStatus(path)]
+    return {int(name.partition("-")[0]): f"{root}/{name}" for name in names}
+
+
+def _publish(spark: SparkSession, root: str, attempt: str) -> None:
+    """Make a written attempt visible, in one step: an empty file with its name is created."""
+    path, fs = _markers(spark, root, attempt)
+    fs.createNewFile(path)
+
+
+def read_batches(spark: SparkSession, root: str, schema, before: int | None = None) -> DataFrame:
+    """Everything published so far under ``root``, or by the batches ``before`` one of them."""
+    folders = [folder for batch_id, folder in _published(spark, root).items()
+               if before is None or batch_id < before]
+    if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(root).drop("batch")
+    return spark.read.schema(schema).parquet(*folders)
 
 
 def _run(query_builder, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
@@ -62,28 +82,25 @@ def _run(query_builder, checkpoint: str, trigger_once: bool = True) -> Streaming
     return q.start()
 
 
-def _committed(spark: SparkSession, folder: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _per_batch_writer(outputs: dict[str, str],
-                      compute: Callable[[DataFrame, int], dict[str, DataFrame]]):
-    """Write each output of a micro-batch into its ``batch=<id>`` folder, once.
+def per_batch_writer(outputs: dict[str, str],
+                     compute: Callable[[DataFrame, int], dict[str, DataFrame]]):
+    """Write each output of a micro-batch once, whatever happens on the way.
 
-    A replayed batch id (after a failure or restart) finds its folders already committed and
-    writes nothing again; nothing is ever deleted or overwritten.
+    Every attempt writes into a folder of its own, which readers see only once it is published.
+    A replayed batch id (after a failure or restart) writes what was not published and leaves the
+    rest; nothing is ever deleted or overwritten.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        pending = {name: _batch_path(root, batch_id) for name, root in outputs.items()
-                   if not _committed(spark, _batch_path(root, batch_id))}
+        pending = {name: root for name, root in outputs.items()
+                   if batch_id not in _published(spark, root)}
         if not pending:
             return
         results = compute(batch, batch_id)
-        for name, folder in pending.items():
-            results[name].write.mode("append").parquet(folder)
+        attempt = f"{batch_id:012d}-{uuid.uuid4().hex}"
+        for name, root in pending.items():
+            results[name].write.mode("errorifexists").parquet(f"{root}/{attempt}")
+            _publish(spark, root, attempt)
     return write
 
 
@@ -114,7 +131,7 @@ def request_ingest_stream(spark: SparkSession, log: DataFrame, parsed_out: str,
         return {"parsed": parsed, "quarantine": quarantine}
 
     writer = log.writeStream.foreachBatch(
-        _per_batch_writer({"parsed": parsed_out, "quarantine": quarantine_out}, compute))
+        per_batch_writer({"parsed": parsed_out, "quarantine": quarantine_out}, compute))
     return _run(writer, checkpoint, trigger_once)
 
 
@@ -136,7 +153,7 @@ def hub_volume_stream(spark: SparkSession, updates: DataFrame, output: str, chec
         return {"counts": counts}
 
     writer = updates.select("location", "timestamp").writeStream.foreachBatch(
-        _per_batch_writer({"counts": output}, compute))
+        per_batch_writer({"counts": output}, compute))
     return _run(writer, checkpoint, trigger_once)
 
 
@@ -177,11 +194,7 @@ def status_stream(spark: SparkSession, changes: DataFrame, shipments: DataFrame,
     def earlier(name: str, schema, batch_id: int) -> DataFrame:
         """What batches before ``batch_id`` wrote (a replayed batch must not see its own
         earlier attempt)."""
-        empty = spark.createDataFrame([], schema)
-        if not _is_dir(spark, roots[name]):
-            return empty
-        written = spark.read.schema(empty.schema).parquet(roots[name])
-        return written.where(F.col("batch") < batch_id).select(*empty.columns)
+        return read_batches(spark, roots[name], schema, before=batch_id)
 
     def compute(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         batch = batch.persist()
@@ -207,7 +220,7 @@ def status_stream(spark: SparkSession, changes: DataFrame, shipments: DataFrame,
         return {"log": log, "rejected": rejects, "winners": winners, "marks": mark}
 
     def release(batch: DataFrame, batch_id: int) -> None:
-        _per_batch_writer(roots, compute)(batch, batch_id)
+        per_batch_writer(roots, compute)(batch, batch_id)
         batch.unpersist()
 
     writer = changes.writeStream.foreachBatch(release)
