@@ -27,7 +27,7 @@ def test_pricing_broadcasts_zones_and_prunes_columns(tables):
 
 
 def test_filters_reach_the_scan(tables):
-    plan = plan_text(shipments.shipments_visible(tables["shipments"], "client", 3))
+    plan = plan_text(shipments.visible_to(tables["shipments"], "client", 3))
     assert "PushedFilters: [IsNotNull(customer_id), EqualTo(customer_id,3)]" in plan
 
 

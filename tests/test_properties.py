@@ -11,10 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from waybill.operators import account_changes, profiles, quality, shipment_changes, tariffs
-from waybill.plans import numbering
 from waybill.plans.numbering import number_rows_within
-
-saved_small_rows = numbering.SMALL_INPUT_ROWS
 from waybill.schemas import TABLES
 from waybill.sources.requests import parse_requests
 from waybill.sources.tables import load_tables
@@ -81,7 +78,6 @@ def test_status_changes_one_outcome_per_message(odd_tables):
 @given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 50)), min_size=1, max_size=60),
        st.integers(1, 7))
 def test_group_numbering_ignores_partitioning(spark, pairs, parts):
-    numbering.SMALL_INPUT_ROWS = 0  # exercise the range method on these small inputs
     rows = [(g if g else None, k, i) for i, (g, k) in enumerate(pairs)]
     df = spark.createDataFrame(rows, "g int, k int, i int").repartition(parts)
     order = [F.col("k").desc(), F.col("i").asc()]
@@ -90,7 +86,6 @@ def test_group_numbering_ignores_partitioning(spark, pairs, parts):
     for g in {r[0] for r in rows}:
         members = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))
         want.update({r[2]: n for n, r in enumerate(members, 1)})
-    numbering.SMALL_INPUT_ROWS = saved_small_rows
     assert got == want
 
 

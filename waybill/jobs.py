@@ -68,6 +68,14 @@ def _write_change(spark: SparkSession, name: str, result) -> DataFrame:
     return _write_all(spark, outputs)[f"{name}/report"]
 
 
+def _write_snapshot(spark: SparkSession, name: str, result, table: str) -> DataFrame:
+    """Write a change job's new tables and rejects, where the report only shows columns of the
+    new ``table``: it is read from what was written instead of being computed again."""
+    outputs = {**{f"{name}/{t}": df for t, df in result.tables.items()},
+               f"{name}/rejected": result.rejected}
+    return _write_all(spark, outputs)[f"{name}/{table}"].select(*result.report.columns)
+
+
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = _tables(spark, tables_dir, "api_requests")["api_requests"]
     return ingest.parse_requests(log)
@@ -422,7 +430,7 @@ def status_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir, "shipments", "tracking_updates", "status_changes")
     result = shipment_changes.status_apply(t["shipments"], t["tracking_updates"],
                                            t["status_changes"])
-    return _write_change(spark, "status_apply", result)
+    return _write_snapshot(spark, "status_apply", result, "shipments")
 
 
 def stale_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -453,9 +461,10 @@ def zones_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     _prepare(spark)
     z = _tables(spark, tables_dir, "zones")["zones"]
     result = tariffs_ops.zones_update(z, _parsed(spark, tables_dir))
-    _write_change(spark, "zones_update", result)
-    return write_table(result.tables["zones"].select("id", "name", "price_per_kg", "updated_at"),
-                       spark, "zones_update/result")
+    written = _write_all(spark, {"zones_update/zones": result.tables["zones"],
+                                 "zones_update/rejected": result.rejected,
+                                 "zones_update/report": result.report})
+    return written["zones_update/zones"].select("id", "name", "price_per_kg", "updated_at")
 
 
 def zones_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -493,8 +502,8 @@ def users_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Applies profile, admin, driver and credential updates; writes the new users table."""
     _prepare(spark)
     u = _tables(spark, tables_dir, "users")["users"]
-    return _write_change(spark, "users_update",
-                         account_changes.users_update(u, _parsed(spark, tables_dir)))
+    return _write_snapshot(spark, "users_update",
+                           account_changes.users_update(u, _parsed(spark, tables_dir)), "users")
 
 
 def users_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -58,6 +58,9 @@ def users_register(users: DataFrame, parsed: DataFrame) -> ChangeResult:
         "outcome", F.coalesce(F.col("_pre"),
                               F.when(F.col("_later"), F.lit("conflict")),
                               F.lit("accepted")))
+    # decided once: the report, the new rows and the rejects all read this one copy
+    staged = staged.select("seq", "received_at", "outcome", "fields", "_email",
+                           "_role").checkpoint()
     accepted = staged.where(F.col("outcome") == "accepted").select(
         "seq", "received_at", F.col("fields")["name"].alias("name"),
         F.col("_email").alias("email"), F.col("fields")["password_hash"].alias("password_hash"),
@@ -135,6 +138,9 @@ def users_update(users: DataFrame, parsed: DataFrame) -> ChangeResult:
                F.lit("conflict")),
         F.when(missing, F.lit("not_found")),
         F.lit("accepted")))
+    # decided once: the new table and the rejects both read this one copy
+    staged = staged.select("seq", "action", "received_at", "outcome", "fields", "_target",
+                           "_email").checkpoint()
     accepted = staged.where(F.col("outcome") == "accepted").select(
         "seq", "_target", "action", "received_at",
         F.col("fields")["name"].alias("_name"), F.col("_email"),
@@ -183,7 +189,7 @@ def users_upsert(users: DataFrame, parsed: DataFrame) -> DataFrame:
         ok = ok & (k[key] == "string") & (f[key] != "")
     rows = parsed.where((F.col("action") == "POST /users") & ok).select(
         "seq", "received_at", f["name"].alias("name"), f["email"].alias("email"),
-        f["password_hash"].alias("password_hash"), f["role"].alias("role"))
+        f["password_hash"].alias("password_hash"), f["role"].alias("role")).checkpoint()
     stored = users.select(F.col("email").alias("_stored")).where(
         F.col("_stored").isNotNull()).distinct()
     new_emails = rows.join(stored, rows["email"] == stored["_stored"], "left_anti")
@@ -256,9 +262,10 @@ def users_delete(tables: dict[str, DataFrame], parsed: DataFrame) -> ChangeResul
     passing = passing.withColumn(
         "outcome", F.when(F.col("_ref").isNotNull(), "constraint")
         .when(F.col("seq") > F.col("_first_order"), "not_found").otherwise("deleted"))
+    # decided once: no new table looks at the shipments or the event log again
     report = (staged.where(F.col("_gate").isNotNull())
               .select("seq", "user_id", F.col("_gate").alias("outcome"))
-              .unionByName(passing.select("seq", "user_id", "outcome")))
+              .unionByName(passing.select("seq", "user_id", "outcome"))).checkpoint()
     gone = report.where(F.col("outcome") == "deleted").select(F.col("user_id").alias("_gone"))
     gone_ids = gone.distinct()
 

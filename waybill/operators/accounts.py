@@ -33,8 +33,9 @@ def users_lookup(users: DataFrame, keys: DataFrame, by: str = "id") -> DataFrame
     key = "key_id" if by == "id" else "key_email"
     k = keys.select(F.col(key).cast("bigint" if by == "id" else "string")).where(
         F.col(key).isNotNull()).distinct()
-    u = users.select(F.col(by).alias("_match"), F.col("id").alias("_uid"), "name", "email",
-                     "role", "created_at", "updated_at")
+    u = restrict_to(users, by, k, key).select(
+        F.col(by).alias("_match"), F.col("id").alias("_uid"), "name", "email", "role",
+        "created_at", "updated_at")
     j = k.join(u, k[key] == u["_match"], "left")
     cols = [key, F.when(F.col("_uid").isNotNull(), "found").otherwise("not_found")
             .alias("outcome")]

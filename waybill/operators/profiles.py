@@ -151,6 +151,9 @@ def customers_change(tables: dict[str, DataFrame], parsed: DataFrame) -> ChangeR
                F.lit("conflict")),
         F.when(by_path & (F.col("seq") > F.col("_d_order")), F.lit("not_found")),
         F.lit("accepted")))
+    # decided once: the report, the new tables and the rejects all read this one copy
+    staged = staged.select("seq", "action", "received_at", "outcome", "fields", "customer_id",
+                           "_new_user").checkpoint()
     acc = staged.where(F.col("outcome") == "accepted")
     creates = assign_ids(acc.where(action == "POST /customers"), [F.col("seq").asc()],
                          high_water(customers), "_created_id")
@@ -221,7 +224,8 @@ def addresses_add(addresses: DataFrame, customers: DataFrame, parsed: DataFrame)
         (f.isNull(), "invalid_json"),
         (invalid, "invalid"),
         (F.col("_cid").isNull(), "not_found"))
-    staged = reqs.withColumn("outcome", F.coalesce(outcome, F.lit("accepted")))
+    staged = reqs.withColumn("outcome", F.coalesce(outcome, F.lit("accepted"))).select(
+        "seq", "received_at", "outcome", "fields", "customer_id").checkpoint()
     acc = assign_ids(staged.where(F.col("outcome") == "accepted"), [F.col("seq").asc()],
                      high_water(addresses), "address_id")
     new_rows = acc.select(*row_with_defaults("customer_addresses", {

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from waybill import schemas
 from waybill.functions.ordering import hour_start, wall_clock
+from waybill.plans.sizing import broadcast_if_small
 
 AUDITED_TABLES = ["users", "zones", "customers", "customer_addresses", "drivers", "shipments",
                   "tracking_updates", "driver_ratings", "notifications"]
@@ -53,8 +54,8 @@ def _orphans(tables: dict[str, DataFrame]) -> list[DataFrame]:
 
     Per parent table, the distinct values of every column that refers to it are gathered
     first (map-side partial aggregation: a value on a third of the rows costs one partial row
-    per task), checked against the parent's ids in a single anti-join, and the few orphan
-    values are then joined back to the rows that hold them.
+    per task), checked against the parent's ids in a single anti-join and kept. The rows that
+    hold the few orphan values are then found without another shuffle.
     """
     by_parent: dict[str, list[tuple[str, str]]] = {}
     for table in AUDITED_TABLES:
@@ -68,7 +69,8 @@ def _orphans(tables: dict[str, DataFrame]) -> list[DataFrame]:
             v = tables[table].select(F.col(col).alias("_v")).where(F.col("_v").isNotNull())
             values = v if values is None else values.unionByName(v)
         keys = tables[parent].select(F.col("id").alias("_pk")).where(F.col("_pk").isNotNull())
-        missing = values.distinct().join(keys, F.col("_v") == F.col("_pk"), "left_anti")
+        missing = broadcast_if_small(
+            values.distinct().join(keys, F.col("_v") == F.col("_pk"), "left_anti").checkpoint())
         for table, col in refs:
             df = tables[table]
             hits = df.join(missing, df[col] == missing["_v"], "left_semi")

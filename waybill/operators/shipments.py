@@ -20,20 +20,19 @@ VISIBLE_COLUMNS = ["id", "tracking_number", "origin", "destination", "weight", "
 EVENT_FIELDS = ["id", "status", "location", "timestamp", "created_at"]
 
 
-def shipments_visible(shipments: DataFrame, role: str | None, user_id: int | None) -> DataFrame:
-    """What an account may list: all for an admin, assigned ones for a driver, else own ones.
-
-    Any role other than admin and driver, unknown ones included, is treated as a client. Rows
-    are numbered newest first (null times first), then by larger id.
-    """
+def visible_to(shipments: DataFrame, role: str | None, user_id: int | None) -> DataFrame:
+    """The shipments an account may list: all for an admin, assigned ones for a driver, else own
+    ones. Any role other than admin and driver, unknown ones included, is treated as a client."""
     s = shipments.select(*VISIBLE_COLUMNS)
     if role == "admin":
-        pass
-    elif role == "driver":
-        s = s.where(F.col("driver_id") == F.lit(user_id).cast("bigint"))
-    else:
-        s = s.where(F.col("customer_id") == F.lit(user_id).cast("bigint"))
-    numbered = number_rows(s, newest_first(), "position")
+        return s
+    owner = "driver_id" if role == "driver" else "customer_id"
+    return s.where(F.col(owner) == F.lit(user_id).cast("bigint"))
+
+
+def shipments_visible(shipments: DataFrame, role: str | None, user_id: int | None) -> DataFrame:
+    """What an account may list, numbered newest first (null times first), then by larger id."""
+    numbered = number_rows(visible_to(shipments, role, user_id), newest_first(), "position")
     return numbered.select("position", *VISIBLE_COLUMNS)
 
 
@@ -96,10 +95,12 @@ def track_shipments(lookups: DataFrame, shipments: DataFrame, updates: DataFrame
     """Answer public lookups (``seq``, ``tracking_number``): found, not_found or invalid."""
     screened = lookups.select("seq", "tracking_number",
                               screen_tracking_number(F.col("tracking_number")).alias("_ok"))
-    s = shipments.select(F.col("id").alias("_sid"), F.col("tracking_number").alias("_tn"))
+    s = restrict_to(shipments.select("id", "tracking_number"), "tracking_number",
+                    screened.where("_ok"), "tracking_number").select(
+        F.col("id").alias("_sid"), F.col("tracking_number").alias("_tn"))
     matched = (screened.where("_ok")
                .join(s, F.col("tracking_number") == F.col("_tn"), "inner")
-               .groupBy("seq").agg(F.min("_sid").alias("shipment_id")))
+               .groupBy("seq").agg(F.min("_sid").alias("shipment_id"))).checkpoint()
     detail = shipment_detail(shipments, updates, zones,
                              ids=matched.select("shipment_id").distinct())
     d = detail.select(F.col("shipment_id").alias("_did"), "status", "zone", "tracking_updates")
@@ -184,15 +185,23 @@ def daily_shipment_volume(shipments: DataFrame) -> DataFrame:
                  F.sum("weight").cast("decimal(20,2)").alias("total_weight")))
 
 
-def delivered_hours(shipments: DataFrame) -> DataFrame:
-    """Delivered shipments (status exactly 'delivered', both times set, delivery not before
-    pickup) with ``hours`` from pickup to delivery, microsecond-exact, as a double."""
-    s = shipments.select("id", "zone_id", "status", "pickup_date", "actual_delivery_date").where(
-        (F.col("status") == "delivered") & F.col("pickup_date").isNotNull()
-        & F.col("actual_delivery_date").isNotNull()
-        & (F.col("actual_delivery_date") >= F.col("pickup_date")))
+def was_delivered() -> Column:
+    """Status exactly 'delivered', both times set, delivery not before pickup."""
+    return ((F.col("status") == "delivered") & F.col("pickup_date").isNotNull()
+            & F.col("actual_delivery_date").isNotNull()
+            & (F.col("actual_delivery_date") >= F.col("pickup_date")))
+
+
+def hours_to_delivery() -> Column:
+    """Hours from pickup to delivery, microsecond-exact, as a double."""
     micros = F.expr("timestampdiff(MICROSECOND, pickup_date, actual_delivery_date)")
-    return s.select("id", "zone_id", (micros.cast("double") / 3.6e9).alias("hours"))
+    return micros.cast("double") / 3.6e9
+
+
+def delivered_hours(shipments: DataFrame) -> DataFrame:
+    """Delivered shipments with ``hours`` from pickup to delivery."""
+    return shipments.where(was_delivered()).select("id", "zone_id",
+                                                   hours_to_delivery().alias("hours"))
 
 
 def delivery_time_by_zone(shipments: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ def zones_create(zones: DataFrame, parsed: DataFrame) -> ChangeResult:
     staged = reqs.withColumn("_fail", outcome)
     staged = staged.withColumn(
         "outcome", F.when(F.col("_fail") == "body", F.col("body_outcome"))
-        .otherwise(F.coalesce(F.col("_fail"), F.lit("accepted"))))
+        .otherwise(F.coalesce(F.col("_fail"), F.lit("accepted")))).select(
+        "seq", "received_at", "outcome", "req_name", "req_price").checkpoint()
     accepted = staged.where(F.col("outcome") == "accepted").select(
         "seq", "req_name", "req_price", "received_at")
     new = assign_ids(accepted, [F.col("seq").asc()], high_water(zones), "zone_id")
@@ -61,7 +62,8 @@ def zones_update(zones: DataFrame, parsed: DataFrame) -> ChangeResult:
                             (F.col("_known").isNull(), "not_found"))
     staged = reqs.withColumn("_fail", outcome).withColumn(
         "outcome", F.when(F.col("_fail") == "body", F.col("body_outcome"))
-        .otherwise(F.coalesce(F.col("_fail"), F.lit("accepted"))))
+        .otherwise(F.coalesce(F.col("_fail"), F.lit("accepted")))).select(
+        "seq", "received_at", "outcome", "zone_id", "req_name", "req_price").checkpoint()
     accepted = staged.where(F.col("outcome") == "accepted")
     last = (accepted.groupBy("zone_id")
             .agg(F.max_by(F.struct("req_name", "req_price", "received_at"), F.col("seq"))
@@ -104,7 +106,7 @@ def zones_delete(zones: DataFrame, shipments: DataFrame, parsed: DataFrame) -> C
         .when(F.col("seq") > F.col("_first_order"), "not_found").otherwise("deleted"))
     report = (staged.where(F.col("_gate").isNotNull())
               .select("seq", "zone_id", F.col("_gate").alias("outcome"))
-              .unionByName(passing.select("seq", "zone_id", "outcome")))
+              .unionByName(passing.select("seq", "zone_id", "outcome"))).checkpoint()
     gone = report.where(F.col("outcome") == "deleted").select(F.col("zone_id").alias("id"))
     new_zones = zones.join(gone, "id", "left_anti")
     return ChangeResult(report, {"zones": new_zones}, rejects(report, ("deleted",)))

@@ -23,8 +23,9 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataF
     return F.broadcast(df) if fits(df, max_rows) else df
 
 
-# A batch of keys under this many rows is broadcast when restricting a large table to it.
+# A batch of keys under this many rows and bytes is broadcast when restricting a large table to it.
 DEFAULT_MAX_KEYS = 2_000_000
+MAX_KEY_BYTES = 32 << 20
 
 
 def restrict_to(big: DataFrame, big_key: str, keys: DataFrame, key: str,
@@ -35,6 +36,10 @@ def restrict_to(big: DataFrame, big_key: str, keys: DataFrame, key: str,
     size check) the large table is scanned with a hash lookup and never shuffled. Above the
     bound it is an ordinary shuffle semi-join.
     """
-    wanted = keys.select(F.col(key).alias("_wanted")).where(F.col("_wanted").isNotNull())
-    wanted = broadcast_if_small(wanted.distinct(), max_rows)
+    wanted = keys.select(F.col(key).alias("_wanted")).where(
+        F.col("_wanted").isNotNull()).distinct()
+    count, size = wanted.limit(max_rows + 1).agg(
+        F.count(F.lit(1)), F.sum(F.octet_length(F.col("_wanted").cast("string")))).first()
+    if count <= max_rows and (size or 0) <= MAX_KEY_BYTES:
+        wanted = F.broadcast(wanted)
     return big.join(wanted, big[big_key] == wanted["_wanted"], "left_semi")
