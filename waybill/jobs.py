@@ -266,6 +266,11 @@ def delivery_time_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
         _tables(spark, tables_dir, "shipments")["shipments"])
 
 
+def delivery_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries per month and zone that kept their promised date, and how late the others were."""
+    return shipments_ops.delivery_punctuality(_tables(spark, tables_dir, "shipments")["shipments"])
+
+
 def payment_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shipment counts and stored cost totals per payment status and method."""
     return shipments_ops.payment_status_summary(

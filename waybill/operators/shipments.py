@@ -224,6 +224,22 @@ def delivery_time_by_zone(shipments: DataFrame) -> DataFrame:
                       "max_hours")
 
 
+def delivery_punctuality(shipments: DataFrame) -> DataFrame:
+    """Deliveries per month and zone id by whether they kept the promised date, and the mean delay
+    of the late ones. Deliveries without a promised date count as ``unpromised``."""
+    due, came = F.col("estimated_delivery_date"), F.col("actual_delivery_date")
+    micros = F.expr("timestampdiff(MICROSECOND, estimated_delivery_date, actual_delivery_date)")
+    counted = (
+        shipments.where((F.col("status") == "delivered") & came.isNotNull())
+        .groupBy(F.trunc(came, "month").alias("month"), "zone_id")
+        .agg(F.count(F.lit(1)).alias("deliveries"), F.count_if(came <= due).alias("on_time"),
+             F.count_if(came > due).alias("late"), F.count_if(due.isNull()).alias("unpromised"),
+             F.avg(F.when(came > due, micros.cast("double") / 3.6e9)).alias("mean_delay_hours")))
+    share = F.try_divide(F.col("on_time").cast("double"), F.col("on_time") + F.col("late"))
+    return counted.select("month", "zone_id", "deliveries", "on_time", "late", "unpromised",
+                          share.alias("on_time_share"), "mean_delay_hours")
+
+
 def payment_status_summary(shipments: DataFrame) -> DataFrame:
     s = shipments.select("payment_status", "payment_method", "estimated_cost", "actual_cost")
     return s.groupBy("payment_status", "payment_method").agg(
