@@ -139,6 +139,26 @@ def test_personal_data_spans():
         assert personal_data.spans(clean) == []
 
 
+@pytest.mark.parametrize("text, want", [
+    ("call plus 49 30 1234567 now", "plus 49 30 1234567"),
+    ("call +49 30 five 551234 now", "+49 30 five 551234"),
+    ("call +49 30 5512 four", "+49 30 5512 four"),
+    ("from 10.0.0.seven today", "10.0.0.seven"),
+    ("write jo(at)mail.org now", "jo(at)mail.org"),
+    ("write jo@mail[dot]org now", "jo@mail[dot]org"),
+    ("write jo@mail dot org now", "jo@mail dot org"),
+])
+def test_each_disguise_is_undone_when_it_is_the_only_one(text, want):
+    # identifiers made up for the test
+    found = personal_data.spans(text)
+    assert [text[s.start:s.end] for s in found] == [want]
+    assert want not in personal_data.masked(text, found)
+
+
+def test_digit_words_in_old_spelling_stay_text():
+    assert personal_data.spans("one ſix, fıve and ſeven") == []
+
+
 def test_personal_data_takes_linear_time_and_keeps_columns(docs, none):
     assert personal_data.plain_spans("a" * 10 ** 6 + "1" * 10 ** 6 + "." * 10 ** 5) == []
     masked = personal_data.mask_personal_data(docs)

@@ -89,15 +89,13 @@ def _plain_character(c: str) -> str:
 
 _FOREIGN = re.compile("[Ͱ-֏٠-٩۰-۹०-९①-⑳"
                       "！-～\U0001d400-\U0001d7ff]")
-_WORD = "|".join(DIGIT_WORDS)
+_WORD = f"(?a:{'|'.join(DIGIT_WORDS)})"
 _DISGUISE = re.compile(
-    rf"(?P<digits>\b(?:{_WORD})(?:[ -]+(?:{_WORD}))*\b)"
-    r"|(?P<plus>\bplus +(?=[0-9]|(?:" + _WORD + r")\b))"
+    rf"(?P<digits>\b{_WORD}(?:[ -]+{_WORD})*\b)"
+    r"|(?P<plus>\bplus +(?=[0-9]|" + _WORD + r"\b))"
     r"|(?P<at>[ ]?[\[({<] ?(?:at|@) ?[\])}>][ ]?"
     r"|[ ]at[ ](?=[a-z0-9-]+(?:[ ]dot[ ](?!dot\b)|[ ]?[\[({<] ?(?:dot|\.) ?[\])}>])))"
     r"|(?P<dot>[ ]?[\[({<] ?(?:dot|\.) ?[\])}>][ ]?|[ ]dot[ ](?!dot\b))", re.IGNORECASE)
-_HINT = re.compile(rf"[\[({{<] ?(?:at|dot|@|\.) ?[\])}}>]|[ ]dot[ ]|\b(?:{_WORD})[ -]+(?:{_WORD})\b",
-                   re.IGNORECASE)
 
 
 def undisguised(text: str) -> tuple[str, list[int], list[int]] | None:
@@ -110,7 +108,7 @@ def undisguised(text: str) -> tuple[str, list[int], list[int]] | None:
     foreign = set(_FOREIGN.findall(text))
     if foreign:
         text = text.translate({ord(c): _plain_character(c) for c in foreign})
-    if not _HINT.search(text):
+    if not _DISGUISE.search(text):
         return (text, [0], [0]) if foreign else None
     out, starts, sources, size, at = [], [], [], 0, 0
 
