@@ -2,7 +2,8 @@
 
 Each stage is a function of ``(spark, docs, tables_dir)``: it takes the documents that the stage
 before kept and returns those it keeps, with the same columns; the last returns where each piece
-of each document lies in the training sequences.
+of each document lies in the training sequences. The first stage also gives each row a key, by
+which later ones tell rows apart, so ids may be null or repeated.
 """
 
 from __future__ import annotations
@@ -12,29 +13,32 @@ from pyspark.sql import functions as F
 
 from waybill.llm import queries
 from waybill.llm.exact_dedup import drop_exact_duplicates
-from waybill.llm.near_duplicates import near_duplicates
+from waybill.llm.near_duplicates import drop_near_duplicates
 from waybill.llm.packing import pack_documents
 from waybill.llm.personal_data import mask_personal_data
-from waybill.llm.quality import score_quality
+from waybill.llm.quality import drop_poor
+from waybill.llm.row_keys import ROW_KEY, with_row_key
 from waybill.sources.tables import table_path, write_table
 
 
+def _key_of(docs: DataFrame) -> str | None:
+    return ROW_KEY if ROW_KEY in docs.columns else None
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Reject documents that resemble those labelled as poor."""
-    scores = score_quality(docs, queries.quality_voters(spark, tables_dir))
-    good = scores.where(F.col("score") >= queries.LEAST_QUALITY).select("doc_id")
-    return docs.join(good, "doc_id", "left_semi").select(docs.columns)
+    voters = queries.quality_voters(spark, tables_dir)
+    return with_row_key(drop_poor(docs, voters, queries.LEAST_QUALITY))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the newest of each group of equal texts."""
-    return drop_exact_duplicates(docs, keep="largest")
+    return drop_exact_duplicates(docs, keep="largest", key_column=_key_of(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the oldest of each group of near duplicates."""
-    oldest = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(oldest, "doc_id", "left_semi").select(docs.columns)
+    return drop_near_duplicates(docs, key_column=_key_of(docs))
 
 
 def mask_people(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

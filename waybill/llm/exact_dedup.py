@@ -4,9 +4,16 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waybill.llm.row_keys import ROW_KEY, number_rows, one_row
+
+
+def _folded(text_column: str) -> Column:
+    return F.translate(F.coalesce(F.col(text_column), F.lit("")),
+                       string.ascii_uppercase, string.ascii_lowercase)
+
 
 def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                      keep: str = "smallest") -> DataFrame:
@@ -23,9 +30,7 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     """
     if keep not in ("smallest", "largest"):
         raise ValueError(f"keep is 'smallest' or 'largest', not {keep!r}")
-    text = F.translate(F.coalesce(F.col(text_column), F.lit("")),
-                       string.ascii_uppercase, string.ascii_lowercase)
-    rows = docs.select(F.col(id_column).alias("doc_id"), text.alias("body"))
+    rows = docs.select(F.col(id_column).alias("doc_id"), _folded(text_column).alias("body"))
     hashed = rows.select("doc_id", "body", F.unhex(F.md5("body")).alias("content_hash"))
     winner = F.min("doc_id") if keep == "smallest" else F.max("doc_id")
     groups = (
@@ -40,8 +45,19 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
 
 def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                          keep: str = "smallest") -> DataFrame:
-    """The documents of which :func:`exact_duplicates` keeps the row, with all their columns."""
-    kept = exact_duplicates(docs, id_column, text_column, keep).where("kept").select(
-        F.col("doc_id").alias("__kept_id")).distinct()
-    return docs.join(kept, docs[id_column].eqNullSafe(kept["__kept_id"]), "left_semi")
+                          keep: str = "smallest", key_column: str | None = None) -> DataFrame:
+    """One document of each group of equal texts, with all its columns.
+
+    Texts are equal as in :func:`exact_duplicates`. Of each group one row stays: one with the
+    ``smallest`` (or ``largest``) id, or any where all ids are null. Ids may repeat, within a
+    group or across groups. ``key_column`` names a column of a stored table that differs in
+    every row; without one, rows are numbered in a written copy.
+    """
+    if key_column is None:
+        return drop_exact_duplicates(number_rows(docs), id_column, text_column, keep,
+                                     ROW_KEY).select(docs.columns)
+    body = _folded(text_column)
+    kept = docs.select(F.col(key_column).alias("key"), F.col(id_column).alias("id"),
+                       body.alias("body")).groupBy(F.unhex(F.md5("body")), "body").agg(
+        one_row("key", "id", keep).alias(key_column)).select(key_column)
+    return docs.join(kept, key_column, "left_semi").select(docs.columns)

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from waybill.llm.batches import map_slices
 from waybill.llm.components import connected_components
+from waybill.llm.row_keys import ROW_KEY, number_rows, one_row
 from waybill.llm.words import mix, text_bytes, word_hashes
 from waybill.sources.tables import write_table
 
@@ -306,3 +307,22 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id",
         "doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return grouped.join(smallest, "root").select("doc_id", "n_shingles", "component_id").union(
         alone)
+
+
+def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                         key_column: str | None = None) -> DataFrame:
+    """One document of each group of near duplicates, with all its columns.
+
+    Of each group one row with the smallest id stays, or any where all ids are null. Ids may
+    repeat. ``key_column`` names a column of a stored table that differs in every row; without
+    one, rows are numbered in a written copy. Documents without words all stay.
+    """
+    if key_column is None:
+        return drop_near_duplicates(number_rows(docs), id_column, text_column, ROW_KEY).select(
+            docs.columns)
+    groups = near_duplicates(docs, key_column, text_column).select(
+        F.col("doc_id").alias("key"), "component_id")
+    ids = docs.select(F.col(key_column).alias("key"), F.col(id_column).alias("id"))
+    kept = groups.join(ids, "key").groupBy("component_id").agg(
+        one_row("key", "id", "smallest").alias(key_column)).select(key_column)
+    return docs.join(kept, key_column, "left_semi").select(docs.columns)

@@ -124,3 +124,18 @@ def score_quality(docs: DataFrame, voters: Voters, id_column: str = "doc_id",
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
     return map_slices(rows, f"doc_id {kind}, score double", start)
+
+
+def drop_poor(docs: DataFrame, voters: Voters, least: float,
+              text_column: str = "text") -> DataFrame:
+    """The documents that score ``least`` or more, as :func:`score_quality` scores them, with all
+    their columns. Each row is judged by its own text, whatever its id."""
+    shared = docs.sparkSession.sparkContext.broadcast(voters)
+    at = docs.columns.index(text_column)
+
+    def start():
+        model = shared.value
+        return lambda part: part.filter(
+            pa.array(model.score(features(part.column(at))) >= least)).columns
+
+    return map_slices(docs, docs.schema, start)
