@@ -67,3 +67,27 @@ def test_reading_goes_on_after_damage():
     gap = records[1]
     assert (gap.start, gap.end) == (len(members[0]), len(members[0]) + len(broken))
     assert records[-1].end == len(data)
+
+
+def test_search_widens_until_small_groups_are_found_too():
+    class Narrow:
+        """Finds the nearest rows, but no single close row unless the beam is wide."""
+
+        BEAM = 32
+
+        def __init__(self, vectors):
+            self.vectors = vectors
+
+        def search(self, queries, beam):
+            near = queries @ self.vectors.T
+            lone = (near >= 0.9).sum(1) == 1
+            if beam < 128:
+                near[lone] = np.where(near[lone] >= 0.9, -2, near[lone])
+            ids = np.argsort(-near, axis=1)[:, :beam]
+            return ids, np.take_along_axis(near, ids, 1)
+
+    axes = np.eye(61, dtype=np.float32)
+    graph = Narrow(np.vstack([np.repeat(axes[:1], 2000, axis=0), axes[1:]]))
+    queries = np.vstack([np.repeat(axes[:1], 30, axis=0), axes[1:]])
+    who, _ = vector_duplicates.close_rows(graph, queries, 0.9, 0.98)
+    assert np.bincount(who, minlength=90).tolist() == [2000] * 30 + [1] * 60

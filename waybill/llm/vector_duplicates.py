@@ -11,7 +11,7 @@ from waybill.llm.components import connected_components
 from waybill.llm.vector_graph import VectorGraph
 from waybill.sources.tables import write_table
 
-_AUDITED = 128
+_AUDITED = 1024
 _WIDEST = 512
 
 
@@ -26,16 +26,26 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return (wide / np.linalg.norm(wide, axis=1, keepdims=True)).astype(np.float32)
 
 
-def close_rows(graph: VectorGraph, queries: np.ndarray, least: float, recall: float
-               ) -> tuple[np.ndarray, np.ndarray]:
+def close_rows(graph: VectorGraph, queries: np.ndarray, least: float, recall: float,
+               itself: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query, row of the graph) of a cosine of about ``least`` or more.
 
-    The beam is doubled until a check against all rows finds at least ``recall`` of the pairs of
-    evenly spaced queries. A query whose whole beam is close enough is searched again with a wider
+    The beam is doubled until, in a check of evenly spaced queries against all rows, queries find
+    on average at least ``recall`` of their pairs: both those with few pairs and those with many,
+    each query counting the same. ``itself`` names the row that each query is, or -1; such pairs
+    don't count in the check. A query whose whole beam is close enough is searched again with a wider
     one, and beyond the widest is compared with every row."""
     size, beam = len(graph.vectors), graph.BEAM
-    audited = queries[::max(1, len(queries) // _AUDITED)]
-    expected = int((audited @ graph.vectors.T >= least).sum())
+    if itself is None:
+        itself = np.full(len(queries), -1)
+    audited = np.arange(0, len(queries), max(1, len(queries) // _AUDITED))
+    pairs_of = np.zeros(len(audited), np.int64)
+    for at in range(0, len(audited), 128):
+        part = audited[at:at + 128]
+        pairs_of[at:at + 128] = (queries[part] @ graph.vectors.T >= least).sum(1) - (
+            itself[part] >= 0)
+    audited, pairs_of = audited[pairs_of > 0], pairs_of[pairs_of > 0]
+    few = pairs_of < beam
 
     def found(wanted: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         pairs, left = [], np.arange(len(wanted))
@@ -51,7 +61,13 @@ def close_rows(graph: VectorGraph, queries: np.ndarray, least: float, recall: fl
         who, rows = (np.concatenate(x) for x in zip(*pairs)) if pairs else (left, left)
         return who, rows
 
-    while beam < size and len(found(audited, beam)[0]) < recall * expected:
+    def enough(beam: int) -> bool:
+        who, row = found(queries[audited], beam)
+        others = np.bincount(who[row != itself[audited[who]]], minlength=len(audited))
+        share = others / pairs_of
+        return all(share[x].mean() >= recall for x in (few, ~few) if x.any())
+
+    while len(audited) and beam < size and not enough(beam):
         beam *= 2
     return found(queries, beam)
 
@@ -114,9 +130,12 @@ def vector_duplicates(vectors: DataFrame, id_column: str = "vec_id",
             graph = VectorGraph(_unit(there), [
                 np.frombuffer(x, np.int32).reshape(-1, 2 * VectorGraph.WIDTH)
                 for x in index["layers"]])
-            who, row = close_rows(graph, _unit(here), least - 1e-5, recall)
-            a = wanted.column("id").to_numpy()[who]
-            b = np.frombuffer(index["ids"], np.int64)[row]
+            ids, own_ids = np.frombuffer(index["ids"], np.int64), wanted.column("id").to_numpy()
+            order = np.argsort(ids)
+            spot = order[np.minimum(np.searchsorted(ids, own_ids, sorter=order), len(ids) - 1)]
+            itself = np.where(ids[spot] == own_ids, spot, -1)
+            who, row = close_rows(graph, _unit(here), least - 1e-5, recall, itself)
+            a, b = own_ids[who], ids[row]
             sure = np.zeros(len(a), bool)
             for at in range(0, len(a), 100_000):
                 x, y = here[who[at:at + 100_000]], there[row[at:at + 100_000]]
