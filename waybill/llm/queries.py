@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.llm import (byte_pairs, exact_dedup, language, near_duplicates, packing,
-                         personal_data, quality, token_counts, vector_duplicates, warc)
+                         personal_data, quality, text_rules, token_counts, vector_duplicates, warc)
 from waybill.sources.tables import new_output_path, table_path
 
 #: Texts longer than this many tokens need cutting before training.
@@ -119,3 +119,9 @@ def vector_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its number of word shingles and its group of near duplicates."""
     return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def judged_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: statistics of its words and lines, and whether they are usual ones."""
+    return text_rules.judge_texts(_table(spark, tables_dir, "documents")).select(
+        "doc_id", *text_rules.COUNTS, "base_failed", "kept", "distance")
