@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -80,6 +81,21 @@ def test_swaps_empty_sequences_that_best_fit_leaves():
     assert sorted(x for b, n in bins.count.items() for x in b * n) == [2, 2, 4, 6, 6]
 
 
+def test_swaps_go_on_until_none_helps():
+    rng = random.Random(1)
+    lengths = Counter(rng.randint(600, 760) for _ in range(3000))
+    bins = packing.Bins(2048)
+    bins.fill(lengths)
+    before = sum(bins.count.values())
+    bins.improve()
+    held = Counter()
+    for content, n in bins.count.items():
+        assert sum(content) <= 2048
+        held.update({length: content.count(length) * n for length in set(content)})
+    assert held == lengths
+    assert sum(bins.count.values()) < 1030 < before
+
+
 def test_exact_copies_stay_once(docs, none):
     rows = exact_dedup.exact_duplicates(docs).collect()
     assert len(rows) == len(ODD) + 1
@@ -180,9 +196,22 @@ def test_language_and_quality_on_held_out_rows(spark, sf001, docs, none):
 
     labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", "quality")
     labelled = corpus.join(labels, "doc_id")
-    voters = quality.fit_voters(labelled.where(~odd_ids), label_column="quality")
+    voters = quality.fit_voters(corpus.where(~odd_ids), labels, label_column="quality")
     scored = quality.score_quality(labelled.where(odd_ids), voters).join(labels, "doc_id")
     right = scored.where((F.col("score") >= 0.7) == (F.col("quality") == 1)).count()
     assert right > 0.95 * scored.count()
     assert quality.score_quality(docs, voters).where("score between 0 and 1").count() == 12
     assert quality.score_quality(none, voters).count() == 0
+
+
+def test_languages_are_learned_behind_a_shared_header(spark, sf001):
+    from pyspark.sql import functions as F
+
+    corpus = spark.read.parquet(f"{sf001}/documents.parquet").where(F.length("text") > 300)
+    header = "this page was sent to you by the archive, see there for the terms of use. " * 10
+    corpus = corpus.withColumn("text", F.concat(F.lit(header), "text"))
+    held = F.col("doc_id") % 4 == 1
+    guessed = language.identify_languages(
+        corpus.where(held), language.fit_languages(corpus.where(~held))).join(
+        corpus.select("doc_id", "lang"), "doc_id")
+    assert guessed.where("lang = lang_pred").count() > 0.97 * guessed.count()

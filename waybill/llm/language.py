@@ -126,24 +126,31 @@ def _lookup(alphabet: dict[int, int]) -> np.ndarray:
 
 def fit_languages(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang",
                   id_column: str = "doc_id", documents: int = 60,
-                  characters: int = 500) -> LanguageModel:
+                  characters: int = 60_000) -> LanguageModel:
     """Build an automaton per language of ``labelled``.
 
-    Each language is learned from at most ``documents`` rows, chosen by a hash of their id, and
-    ``characters`` from the start of each, so the model has the same size for any corpus. Rows
-    without a language or a letter teach nothing.
+    Each language is learned from at most ``documents`` rows, chosen by a hash of their id. Whole
+    texts teach until ``characters`` are reached, shorter than that before longer ones, so the
+    model has about the same size for any corpus. Rows without a language or a letter teach
+    nothing.
     """
-    by_hash = Window.partitionBy("lang").orderBy("hash", "id")
-    rows = (
-        labelled.where(F.col(lang_column).isNotNull() & F.col(text_column).rlike(r"\p{L}"))
-        .select(F.col(lang_column).alias("lang"), F.col(id_column).alias("id"),
-                F.substring(text_column, 1, characters).alias("text"),
-                F.xxhash64(id_column).alias("hash"))
-        .withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= documents)
-        .select("lang", "place", "text").orderBy("lang", "place").collect())
+    rows = labelled.where(F.col(lang_column).isNotNull() & F.col(text_column).rlike(r"\p{L}"))
+    by_hash = Window.partitionBy("lang").orderBy("long", "hash", "id")
+    # ids are chosen before texts are read, so that no text is shuffled
+    chosen = rows.select(
+        F.col(lang_column).alias("lang"), F.col(id_column).alias("id"),
+        (F.char_length(text_column) > characters).alias("long"),
+        F.xxhash64(id_column).alias("hash")).withColumn(
+        "place", F.row_number().over(by_hash)).where(F.col("place") <= documents)
+    taught = rows.join(F.broadcast(chosen.select("id", "place")),
+                       F.col(id_column).eqNullSafe(F.col("id"))).select(
+        F.col(lang_column).alias("lang"), "place", F.col(text_column).alias("text")).orderBy(
+        "lang", "place", "text").collect()
     texts: dict[str, list[str]] = {}
-    for row in rows:
-        texts.setdefault(row["lang"], []).append(row["text"].lower())
+    for row in taught:
+        known = texts.setdefault(row["lang"], [])
+        if sum(map(len, known)) < characters:
+            known.append(row["text"].lower())
     letters = Counter(c for parts in texts.values() for text in parts for c in text
                       if c.isalpha() and ord(c) < _TOP)
     alphabet = {ord(c): i for i, (c, _) in enumerate(

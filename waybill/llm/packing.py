@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import heapq
 import zlib
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
@@ -57,52 +59,86 @@ class Bins:
                 self.change((length,) * each, left // each)
             self.change((length,) * (left % each), 1)
 
-    def improve(self, tries: int = 20_000) -> None:
-        """Swap documents between underfull sequences until some are empty.
+    def improve(self) -> None:
+        """Exchange documents between underfull sequences until some are empty.
 
-        Each step takes a fuller and an emptier sequence and fills the fuller one up with a
-        document of the other, in exchange for none, one or two smaller ones of its own, which
-        raises the sum of squared fills. Steps apply to all sequences of equal content at once.
-        It ends when no fewer sequences could hold everything, or no exchange helps."""
+        Each step fills a sequence up further with a document of an emptier one, in exchange for
+        none, one or two smaller ones of its own, which raises the sum of squared fills. Steps
+        apply to all sequences of equal content at once. It ends when no fewer sequences could
+        hold everything, or when no exchange helps any sequence."""
         total = sum(sum(b) * n for b, n in self.count.items())
-        least = -(-total // self.capacity)
-        while tries > 0 and sum(self.count.values()) > least:
-            open_ = sorted((b for r, held in self.by_room.items() if r for b in held),
-                           key=lambda b: (self.room(b), b))
-            for at, low in ((a, b) for a in range(len(open_) - 1, 0, -1)
-                            for b in open_[:a]):
-                tries -= 1
-                if step := self._exchange(low, open_[at]) or not tries:
-                    break
+        spare = sum(self.count.values()) + (-total // self.capacity)
+        self.lengths = sorted({length for b in self.count for length in b})
+        self.holders = {length: [] for length in self.lengths}
+        for bin_ in self.count:
+            self._list(bin_)
+        moved = True
+        while moved:
+            moved = False
+            for full in sorted((b for r, held in self.by_room.items() if r for b in held),
+                               key=lambda b: (self.room(b), b)):
+                while self.count[full] and (step := self._exchange(full)):
+                    if spare <= 0:
+                        return
+                    other, fuller, emptier = step
+                    n = self.count[full] // 2 if other == full else min(
+                        self.count[full], self.count[other])
+                    spare -= 0 if emptier else n
+                    for bin_, by in ((full, -n), (other, -n), (fuller, n), (emptier, n)):
+                        if by > 0 and not self.count[bin_]:
+                            self._list(bin_)
+                        self.change(bin_, by)
+                    moved = True
+
+    def _list(self, bin_: tuple[int, ...]) -> None:
+        """Enter a content under each length it holds, the emptiest first."""
+        for length in set(bin_):
+            heapq.heappush(self.holders[length], (sum(bin_), bin_))
+
+    def _emptiest(self, length: int, beside: tuple[int, ...]) -> tuple[int, ...] | None:
+        """The emptiest content with a document of this length in another sequence than one with
+        the content ``beside``."""
+        heap, aside, found = self.holders[length], None, None
+        while heap and not found:
+            bin_ = heap[0][1]
+            if not self.count[bin_] or bin_ == beside and self.count[bin_] < 2:
+                entry = heapq.heappop(heap)
+                aside = entry if bin_ == beside and self.count[bin_] else aside
             else:
-                return
-            if step is True:
-                return
-            fuller, emptier = step
-            n = min(self.count[low], self.count[open_[at]])
-            for bin_, by in ((low, -n), (open_[at], -n), (fuller, n), (emptier, n)):
-                self.change(bin_, by)
-
-    def _exchange(self, full: tuple[int, ...], empty: tuple[int, ...]
-                  ) -> tuple[tuple[int, ...], tuple[int, ...]] | None:
-        """The best move, one-for-one or two-for-one exchange that fills ``full`` up further."""
-        if full == empty and self.count[full] < 2:
-            return None
-        room, own = self.room(full), sorted(set(full))
-        given = [((), 0), *(((x,), x) for x in own)]
-        given += [((x, y), x + y) for x, y in combinations_with_replacement(own, 2)
-                  if x != y or full.count(x) > 1]
-        gains = [(got - size, got, out) for got in set(empty) for out, size in given
-                 if 0 < got - size <= room]
-        if not gains:
+                found = bin_
+        if aside:
+            heapq.heappush(heap, aside)
+        return found
+
+    def _exchange(self, full: tuple[int, ...]
+                  ) -> tuple[tuple[int, ...], tuple[int, ...], tuple[int, ...]] | None:
+        """The move, one-for-one or two-for-one exchange that fills ``full`` up most: the content
+        of the other sequence, and both contents afterwards."""
+        room, fill, own = self.room(full), sum(full), sorted(set(full))
+        given = [(), *((x,) for x in own), *(
+            (x, y) for x, y in combinations_with_replacement(own, 2) if x != y or full.count(x) > 1)]
+        best = (0, (), 0, ())
+        for out in given:
+            size = sum(out)
+            for at in range(bisect_right(self.lengths, size + room) - 1, -1, -1):
+                gain = self.lengths[at] - size
+                if gain <= best[0]:
+                    break
+                other = self._emptiest(self.lengths[at], full)
+                if other and sum(other) < fill + gain:
+                    best = (gain, out, self.lengths[at], other)
+                    break
+            if best[0] == room:
+                break
+        gain, out, got, other = best
+        if not gain:
             return None
-        _, got, out = max(gains)
-        a, b = Counter(full), Counter(empty)
+        a, b = Counter(full), Counter(other)
         a.subtract(out)
         a[got] += 1
         b.update(out)
         b[got] -= 1
-        return tuple(sorted(a.elements(), reverse=True)), tuple(sorted(b.elements(), reverse=True))
+        return other, *(tuple(sorted(c.elements(), reverse=True)) for c in (a, b))
 
 
 @dataclass(frozen=True)

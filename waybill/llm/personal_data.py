@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -147,6 +148,8 @@ def spans(text: str) -> list[Span]:
         return found
     clear, starts, sources = undone
     taken = sorted((s.start, s.end) for s in found)
+    # the furthest end of all plain spans up to each one: an overlap shows without trying them all
+    ends = list(accumulate((end for _, end in taken), max, initial=0))
     more = []
     for kind, start, end in plain_spans(clear):
         i, j = bisect_right(starts, start) - 1, bisect_right(starts, end - 1) - 1
@@ -154,7 +157,7 @@ def spans(text: str) -> list[Span]:
         # the last character may stand for a whole word
         rewritten = j + 1 < len(starts) and starts[j + 1] - starts[j] == 1
         last = max(last + 1, _word_end(text, last, sources[j + 1])) if rewritten else last + 1
-        if not any(a < last and first < b for a, b in taken):
+        if ends[bisect_left(taken, (last,))] <= first:
             more.append(Span(kind, first, last))
     return sorted(found + more, key=lambda s: (KINDS.index(s.kind), s.start))
 

@@ -20,13 +20,16 @@ for _kind, _members in enumerate(KINDS):
     _KIND_OF[list(_members)] = _kind
 _SIDE = len(KINDS) + 1
 TERMS = _SIDE ** 3
-FEATURES = TERMS + 2
+#: Words are counted in this many classes, by their hash.
+WORDS = 1024
+FEATURES = TERMS + 2 + WORDS
 
 
 def features(texts: pa.Array) -> np.ndarray:
-    """One row per text: how often each run of three character kinds occurs, and how many words
-    repeat the word before them. Each of the two parts has length one (square roots of shares),
-    so similar make-up gives a large product whatever the lengths of the texts."""
+    """One row per text: how often each run of three character kinds occurs, how many words repeat
+    the word before them, and how often each class of words occurs. Each of the three parts has
+    length one (square roots of shares), so similar make-up gives a large product whatever the
+    lengths of the texts."""
     data, offsets = text_bytes(texts)
     n = len(texts)
     out = np.zeros((n, FEATURES), np.float32)
@@ -42,7 +45,10 @@ def features(texts: pa.Array) -> np.ndarray:
     if len(words):
         again = np.bincount(owner[1:][(words[1:] == words[:-1]) & (owner[1:] == owner[:-1])],
                             minlength=n)
-        out[:, TERMS] = again / np.maximum(np.bincount(owner, minlength=n), 1)
+        total = np.maximum(np.bincount(owner, minlength=n), 1)
+        out[:, TERMS] = again / total
+        classes = owner * WORDS + (words % np.uint64(WORDS)).astype(np.int64)
+        out[:, TERMS + 2:] = np.bincount(classes, minlength=n * WORDS).reshape(n, WORDS) / total[:, None]
     out[:, TERMS + 1] = 1 - out[:, TERMS]
     return np.sqrt(out)
 
@@ -72,20 +78,22 @@ class Voters:
         return np.clip((weight * self.labels[top]).sum(1) / weight.sum(1), 0.0, 1.0)
 
 
-def fit_voters(labelled: DataFrame, text_column: str = "text", label_column: str = "label",
-               id_column: str = "doc_id", sample: int = 4000, dimensions: int = 32,
-               neighbours: int = 15) -> Voters:
+def fit_voters(docs: DataFrame, labels: DataFrame, text_column: str = "text",
+               label_column: str = "label", id_column: str = "doc_id", sample: int = 4000,
+               dimensions: int = 32, neighbours: int = 15) -> Voters:
     """Learn the latent space and place the voters in it.
 
-    At most ``sample`` labelled rows vote, chosen by a hash of their id, so the model has the
-    same size for any corpus. Rows with a null label are left out. Features are computed on the
+    At most ``sample`` rows of ``labels`` whose id is one of ``docs`` vote, chosen by a hash of
+    their id, so the model has the same size for any corpus. Rows with a null label are left out.
+    The choice is made from ids alone, before any text is read. Features are computed on the
     executors; the driver decomposes a matrix of ``sample`` rows.
     """
-    chosen = (
-        labelled.where(F.col(label_column).isNotNull())
-        .select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
-                F.col(label_column).cast("double").alias("label"))
-        .orderBy(F.xxhash64("id"), "id", "label").limit(sample))
+    ids = labels.where(F.col(label_column).isNotNull()).select(
+        F.col(id_column).alias("id"), F.col(label_column).cast("double").alias("label")).join(
+        docs.select(F.col(id_column).alias("id")), "id", "left_semi").orderBy(
+        F.xxhash64("id"), "id", "label").limit(sample)
+    chosen = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(
+        F.broadcast(ids), "id")
 
     def start():
         return lambda part: ([row.tobytes() for row in features(part.column("text"))],

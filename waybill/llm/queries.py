@@ -81,8 +81,8 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_voters(spark: SparkSession, tables_dir: str) -> quality.Voters:
     """The quality model, learned from labelled documents that are not held out."""
     labels = _table(spark, tables_dir, "labels").select("doc_id", "quality")
-    docs = _table(spark, tables_dir, "documents").where(~held_out()).select("doc_id", "text")
-    return quality.fit_voters(docs.join(labels, "doc_id"), label_column="quality")
+    docs = _table(spark, tables_dir, "documents").where(~held_out())
+    return quality.fit_voters(docs, labels, label_column="quality")
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
