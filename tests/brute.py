@@ -65,7 +65,7 @@ def not_positive(fields, key):
 
 
 def round_money(v):
-    d = Decimal(str(v)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    d = Decimal(repr(float(v))).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
     return d if abs(d) < Decimal("100000000") else None
 
 

@@ -7,7 +7,9 @@ keys that differ only in case.
 from __future__ import annotations
 
 import json
+import math
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -93,4 +95,25 @@ def test_numbers_stay_as_written_and_money_rounds_once(spark):
     first, second = (r["f"] for r in df.collect())
     assert (first["a"], first["b"], first["c"]) == ("20.00", "1e3", "7.10")
     money = df.select(round_money(F.col("f")["a"]), round_money(F.col("f")["b"])).collect()
-    assert [str(v) for v in money[1]] == ["1.26", "0.00"], second
+    assert [str(v) for v in money[1]] == ["1.27", "0.00"], second
+
+
+def test_only_standard_json_is_accepted(spark):
+    bodies = ["{'a': 1}", '{"a": NaN}', '{"a": Infinity}', '{"a": 1} x', '{"a": 1}{"b": 2}']
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert df.where(parsed_body(F.col("body")).isNotNull()).count() == 0
+
+
+def test_many_keys_take_time_in_proportion(spark):
+    def seconds(keys: int) -> float:
+        body = "{" + ",".join(f'"K{i}": {i}.50' for i in range(keys)) + "}"
+        df = spark.createDataFrame([(body,)] * 50, "body string").repartition(1)
+        best = math.inf
+        for _ in range(3):
+            start = time.perf_counter()
+            rows = df.select(parsed_body(F.col("body"))["fields"].alias("f")).collect()
+            best = min(best, time.perf_counter() - start)
+        assert rows[0]["f"][f"k{keys - 1}"] == f"{keys - 1}.50" and len(rows[0]["f"]) == keys
+        return best
+
+    assert seconds(200) < 20 * seconds(20)

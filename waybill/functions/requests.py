@@ -11,6 +11,8 @@ number). Keys are lower-cased, the later of two colliding keys winning, so looku
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,30 +26,26 @@ EMAIL_PATTERN = r"^[^@\s]+@[^@\s.]+(\.[^@\s.]+)+\z"
 WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
 
 
-def _lower_keys_last_wins(m: Column) -> Column:
-    """Lower-case the keys of a map; of two keys equal in lower case the later one wins."""
-    entries = F.transform(
-        F.map_entries(m),
-        lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value")))
-    deduped = F.filter(
-        entries,
-        lambda e, i: ~F.exists(
-            F.slice(entries, i + 2, F.greatest(F.size(entries), F.lit(1))),
-            lambda later: later["key"] == e["key"]))
-    return F.map_from_entries(deduped)
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _wrapped(body: Column) -> Column:
     return F.concat(F.lit('{"v":'), body, F.lit(f',"{_SENTINEL}":true}}'))
 
 
+# Only what the JSON standard allows: no single quotes, no NaN.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # The text up to the next number outside a string, and that number.
 _BARE_NUMBER = (r'\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)')
 
 
 def _one_value(body: Column) -> Column:
     """Whether the body is one JSON value with nothing after it that would start another."""
-    both = F.from_json(F.concat(F.lit("["), body, F.lit(f',"{_SENTINEL}"]')), "array<string>")
+    both = F.from_json(F.concat(F.lit("["), body, F.lit(f',"{_SENTINEL}"]')), "array<string>",
+                       _STRICT)
     return F.coalesce((F.size(both) == 2) & (F.element_at(both, -1) == _SENTINEL), F.lit(False))
 
 
@@ -59,16 +57,41 @@ def parsed_body(body: Column) -> Column:
     null. ``kinds`` maps each key to its JSON kind. Null when the body is null, empty,
     truncated, followed by other text, or not an object.
     """
-    text = F.from_json(_wrapped(body), _TEXT_SCHEMA)
-    typed = F.from_json(_wrapped(body), _KIND_SCHEMA)
-    ok = text[_SENTINEL] & text["v"].isNotNull() & _one_value(body)
-    kinds = F.transform_values(_lower_keys_last_wins(typed["v"]), lambda k, v: value_kind(v))
     quoted = F.regexp_replace(body, _BARE_NUMBER, '$1"$2"')
-    written = _lower_keys_last_wins(F.from_json(_wrapped(quoted), _TEXT_SCHEMA)["v"])
-    fields = F.transform_values(
-        _lower_keys_last_wins(text["v"]),
-        lambda k, v: F.when(kinds[k] == "number", F.coalesce(written[k], v)).otherwise(v))
-    return F.when(ok, F.struct(fields.alias("fields"), kinds.alias("kinds")))
+    parses = F.struct(F.from_json(_wrapped(body), _TEXT_SCHEMA, _STRICT).alias("text"),
+                      F.from_json(_wrapped(body), _KIND_SCHEMA, _STRICT).alias("typed"),
+                      F.from_json(_wrapped(quoted), _TEXT_SCHEMA, _STRICT).alias("written"),
+                      _one_value(body).alias("one"))
+
+    def entry(e: Column) -> Column:
+        kind = value_kind(e["typed"])
+        value = F.when(kind == "number", F.coalesce(e["written"], e["text"])).otherwise(e["text"])
+        return F.struct(F.lower(e["key"]).alias("key"), value.alias("value"), kind.alias("kind"))
+
+    def last_of_each(entries: Column) -> Column:
+        """Of keys equal in lower case, the later one."""
+        keys = F.transform(entries, lambda e: e["key"])
+        later = F.filter(entries, lambda e, i: ~F.exists(
+            F.slice(entries, i + 2, F.size(entries)), lambda other: other["key"] == e["key"]))
+        return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(later)
+
+    def by_key(entries: Column, part: str) -> Column:
+        return F.map_from_entries(F.transform(entries, lambda e: F.struct(e["key"], e[part])))
+
+    def maps(entries: Column) -> Column:
+        return F.struct(by_key(entries, "value").alias("fields"),
+                        by_key(entries, "kind").alias("kinds"))
+
+    def checked(p: Column) -> Column:
+        # all three hold the same keys in the same order
+        entries = F.transform(F.arrays_zip(
+            F.map_keys(p["text"]["v"]).alias("key"), F.map_values(p["text"]["v"]).alias("text"),
+            F.map_values(p["typed"]["v"]).alias("typed"),
+            F.map_values(p["written"]["v"]).alias("written")), entry)
+        ok = p["text"][_SENTINEL] & p["text"]["v"].isNotNull() & p["one"]
+        return F.when(ok, _let(_let(entries, last_of_each), maps))
+
+    return _let(parses, checked)
 
 
 def value_kind(v: Column) -> Column:
@@ -110,8 +133,9 @@ def not_positive(fields: Column, name: str) -> Column:
 
 def round_money(value: Column) -> Column:
     """Round a sent number half away from zero to two places; null if it does not fit
-    decimal(10,2). Works on the number as written, so 3.255 gives 3.26, in one rounding."""
-    dec = value.try_cast("decimal(38,28)")
+    decimal(10,2). A number counts as the shortest decimal that reads as the same double, so both
+    3.255 and 3.2549999999999999 give 3.26."""
+    dec = value.try_cast("double").cast("string").try_cast("decimal(38,28)")
     return F.round(dec, 2).try_cast("decimal(10,2)")
 
 

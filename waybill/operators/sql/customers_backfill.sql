@@ -15,5 +15,5 @@ SELECT user_id, outcome,
             ELSE name || ' Enterprises' END AS company_name,
        name AS contact_person,
        CASE WHEN outcome = 'accepted' THEN phone END AS phone,
-       CASE WHEN outcome = 'accepted' THEN 'active' END AS status
+       'active' AS status
 FROM todo
