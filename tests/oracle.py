@@ -13,7 +13,7 @@ import duckdb
 TABLES = [
     "users", "zones", "customers", "customer_addresses", "drivers", "shipments",
     "tracking_updates", "driver_ratings", "notifications", "status_changes", "quote_requests",
-    "api_requests",
+    "api_requests", "seed_users", "seed_settings",
 ]
 
 

@@ -22,17 +22,21 @@ from waybill.operators import accounts as accounts_ops
 from waybill.operators import approx as approx_ops
 from waybill.operators import customers as customers_ops
 from waybill.operators import eta as eta_ops
+from waybill.operators import history as history_ops
 from waybill.operators import keys as keys_ops
 from waybill.operators import pricing as pricing_ops
 from waybill.operators import profiles as profiles_ops
 from waybill.operators import quality as quality_ops
+from waybill.operators import request_log
 from waybill.operators import requests as requests_ops
+from waybill.operators import seeds as seeds_ops
 from waybill.operators import shipment_changes
 from waybill.operators import shipments as shipments_ops
 from waybill.operators import tariffs as tariffs_ops
 from waybill.operators.outcomes import row_with_defaults
 from waybill.sources import export as export_ops
 from waybill.sources import requests as ingest
+from waybill.sources.releases import TableSet
 from waybill.sources.tables import (load_tables, local_default_dirs, new_output_path,
                                     table_path, write_table)
 from waybill.sources.tables import table_scan as scan_table
@@ -50,6 +54,8 @@ def _tables(spark: SparkSession, tables_dir: str, *names: str) -> dict[str, Data
 
 # The fixed clock of jobs that stamp rows with "now", so reruns give the same rows.
 DEFAULT_NOW = _dt.datetime(2024, 2, 1, 0, 0, 0)
+# The day for which the work list of late parcels is made.
+WORK_DAY = _dt.datetime(2026, 1, 1, 0, 0, 0)
 
 
 def _write_all(spark: SparkSession, outputs: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -271,6 +277,29 @@ def delivery_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shipments_ops.delivery_punctuality(_tables(spark, tables_dir, "shipments")["shipments"])
 
 
+def daily_parcel_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many parcels stood in each status at the end of each day."""
+    return history_ops.daily_parcel_status(
+        _tables(spark, tables_dir, "tracking_updates")["tracking_updates"])
+
+
+def leg_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long parcels take from one place to the next, for every pair of places."""
+    return history_ops.leg_times(
+        _tables(spark, tables_dir, "tracking_updates")["tracking_updates"])
+
+
+def overdue_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The parcels past their promised date, with how late they are and where last seen."""
+    t = _tables(spark, tables_dir, "shipments", "tracking_updates")
+    return history_ops.overdue_shipments(t["shipments"], t["tracking_updates"], WORK_DAY)
+
+
+def sender_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the accounts that began shipping in a month, how many still ship in each later one."""
+    return history_ops.sender_retention(_tables(spark, tables_dir, "shipments")["shipments"])
+
+
 def payment_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shipment counts and stored cost totals per payment status and method."""
     return shipments_ops.payment_status_summary(
@@ -577,6 +606,83 @@ def drivers_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
                        "successful_deliveries", "hire_date", "created_at")
 
 
+def seed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads listed accounts by email and settings by key where absent; writes the new rows."""
+    t = _tables(spark, tables_dir, "users", "system_settings")
+    report, rows = seeds_ops.seed_load(
+        t["users"], t["system_settings"], *_seed_lists(spark, tables_dir), DEFAULT_NOW)
+    return _write_all(spark, {
+        "seed_load/users_appended": rows["users"], "seed_load/report": report,
+        "seed_load/system_settings": t["system_settings"].unionByName(rows["system_settings"]),
+    })["seed_load/report"]
+
+
+def _seed_lists(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
+    return [spark.read.parquet(table_path(tables_dir, n)) for n in ("seed_users", "seed_settings")]
+
+
+def status_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tells the account that ships a parcel of every accepted status change; writes the new
+    notifications."""
+    t = _tables(spark, tables_dir, "status_changes", "shipments", "users", "notifications")
+    rows = write_table(seeds_ops.status_notifications(
+        t["status_changes"], t["shipments"], t["users"], t["notifications"]), spark,
+        "status_notifications/report")
+    write_table(rows.drop("seq"), spark, "status_notifications/notifications_appended")
+    return rows
+
+
+def request_log_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Applies every change request of the log and publishes all changed tables in one step.
+
+    Nothing is published when the changes would break a declared rule that held before."""
+    _prepare(spark)
+    parsed = write_table(_parsed(spark, tables_dir), spark, "request_log_apply/requests")
+    tables = TableSet.at(spark, tables_dir, quality_ops.AUDITED_TABLES)
+    before = write_table(quality_ops.constraint_audit(tables), spark, "request_log_apply/audit")
+    report, refused = request_log.apply_requests(tables, parsed)
+    added = request_log.new_breaches(before, quality_ops.constraint_audit(tables)).limit(5).collect()
+    if added:
+        raise ValueError(f"the requests would break declared rules, e.g. {added}")
+    written = _write_all(spark, {"request_log_apply/report": report,
+                                 "request_log_apply/rejected": refused})
+    tables.publish(new_output_path(spark, "request_log_apply/tables"))
+    return written["request_log_apply/report"]
+
+
+def database_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets the service up: listed accounts and settings, missing profiles and addresses; publishes
+    the five tables in one step and writes their row counts."""
+    _prepare(spark)
+    grown = ["users", "system_settings", "drivers", "customers", "customer_addresses"]
+    tables = TableSet.at(spark, tables_dir, [n for n in grown if n != "system_settings"])
+    settings = _tables(spark, tables_dir, "system_settings")["system_settings"]
+    tables.change({"system_settings": settings})
+    report, rows = seeds_ops.seed_load(tables["users"], tables["system_settings"],
+                                       *_seed_lists(spark, tables_dir), DEFAULT_NOW)
+    added = report.where("id is not null").select("table_name", "id", F.col("seq").alias("source_id"))
+    tables.change({f"{name}_appended": new for name, new in rows.items()})
+
+    def note(table: str, new: DataFrame, source: str) -> None:
+        nonlocal added
+        new = new.checkpoint()
+        tables.change({f"{table}_appended": new})
+        added = added.unionByName(new.select(F.lit(table).alias("table_name"), "id",
+                                             F.col(source).alias("source_id")))
+
+    note("drivers", profiles_ops.drivers_backfill(tables["users"], tables["drivers"], DEFAULT_NOW),
+         "user_id")
+    note("customers", profiles_ops.customers_backfill(tables["users"], tables["customers"],
+                                                      DEFAULT_NOW)[1], "user_id")
+    details = spark.read.parquet(table_path(tables_dir, "address_details"))
+    note("customer_addresses", profiles_ops.addresses_backfill(
+        tables["customers"], tables["customer_addresses"], details, DEFAULT_NOW)[1], "customer_id")
+    written = _write_all(spark, {"database_seed/added": added,
+                                 "database_seed/counts": keys_ops.table_counts(tables, grown)})
+    tables.publish(new_output_path(spark, "database_seed/tables"))
+    return written["database_seed/added"]
+
+
 # --- quality and scans -----------------------------------------------------------------------
 
 def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

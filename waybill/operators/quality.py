@@ -1,15 +1,15 @@
 """Data quality: the constraint audit, schema conforming, and feed and traffic checks.
 
-The audit evaluates every declared rule of :mod:`waybill.schemas` in a few passes per table:
-row rules (NOT NULL, CHECK, length) in one projection that emits an array of breached rule
-names per row, exploded once; key rules (primary key, UNIQUE) by counting per value; foreign
-keys by checking the child's distinct values against the parent's keys. Every shuffle carries
-partial aggregates or distinct values, so a value repeated on a large share of the rows (one
-hub scanner account creating a tenth of all events) never lands on one task as raw rows.
+The audit evaluates every declared rule of :mod:`waybill.schemas` in two scans per table: one counts
+the values of all keys, the other lists the rows that break a rule. Only partial counts are
+shuffled, so a value repeated on a large share of the rows (one hub scanner account creating a
+tenth of all events) never lands on one task as raw rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,61 +40,67 @@ def _row_rules(table: str, df: DataFrame) -> list[Column]:
     return rules
 
 
-def _key_breaches(table: str, df: DataFrame, col: str, rule: str) -> DataFrame:
-    """Rows whose non-null ``col`` value occurs on more than one row (a null primary key is a
-    row rule)."""
-    dup = (df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") > 1).select(F.col(col).alias("_v")))
-    hits = df.join(dup, df[col] == dup["_v"], "left_semi").select("id")
-    return hits.select(F.lit(table).alias("table_name"), "id", F.lit(rule).alias("rule"))
-
-
-def _orphans(tables: dict[str, DataFrame]) -> list[DataFrame]:
-    """Rows whose non-null foreign-key value names no parent row, for every declared key.
-
-    Per parent table, the distinct values of every column that refers to it are gathered
-    first (map-side partial aggregation: a value on a third of the rows costs one partial row
-    per task), checked against the parent's ids in a single anti-join and kept. The rows that
-    hold the few orphan values are then found without another shuffle.
-    """
-    by_parent: dict[str, list[tuple[str, str]]] = {}
-    for table in AUDITED_TABLES:
-        for col, parent, _cascade in schemas.FOREIGN_KEYS.get(table, []):
-            if parent in tables:
-                by_parent.setdefault(parent, []).append((table, col))
-    parts = []
-    for parent, refs in by_parent.items():
-        values = None
-        for table, col in refs:
-            v = tables[table].select(F.col(col).alias("_v")).where(F.col("_v").isNotNull())
-            values = v if values is None else values.unionByName(v)
-        keys = tables[parent].select(F.col("id").alias("_pk")).where(F.col("_pk").isNotNull())
-        missing = broadcast_if_small(
-            values.distinct().join(keys, F.col("_v") == F.col("_pk"), "left_anti").checkpoint())
-        for table, col in refs:
-            df = tables[table]
-            hits = df.join(missing, df[col] == missing["_v"], "left_semi")
-            parts.append(hits.select(F.lit(table).alias("table_name"), "id",
-                                     F.lit(f"foreign_key:{col}").alias("rule")))
-    return parts
-
-
-def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
-    """(table_name, id, rule) for every breach of a declared rule; clean tables give none."""
-    parts: list[DataFrame] = []
-    for table in AUDITED_TABLES:
-        df = tables[table]
-        rules = _row_rules(table, df)
-        parts.append(
-            df.select("id", F.explode(F.array_compact(F.array(*rules))).alias("rule"))
-            .select(F.lit(table).alias("table_name"), "id", "rule"))
-        parts.append(_key_breaches(table, df, "id", "primary_key"))
-        for col in schemas.UNIQUE.get(table, []):
-            parts.append(_key_breaches(table, df, col, f"unique:{col}"))
-    parts.extend(_orphans(tables))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+def _key_rules(table: str, df: DataFrame) -> dict[str, tuple[str, str | None]]:
+    """Column and parent table (None for unique keys) of each rule on a value of ``table``."""
+    rules = {"primary_key": ("id", None)}
+    rules |= {f"unique:{col}": (col, None) for col in schemas.UNIQUE.get(table, [])}
+    rules |= {f"foreign_key:{col}": (col, parent)
+              for col, parent, _cascade in schemas.FOREIGN_KEYS.get(table, [])}
+    return {rule: on for rule, on in rules.items() if on[0] in df.columns}
+
+
+def _keyed_values(table: str, df: DataFrame) -> Column:
+    """The rule, parent table and text of every value of a row that a key rule looks at."""
+    return F.array_compact(F.array(*[
+        F.when(F.col(col).isNotNull(), F.struct(
+            F.lit(rule).alias("rule"), F.lit(parent).cast("string").alias("parent"),
+            F.col(col).cast("string").alias("value")))
+        for rule, (col, parent) in _key_rules(table, df).items()]))
+
+
+def _bad_values(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, rule, value) of values on several rows of a unique key, and of foreign-key
+    values that no parent row has.
+
+    One shuffle counts the values of all keys of all tables; a value on a third of the rows
+    costs one partial row per task. Parents are looked up among the primary keys so counted."""
+    seen = None
+    for table, df in tables.items():
+        one = df.select(F.lit(table).alias("table_name"),
+                        F.explode(_keyed_values(table, df)).alias("v")).select("table_name", "v.*")
+        seen = one if seen is None else seen.unionByName(one)
+    parents = {parent for t in tables for _, parent, _ in schemas.FOREIGN_KEYS.get(t, [])}
+    counted = seen.groupBy("table_name", "rule", "parent", "value").count().where(
+        (F.col("count") > 1) | F.col("parent").isNotNull()
+        | ((F.col("rule") == "primary_key") & F.col("table_name").isin(*parents))).checkpoint()
+    repeated = counted.where(F.col("parent").isNull() & (F.col("count") > 1))
+    ids = counted.where(F.col("rule") == "primary_key").select(
+        F.col("table_name").alias("parent"), "value")
+    orphans = counted.where(F.col("parent").isin(*tables)).join(
+        ids, ["parent", "value"], "left_anti")
+    return repeated.select("table_name", "rule", "value").unionByName(
+        orphans.select("table_name", "rule", "value")).checkpoint()
+
+
+def constraint_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """(table_name, id, rule) for every breach of a declared rule; clean tables give none.
+
+    Each table is scanned twice: once to count the values of its keys, once to list the rows that
+    break a rule by themselves or hold one of the (few) bad values."""
+    tables = {table: tables[table] for table in AUDITED_TABLES}
+    bad = _bad_values(tables)
+    small = broadcast_if_small(bad)
+    out = None
+    for table, df in tables.items():
+        by_itself = F.transform(F.array_compact(F.array(*_row_rules(table, df))), lambda rule: F.struct(
+            rule.alias("rule"), F.lit(None).cast("string").alias("parent"),
+            F.lit(None).cast("string").alias("value")))
+        claims = df.select("id", F.explode(F.concat(by_itself, _keyed_values(table, df))).alias(
+            "v")).select(F.lit(table).alias("table_name"), "id", "v.rule", "v.value")
+        hits = claims.join(small.withColumn("bad", F.lit(True)), ["table_name", "rule", "value"],
+                           "left").where(F.col("value").isNull() | F.col("bad"))
+        part = hits.select("table_name", "id", "rule")
+        out = part if out is None else out.unionByName(part)
     return out.distinct()
 
 

@@ -52,13 +52,18 @@ def table_scan(spark: SparkSession, tables_dir: str, table: str,
     No row is dropped, merged or altered. When ``required`` is false an absent table reads as an
     empty DataFrame of the declared schema (the reset report counts such a table as empty).
     """
+    return scan_path(spark, table_path(tables_dir, table), table, columns, required)
+
+
+def scan_path(spark: SparkSession, path: str, table: str, columns: list[str] | None = None,
+              required: bool = True) -> DataFrame:
+    """:func:`table_scan` for rows of a table that are stored at ``path``."""
     declared = schemas.schema(table)
     wanted = columns or [f.name for f in declared.fields]
     by_name = {f.name: f for f in declared.fields}
     unknown = [c for c in wanted if c not in by_name]
     if unknown:
         raise SchemaMismatch(f"{table} declares no column {unknown}")
-    path = table_path(tables_dir, table)
     try:
         stored = spark.read.parquet(path).schema
     except Exception as exc:  # the path is absent or not Parquet
