@@ -123,6 +123,48 @@ def test_a_batch_replayed_after_a_crash_before_publishing_counts_once(spark, scr
         assert feeds.read_batches(spark, roots["high"], "id bigint").count() == 3
 
 
+def test_many_batches_leave_few_folders(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "out")
+    write = feeds.per_batch_writer({"all": root}, lambda batch, _: {"all": batch})
+    for batch_id in range(123):
+        write(spark.range(batch_id, batch_id + 1, 1, 1), batch_id)
+    assert [(r.first, r.last) for r in feeds._published(spark, root)] == [
+        (0, 99), (100, 109), (110, 119), (120, 120), (121, 121), (122, 122)]
+    write(spark.range(5), 57)  # a merged batch, replayed
+    got = [r["id"] for r in feeds.read_batches(spark, root, "id bigint").collect()]
+    assert sorted(got) == list(range(123))
+    assert feeds.read_batches(spark, root, "id bigint", before=121).count() == 121
+
+
+def test_redeliveries_within_the_watermark_are_dropped_from_state(spark, odd, scratch_dir,
+                                                                   monkeypatch):
+    staged = split_table(spark, odd, "status_changes", scratch_dir, 4)
+    shipments = table_scan(spark, odd, "shipments")
+    updates = table_scan(spark, odd, "tracking_updates")
+    state, ckpt = os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "ckpt")
+    read, looked_up = feeds.read_batches, []
+    monkeypatch.setattr(feeds, "read_batches", lambda session, root, *rest, **more: (
+        looked_up.append(os.path.basename(root)), read(session, root, *rest, **more))[1])
+
+    def start():
+        feed = feeds.read_table_stream(spark, scratch_dir, "status_changes", 1)
+        return feeds.status_stream(spark, feed, shipments, updates, state, ckpt,
+                                   watermark="60 days")
+
+    run_in_two_starts(spark, start, staged)
+    folder, files = staged
+    shutil.copy(files[0][0], os.path.join(folder, "piece-again.parquet"))
+    start().awaitTermination()
+    assert set(looked_up) == {"marks"}
+    batch = status_apply(shipments, updates, table_scan(spark, odd, "status_changes"))
+    log = feeds.status_log(spark, state)
+    assert log.count() == log.select("seq").distinct().count()
+    assert log.count() == batch.tables["tracking_updates_appended"].count()
+    snap = feeds.status_snapshot(spark, shipments, state).select("id", "status", "updated_at")
+    assert rows(snap) == rows(batch.report)
+    assert rows(feeds.status_rejects(spark, state)) == rows(batch.rejected)
+
+
 def test_request_ingest_stream_equals_batch(spark, odd, scratch_dir):
     staged = split_table(spark, odd, "api_requests", scratch_dir, 3)
     parsed_out = os.path.join(scratch_dir, "parsed")

@@ -9,8 +9,10 @@ So results are exactly-once on top of at-least-once execution, and nothing is ev
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,9 @@ from waybill.operators.shipment_changes import decide_status_changes, log_entrie
 from waybill.sources.requests import request_ingest
 from waybill.sources.tables import table_path
 
+#: So many published folders of one size are merged into one.
+MERGE = 10
+
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -52,13 +57,31 @@ def _markers(spark: SparkSession, root: str, *name: str):
     return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _published(spark: SparkSession, root: str) -> dict[int, str]:
-    """The folder of each batch whose output under ``root`` is complete."""
+class Run(NamedTuple):
+    """A published folder and the first and last micro-batch whose output it holds."""
+
+    first: int
+    last: int
+    folder: str
+
+
+def _published(spark: SparkSession, root: str) -> list[Run]:
+    """The folders that together hold each published batch under ``root`` once, in order.
+
+    A merged folder stands for the ones it was made of, which stay where they are."""
     path, fs = _markers(spark, root)
     if not fs.exists(path):
-        return {}
-    names = [status.getPath().getName() for status in fs.listStatus(path)]
-    return {int(name.partition("-")[0]): f"{root}/{name}" for name in names}
+        return []
+    runs = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        first, *last = name.split("-")[:-1]
+        runs.append(Run(int(first), int(last[0] if last else first), f"{root}/{name}"))
+    chosen: list[Run] = []
+    for run in sorted(runs, key=lambda r: (r.first, -r.last)):
+        if not chosen or run.last > chosen[-1].last:
+            chosen.append(run)
+    return chosen
 
 
 def _publish(spark: SparkSession, root: str, attempt: str) -> None:
@@ -69,13 +92,32 @@ def _publish(spark: SparkSession, root: str, attempt: str) -> None:
 
 def read_batches(spark: SparkSession, root: str, schema, before: int | None = None) -> DataFrame:
     """Everything published so far under ``root``, or by the batches ``before`` one of them."""
-    folders = [folder for batch_id, folder in _published(spark, root).items()
-               if before is None or batch_id < before]
+    folders = [run.folder for run in _published(spark, root)
+               if before is None or run.last < before]
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*folders)
 
 
+def merge_batches(spark: SparkSession, root: str, schema: T.StructType) -> None:
+    """Merge published folders so that readers list few of them, however many batches there were.
+
+    As soon as ``MERGE`` neighbouring folders hold equally many batches, to a power of ``MERGE``,
+    they are written into one. So there are fewer than ``MERGE`` folders of each size, and a row
+    is written again once for each size. The merged folder is published in one step."""
+    def size(run: Run) -> int:
+        return int(math.log(run.last - run.first + 1, MERGE) + 1e-9)
+
+    while True:
+        runs = _published(spark, root)[-MERGE:]
+        if len(runs) < MERGE or len({size(run) for run in runs}) > 1:
+            return
+        merged = f"{runs[0].first:012d}-{runs[-1].last:012d}-{uuid.uuid4().hex}"
+        spark.read.schema(schema).parquet(*[run.folder for run in runs]).write.mode(
+            "errorifexists").parquet(f"{root}/{merged}")
+        _publish(spark, root, merged)
+
+
 def _run(query_builder, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
     q = query_builder.option("checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True) if trigger_once else q.trigger(processingTime="30 seconds")
@@ -93,7 +135,7 @@ def per_batch_writer(outputs: dict[str, str],
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         pending = {name: root for name, root in outputs.items()
-                   if batch_id not in _published(spark, root)}
+                   if not any(run.first <= batch_id <= run.last for run in _published(spark, root))}
         if not pending:
             return
         results = compute(batch, batch_id)
@@ -101,6 +143,8 @@ def per_batch_writer(outputs: dict[str, str],
         for name, root in pending.items():
             results[name].write.mode("errorifexists").parquet(f"{root}/{attempt}")
             _publish(spark, root, attempt)
+        for name, root in outputs.items():
+            merge_batches(spark, root, results[name].schema)
     return write
 
 
@@ -177,7 +221,7 @@ def _log_schema() -> T.StructType:
 
 def status_stream(spark: SparkSession, changes: DataFrame, shipments: DataFrame,
                   updates: DataFrame, state_dir: str, checkpoint: str,
-                  trigger_once: bool = True) -> StreamingQuery:
+                  trigger_once: bool = True, watermark: str | None = None) -> StreamingQuery:
     """Keep the event log and current status up to date from the status feed.
 
     Per micro-batch: messages whose seq an earlier batch already decided are dropped (so a
@@ -187,7 +231,16 @@ def status_stream(spark: SparkSession, changes: DataFrame, shipments: DataFrame,
     the stored shipments with the greatest recorded change of each (:func:`status_snapshot`),
     so the final state equals the batch job's whatever the batch boundaries, and a late change
     never replaces a newer status.
+
+    Redelivered messages are looked up in what earlier batches wrote. With a ``watermark``, such as
+    ``"3 days"``, Spark's state store remembers the messages of that time instead, and no old
+    output is read. A message received longer ago than that before the newest one then counts as
+    redelivered: choose a time longer than the feed ever falls behind.
     """
+    if watermark:
+        # a watermark needs a time with a zone
+        changes = changes.withColumn("arrived", F.col("received_at").cast("timestamp")).withWatermark(
+            "arrived", watermark).dropDuplicatesWithinWatermark(["seq"]).drop("arrived")
     roots = {name: f"{state_dir}/{name}" for name in ("log", "rejected", "winners", "marks")}
     base_high_water = updates.agg(F.max("id")).first()[0] or 0
 
@@ -197,6 +250,8 @@ def status_stream(spark: SparkSession, changes: DataFrame, shipments: DataFrame,
         return read_batches(spark, roots[name], schema, before=batch_id)
 
     def compute(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        if watermark:
+            return decide(batch, batch_id)
         batch = batch.persist()
         lo, hi = batch.agg(F.min("seq"), F.max("seq")).first()
         # the feed arrives roughly in seq order, so the range filter lets Parquet statistics
@@ -205,7 +260,9 @@ def status_stream(spark: SparkSession, changes: DataFrame, shipments: DataFrame,
         decided = (earlier("log", _log_schema(), batch_id).select("seq")
                    .unionByName(earlier("rejected", REJECT_SCHEMA, batch_id).select("seq"))
                    .where(in_range))
-        fresh = batch.join(decided, "seq", "left_anti")
+        return decide(batch.join(decided, "seq", "left_anti"), batch_id)
+
+    def decide(fresh: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         decision = decide_status_changes(fresh, shipments)
         marks = earlier("marks", MARK_SCHEMA, batch_id).agg(F.max("high_water")).first()[0]
         start = max(base_high_water, marks or 0)
