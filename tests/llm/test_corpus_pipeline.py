@@ -29,6 +29,8 @@ def test_rows_are_judged_by_themselves_whatever_their_ids(spark, sf0001):
             assert sorted(r["text"] for r in docs.collect()) == texts
             assert sorted(str(r["doc_id"]) for r in docs.collect()) == sorted(map(str, ids))
     assert left == [9, 6, 6, 6, 6]
+    pieces = docs.collect()
+    assert len({(r["_row_key"], r["piece"]) for r in pieces}) == len(pieces)
 
 
 def test_of_each_group_one_row_stays_with_the_asked_id(spark):

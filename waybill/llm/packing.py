@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -172,44 +173,51 @@ class Plan:
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, end_id: int = 0, capacity: int = 2048,
-                 id_column: str = "doc_id", text_column: str = "text",
-                 checksums: bool = False) -> DataFrame:
+                 id_column: str = "doc_id", text_column: str = "text", checksums: bool = False,
+                 key_column: str | None = None) -> DataFrame:
     """The token ids of every document, ended by ``end_id``, in pieces of at most ``capacity``:
     ``doc_id, piece, start, length, ids`` with ids as little-endian 32-bit integers, or with
-    their ``ids_crc32`` alone where only ``checksums`` are wanted."""
+    their ``ids_crc32`` alone where only ``checksums`` are wanted. ``key_column``, if given, comes
+    last."""
     end = np.array([end_id], "<u4").tobytes()
+    names = ["doc_id"] + ([key_column] if key_column else [])
 
     def start():
         encode = lower_word_encoder(vocabulary).encode
 
         def work(part):
-            docs_, pieces, starts, lengths, parts = [], [], [], [], []
-            for doc, text in zip(part.column("doc_id").to_pylist(),
-                                 part.column("text").to_pylist()):
+            owners, pieces, starts, lengths, parts = [], [], [], [], []
+            for row, text in enumerate(part.column("text").to_pylist()):
                 ids = encode(text or "") + end
                 for n, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    docs_.append(doc)
+                    owners.append(row)
                     pieces.append(n)
                     starts.append(at // 4)
                     part_ids = ids[at:at + 4 * capacity]
                     lengths.append(len(part_ids) // 4)
                     parts.append(zlib.crc32(part_ids) if checksums else part_ids)
-            return docs_, pieces, starts, lengths, parts
+            doc, *key = [part.column(name).take(pa.array(owners, pa.int64())) for name in names]
+            return doc, pieces, starts, lengths, parts, *key
         return work
 
-    rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    kind = rows.schema["doc_id"].dataType.simpleString()
+    rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"),
+                       *names[1:])
+    kinds = [f"{name} {rows.schema[name].dataType.simpleString()}" for name in names]
     last = "ids_crc32 long" if checksums else "ids binary"
-    return map_slices(rows, f"doc_id {kind}, piece int, start long, length long, {last}", start)
+    return map_slices(rows, ", ".join([kinds[0], "piece int, start long, length long", last,
+                                       *kinds[1:]]), start)
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 0, capacity: int = 2048,
-                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                   id_column: str = "doc_id", text_column: str = "text",
+                   key_column: str | None = None) -> DataFrame:
     """Place every document in sequences of at most ``capacity`` tokens, as few as it can.
 
     Returns per piece ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``. Only
     documents longer than a sequence are cut, into full pieces and a last one. A null or empty
     text is the end token alone; repeated rows are packed each; an empty table gives no rows.
+    Where ids are missing or repeated, ``key_column`` may name a column that tells the rows apart;
+    it is then returned as well.
 
     Sequences are planned from the number of pieces of each length, which is bounded by
     ``capacity``. Pieces of one length are interchangeable: each takes the place of its rank
@@ -219,7 +227,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 0, capacity:
     spark = docs.sparkSession
 
     stored = write_table(token_pieces(docs, vocabulary, end_id, capacity, id_column, text_column,
-                                      checksums=True), spark, "packing-pieces")
+                                      checksums=True, key_column=key_column), spark,
+                         "packing-pieces")
 
     groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
     spread = stored.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
@@ -236,15 +245,13 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 0, capacity:
     in_group = Window.partitionBy("length", "bucket").orderBy("doc_id", "piece", "ids_crc32")
     ranked = spread.withColumn("place", F.row_number().over(in_group) - 1).join(
         firsts, ["length", "bucket"]).select(
-        "doc_id", "piece", "start", "length", "ids_crc32",
-        (F.col("first") + F.col("place")).alias("rank"))
+        *stored.columns, (F.col("first") + F.col("place")).alias("rank"))
 
     def placing():
         places = plan.value.place
         return lambda part: (*part.columns[:5], *places(
-            part.column("length").to_numpy(), part.column("rank").to_numpy()))
+            part.column("length").to_numpy(), part.column("rank").to_numpy()), *part.columns[5:-1])
 
-    kind = stored.schema["doc_id"].dataType.simpleString()
-    return map_slices(
-        ranked, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, "
-        "sequence_id long, offset long", placing)
+    fields = [f"{f.name} {f.dataType.simpleString()}" for f in stored.schema]
+    return map_slices(ranked, ", ".join([*fields[:5], "sequence_id long, offset long", *fields[5:]]),
+                      placing)
