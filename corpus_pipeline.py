@@ -3,7 +3,7 @@
 Each stage is a function of ``(spark, docs, tables_dir)``: it takes the documents that the stage
 before kept and returns those it keeps, with the same columns; the last returns where each piece
 of each document lies in the training sequences. The first stage also gives each row a key, by
-which later ones tell rows apart, so ids may be null or repeated.
+which later ones tell rows apart, so ids may be null or repeated; the last returns it too.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ def mask_people(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Place the documents in training sequences."""
-    return pack_documents(docs, queries.vocabulary("word_bpe_49k.json"))
+    return pack_documents(docs, queries.vocabulary("word_bpe_49k.json"), key_column=_key_of(docs))
 
 
 STAGES = [
