@@ -64,7 +64,7 @@ class Voters:
     neighbours: int
 
     def place(self, rows: np.ndarray) -> np.ndarray:
-        spots = (rows - self.mean) @ self.axes
+        spots = rows @ self.axes - self.mean @ self.axes
         return spots / np.maximum(np.linalg.norm(spots, axis=1, keepdims=True), 1e-9)
 
     def score(self, rows: np.ndarray) -> np.ndarray:
@@ -78,6 +78,19 @@ class Voters:
         return np.clip((weight * self.labels[top]).sum(1) / weight.sum(1), 0.0, 1.0)
 
 
+def _main_axes(matrix: np.ndarray, mean: np.ndarray, dimensions: int,
+               rounds: int = 12) -> np.ndarray:
+    """The directions in which the rows differ most, found by turning a few directions towards them
+    round by round; this takes little memory beside the matrix itself."""
+    start = np.random.default_rng(0).normal(size=(matrix.shape[1], dimensions + 8))
+    axes = np.linalg.qr(start.astype(np.float32))[0]
+    for _ in range(rounds):
+        spots = matrix @ axes - mean @ axes
+        turned = matrix.T @ spots - np.outer(mean, spots.sum(0))
+        axes, sizes, _ = np.linalg.svd(turned, full_matrices=False)
+    return np.ascontiguousarray(axes[:, :dimensions])
+
+
 def fit_voters(docs: DataFrame, labels: DataFrame, text_column: str = "text",
                label_column: str = "label", id_column: str = "doc_id", sample: int = 4000,
                dimensions: int = 32, neighbours: int = 15) -> Voters:
@@ -104,12 +117,12 @@ def fit_voters(docs: DataFrame, labels: DataFrame, text_column: str = "text",
         empty = np.zeros((0, 1), np.float32)
         return Voters(np.zeros(FEATURES, np.float32), np.zeros((FEATURES, 1), np.float32), empty,
                       np.zeros(0), neighbours)
-    matrix = np.frombuffer(b"".join(rows.column("features").to_pylist()), np.float32)
-    matrix = matrix.reshape(-1, FEATURES)
+    # read where it lies, without a copy
+    stored = rows.column("features").combine_chunks()
+    matrix = np.frombuffer(stored.buffers()[2], np.float32, rows.num_rows * FEATURES).reshape(
+        -1, FEATURES)
     mean = matrix.mean(0)
-    centred = matrix - mean
-    spread, axes = np.linalg.eigh(centred.T @ centred)
-    axes = axes[:, np.argsort(-spread)[:dimensions]].astype(np.float32)
+    axes = _main_axes(matrix, mean, dimensions)
     voters = Voters(mean, axes, np.zeros((0, 1)), np.zeros(0), neighbours)
     return Voters(mean, axes, voters.place(matrix),
                   rows.column("label").to_numpy(zero_copy_only=False), neighbours)
