@@ -49,25 +49,32 @@ class SuffixAutomaton:
             last = new
         self.steps = steps
 
-    def parsing_table(self) -> np.ndarray:
-        """``table[state * SYMBOLS + symbol]``: the next state while the match goes on; where it
-        ends, the state after ``symbol`` as the start of a new phrase, as ``-1 - state``."""
-        root = np.zeros(SYMBOLS, np.int32)
-        for s, to in self.steps[0].items():
-            root[s] = to
-        table = np.tile(-1 - root, (len(self.steps), 1))
-        for state, on in enumerate(self.steps):
-            table[state, list(on)] = list(on.values())
-        return table.ravel()
+    def transitions(self) -> np.ndarray:
+        """``state * SYMBOLS + symbol`` and the state it leads to, for every step, by state."""
+        return np.array([(state * SYMBOLS + s, to) for state, on in enumerate(self.steps)
+                         for s, to in on.items()], np.int32).reshape(-1, 2)
+
+
+def parsing_table(transitions: np.ndarray) -> np.ndarray:
+    """``table[state * SYMBOLS + symbol]``: the next state while the match goes on; where it
+    ends, the state after ``symbol`` as the start of a new phrase, as ``-1 - state``."""
+    at, to = transitions.T
+    root = np.zeros(SYMBOLS, np.int32)
+    first = at < SYMBOLS
+    root[at[first]] = to[first]
+    table = np.tile(-1 - root, int(to.max(initial=0)) + 1)
+    table[at] = to
+    return table
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """One parsing table per language over a shared set of symbols; bounded by the fitting text."""
+    """The steps of one automaton per language over a shared set of symbols; bounded by the fitting
+    text. Tasks make the much larger parsing tables from them."""
 
     languages: list[str]
     alphabet: dict[int, int]
-    tables: list[np.ndarray]
+    transitions: list[np.ndarray]
 
     def symbols(self, text: str) -> np.ndarray:
         """The letters of a text as symbols, with 0 for each stretch of anything else. A letter
@@ -78,8 +85,9 @@ class LanguageModel:
         keep[1:] |= codes[:-1] > 0
         return codes[keep]
 
-    def phrases(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Phrases per symbol needed for each text (rows) from each language (columns).
+    @staticmethod
+    def phrases(texts: list[np.ndarray], tables: list[np.ndarray]) -> np.ndarray:
+        """Phrases per symbol needed for each text (rows) from each language's table (columns).
 
         All texts are parsed side by side in segments, so a step of the loop advances every
         segment by one symbol; a segment's end also ends a phrase."""
@@ -93,8 +101,8 @@ class LanguageModel:
         order = np.argsort(-(grid >= 0).sum(1), kind="stable")
         steps = np.ascontiguousarray(grid[order].T)
         active = (steps >= 0).sum(1)
-        out = np.zeros((len(texts), len(self.tables)))
-        for column, table in enumerate(self.tables):
+        out = np.zeros((len(texts), len(tables)))
+        for column, table in enumerate(tables):
             state = np.zeros(len(owner), np.int64)
             count = np.ones(len(owner), np.int64)
             for n, symbols in zip(active, steps):
@@ -157,7 +165,7 @@ def fit_languages(labelled: DataFrame, text_column: str = "text", lang_column: s
         sorted(letters.items(), key=lambda x: (-x[1], x[0]))[:SYMBOLS - 2], start=1)}
     model = LanguageModel(list(texts), alphabet, [])
     for parts in texts.values():
-        model.tables.append(SuffixAutomaton(model.symbols("\n".join(parts))).parsing_table())
+        model.transitions.append(SuffixAutomaton(model.symbols("\n".join(parts))).transitions())
     return model
 
 
@@ -174,13 +182,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_column: str = "
 
     def start():
         known = shared.value
+        tables = [parsing_table(steps) for steps in known.transitions]
 
         def work(part: pa.RecordBatch):
             texts = [known.symbols(t or "") for t in part.column("text").to_pylist()]
             lettered = np.array([bool(t.any()) for t in texts]) & bool(known.languages)
             if not known.languages:
                 return part.column("doc_id"), [UNKNOWN] * len(texts), np.zeros(len(texts))
-            rates = known.phrases(texts)
+            rates = known.phrases(texts, tables)
             best = rates.argmin(1)
             share = np.exp(-40 * (rates - rates.min(1, keepdims=True)))
             return (part.column("doc_id"),
