@@ -21,6 +21,7 @@ from waybill.operators import account_changes
 from waybill.operators import accounts as accounts_ops
 from waybill.operators import approx as approx_ops
 from waybill.operators import customers as customers_ops
+from waybill.operators import demand as demand_ops
 from waybill.operators import eta as eta_ops
 from waybill.operators import history as history_ops
 from waybill.operators import keys as keys_ops
@@ -56,6 +57,8 @@ def _tables(spark: SparkSession, tables_dir: str, *names: str) -> dict[str, Data
 DEFAULT_NOW = _dt.datetime(2024, 2, 1, 0, 0, 0)
 # The day for which the work list of late parcels is made.
 WORK_DAY = _dt.datetime(2026, 1, 1, 0, 0, 0)
+# The first day of the volume forecast.
+FORECAST_DAY = _dt.date(2025, 12, 1)
 
 
 def _write_all(spark: SparkSession, outputs: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -176,6 +179,19 @@ def quote_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pricing_ops.quote_batch(t["quote_requests"], t["zones"])
 
 
+def quote_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every priced quote of a known account with the shipments that followed from it."""
+    t = _tables(spark, tables_dir, "quote_requests", "zones", "shipments")
+    return demand_ops.quote_conversion(t["quote_requests"], t["zones"], t["shipments"])
+
+
+def zone_volume_forecast(spark: SparkSession, tables_dir: str,
+                         from_day: _dt.date = FORECAST_DAY, days: int = 31) -> DataFrame:
+    """How many parcels to expect per zone on each day from ``from_day`` on."""
+    t = _tables(spark, tables_dir, "shipments", "zones")
+    return demand_ops.zone_volume_forecast(t["shipments"], t["zones"], from_day, days)
+
+
 def zone_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shipments and booked weight per zone, including zone ids that no zone row has any more."""
     t = _tables(spark, tables_dir, "zones", "shipments")

@@ -9,7 +9,7 @@ are never shuffled for pricing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions import requests as R
@@ -45,6 +45,12 @@ def zones_list(zones: DataFrame) -> DataFrame:
                            "created_at", "updated_at")
 
 
+def invalid_quote() -> Column:
+    """Whether a quote request lacks a zone or a weight above 0."""
+    return (F.col("zone_id").isNull() | (F.col("zone_id") == 0)
+            | F.col("weight").isNull() | ~(F.col("weight") > 0))
+
+
 def quote_batch(requests: DataFrame, zones: DataFrame) -> DataFrame:
     """Price quote requests: validate, find the zone by id, multiply in double, unrounded.
 
@@ -53,10 +59,8 @@ def quote_batch(requests: DataFrame, zones: DataFrame) -> DataFrame:
     """
     z = zones.select(F.col("id").alias("_zid"), F.col("name").alias("_zname"),
                      F.col("price_per_kg").cast("double").alias("_rate"))
-    invalid = (F.col("zone_id").isNull() | (F.col("zone_id") == 0)
-               | F.col("weight").isNull() | ~(F.col("weight") > 0))
     joined = requests.join(broadcast_if_small(z), requests["zone_id"] == F.col("_zid"), "left")
-    outcome = (F.when(invalid, "invalid").when(F.col("_zid").isNull(), "not_found")
+    outcome = (F.when(invalid_quote(), "invalid").when(F.col("_zid").isNull(), "not_found")
                .otherwise("ok"))
     ok = outcome == "ok"
     return joined.select(
