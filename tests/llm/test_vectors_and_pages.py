@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
 import random
 
 import numpy as np
+import pytest
 
 from waybill.llm import vector_duplicates, warc
 from waybill.llm.components import connected_components
@@ -69,6 +71,61 @@ def test_reading_goes_on_after_damage():
     assert records[-1].end == len(data)
 
 
+def plain_records(count: int) -> list[bytes]:
+    return [gzip.decompress(warc.record_bytes(
+        i, "u", random.Random(i).randbytes(3000), None, "1970-01-01T00:00:00Z"))
+        for i in range(count)]
+
+
+def test_records_beside_a_damaged_one_in_the_same_member_are_recovered():
+    plain = plain_records(40)
+    plain[7] = plain[7][:-9] + b"?" + plain[7][-8:]  # a byte damaged on purpose
+    after = warc.record_bytes(99, "u", b"next", None, "1970-01-01T00:00:00Z")
+    data = gzip.compress(b"".join(plain)) + after
+    records = list(warc.read_archive(data))
+    assert [i for i, r in enumerate(records) if r.kind == "quarantined"] == [7]
+    gap = (len(b"".join(plain[:7])), len(b"".join(plain[:8])))
+    assert (records[7].inner_start, records[7].inner_end) == gap
+    assert len(records) == 41 and records[-1].payload == b"next"
+
+
+@pytest.mark.parametrize("level", [0, 6])
+def test_a_member_is_read_up_to_where_it_breaks(level):
+    plain = plain_records(40)
+    packed = gzip.compress(b"".join(plain), level)
+    after = warc.record_bytes(99, "u", b"next", None, "1970-01-01T00:00:00Z")
+    cut = [r.payload for r in warc.read_archive(packed[:len(packed) // 2])
+           if r.kind != "quarantined"]
+    assert 15 <= len(cut) <= 20
+    broken = bytearray(packed)  # a stretch damaged on purpose
+    broken[len(packed) // 2:len(packed) // 2 + 50] = bytes(50)
+    records = list(warc.read_archive(bytes(broken) + after))
+    sound = [r.payload for r in records if r.kind == "response"]
+    assert sound[:len(cut)] == cut and sound[-1] == b"next"
+    assert len(set(sound)) == len(sound) and len(records) > len(sound)
+
+
+def test_a_wrong_checksum_without_a_damaged_record_condemns_the_member():
+    packed = bytearray(gzip.compress(b"".join(plain_records(3))))
+    packed[-6] ^= 1  # damaged on purpose
+    record, = warc.read_archive(bytes(packed))
+    assert (record.kind, record.start, record.end) == ("quarantined", 0, len(packed))
+
+
+def test_archives_are_bounded_by_their_bytes_and_may_be_empty(spark, scratch_dir):
+    schema = "page_id long, url string, html string"
+    pages = spark.range(0, 3000, 1, 1).selectExpr(
+        "id as page_id", "'u' as url", "repeat(sha2(string(id), 256), 100) as html")
+    warc.write_archives(pages, f"{scratch_dir}/many", file_bytes=1)
+    read = warc.read_archives(spark, f"{scratch_dir}/many")
+    assert read.where("kind = 'response' and payload_bytes = 6400").count() == 3000
+    assert read.groupBy("path").agg({"payload_bytes": "sum"}).where(
+        "`sum(payload_bytes)` > 8 * 1024 * 1024").count() == 0
+    assert read.select("path").distinct().count() > 1
+    warc.write_archives(spark.createDataFrame([], schema), f"{scratch_dir}/none")
+    assert warc.read_archives(spark, f"{scratch_dir}/none").count() == 0
+
+
 def test_search_widens_until_small_groups_are_found_too():
     class Narrow:
         """Finds the nearest rows, but no single close row unless the beam is wide."""
