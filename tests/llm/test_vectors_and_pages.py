@@ -31,6 +31,43 @@ def test_vector_links_match_brute_force(spark):
     assert got[249]["component_id"] == 0 and not got[249]["kept"]
 
 
+def test_a_large_group_is_counted_without_storing_its_pairs(spark):
+    rng = np.random.default_rng(4)
+    group = rng.normal(size=16) + rng.normal(size=(1500, 16)) * 0.02
+    lone = rng.normal(size=(300, 16))
+    vectors = np.vstack([group, group[:10], lone, lone[:50] * 1.5])
+    got = vector_duplicates.vector_duplicates(spark.createDataFrame(
+        [(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>"),
+        shards=2).orderBy("vec_id").toPandas()
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    true = (unit @ unit.T >= 0.95).sum(1) - 1
+    found = got["n_links"].to_numpy()
+    assert (found <= true).all() and ((found > 0) == (true > 0)).all()
+    assert found.sum() >= 0.98 * true.sum()
+    assert (got["component_id"][:1510] == 0).all()
+
+
+def test_empty_tables_and_repeated_ids(spark):
+    schema = "vec_id long, embedding array<double>"
+    assert vector_duplicates.vector_duplicates(spark.createDataFrame([], schema)).count() == 0
+    rows = [(7, [1.0, 0.0]), (7, [1.0, 0.0]), (9, [0.0, 1.0])]
+    got = vector_duplicates.vector_duplicates(spark.createDataFrame(rows, schema)).collect()
+    assert sorted(map(tuple, got)) == [(7, 1, 7, True), (7, 1, 7, True), (9, 0, 9, True)]
+
+
+def test_labels_joined_in_any_order_name_the_components():
+    rng = np.random.default_rng(5)
+    a, b = rng.integers(0, 400, (2, 300))
+    labels = np.arange(400)
+    for at in range(0, 300, 7):
+        labels = vector_duplicates.join_labels(labels, a[at:at + 7], b[at:at + 7])
+    plain = list(range(400))
+    for x, y in zip(a.tolist(), b.tolist()):
+        low, high = sorted((plain[x], plain[y]))
+        plain = [low if p == high else p for p in plain]
+    assert labels.tolist() == plain
+
+
 def test_components_of_chains_and_random_graphs(spark):
     rng = random.Random(2)
     links = [(rng.randint(1, 500), rng.randint(1, 500)) for _ in range(250)]
@@ -146,5 +183,5 @@ def test_search_widens_until_small_groups_are_found_too():
     axes = np.eye(61, dtype=np.float32)
     graph = Narrow(np.vstack([np.repeat(axes[:1], 2000, axis=0), axes[1:]]))
     queries = np.vstack([np.repeat(axes[:1], 30, axis=0), axes[1:]])
-    who, _ = vector_duplicates.close_rows(graph, queries, 0.9, 0.98)
+    who = np.concatenate([w for w, _ in vector_duplicates.close_rows(graph, queries, 0.9, 0.98)])
     assert np.bincount(who, minlength=90).tolist() == [2000] * 30 + [1] * 60

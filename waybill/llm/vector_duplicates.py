@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,8 +29,9 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def close_rows(graph: VectorGraph, queries: np.ndarray, least: float, recall: float,
-               itself: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, row of the graph) of a cosine of about ``least`` or more.
+               itself: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs (query, row of the graph) of a cosine of about ``least`` or more, some queries at a
+    time, so that the pairs of a large group never lie in memory together.
 
     The beam is doubled until, in a check of evenly spaced queries against all rows, queries find
     on average at least ``recall`` of their pairs: both those with few pairs and those with many,
@@ -47,29 +50,45 @@ def close_rows(graph: VectorGraph, queries: np.ndarray, least: float, recall: fl
     audited, pairs_of = audited[pairs_of > 0], pairs_of[pairs_of > 0]
     few = pairs_of < beam
 
-    def found(wanted: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        pairs, left = [], np.arange(len(wanted))
+    def found(wanted: np.ndarray, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        left = np.arange(len(wanted))
         while len(left) and beam < min(_WIDEST, size):
-            ids, near = graph.search(wanted[left], beam)
-            full = (near >= least).all(1)
-            who, which = np.nonzero((near >= least) & ~full[:, None])
-            pairs.append((left[who], ids[who, which]))
-            left, beam = left[full], beam * 2
-        for at in range(0, len(left), 256):
-            who, row = np.nonzero(wanted[left[at:at + 256]] @ graph.vectors.T >= least)
-            pairs.append((left[at + who], row))
-        who, rows = (np.concatenate(x) for x in zip(*pairs)) if pairs else (left, left)
-        return who, rows
+            wider = []
+            for at in range(0, len(left), 4096):
+                some = left[at:at + 4096]
+                ids, near = graph.search(wanted[some], beam)
+                full = (near >= least).all(1)
+                who, which = np.nonzero((near >= least) & ~full[:, None])
+                yield some[who], ids[who, which]
+                wider.append(some[full])
+            left, beam = np.concatenate(wider), beam * 2
+        for at in range(0, len(left), 64):
+            who, row = np.nonzero(wanted[left[at:at + 64]] @ graph.vectors.T >= least)
+            yield left[at + who], row
 
     def enough(beam: int) -> bool:
-        who, row = found(queries[audited], beam)
-        others = np.bincount(who[row != itself[audited[who]]], minlength=len(audited))
+        others = np.zeros(len(audited), np.int64)
+        for who, row in found(queries[audited], beam):
+            others += np.bincount(who[row != itself[audited[who]]], minlength=len(audited))
         share = others / pairs_of
         return all(share[x].mean() >= recall for x in (few, ~few) if x.any())
 
     while len(audited) and beam < size and not enough(beam):
         beam *= 2
-    return found(queries, beam)
+    yield from found(queries, beam)
+
+
+def join_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Give the rows that the links ``a, b`` connect the smallest of their labels. A label is the
+    number of a row that has itself as label."""
+    while True:
+        low, high = np.minimum(labels[a], labels[b]), np.maximum(labels[a], labels[b])
+        apart = low != high
+        if not apart.any():
+            return labels
+        np.minimum.at(labels, high[apart], low[apart])
+        while (labels[labels] != labels).any():
+            labels = labels[labels]
 
 
 def vector_duplicates(vectors: DataFrame, id_column: str = "vec_id",
@@ -81,12 +100,15 @@ def vector_duplicates(vectors: DataFrame, id_column: str = "vec_id",
     counts the other vectors a vector links with, ``component_id`` is the smallest id reachable
     over links, and ``kept`` marks that one. Vectors that are null, empty, zero or hold a null or
     a non-finite number link with nothing, nor do vectors of different lengths with each other or
-    rows with a null id; an empty table gives no rows.
+    rows with a null id; an empty table gives no rows. Ids are whole numbers; different vectors with
+    the same id share their links and their component.
 
     Equal vectors are taken as one first. The others are dealt over ``shards`` indexes, more where
     one would get over ``shard_rows`` vectors, and every vector is looked up in every index.
-    Nothing linked falsely: each pair found is checked. Pairs can be missed; the search widens
-    until audits find ``recall`` of them.
+    Nothing is linked falsely: each pair found is checked. Pairs can be missed; the search widens
+    until audits find ``recall`` of them. A lookup gives a number of links per vector, and each
+    vector's smallest partner by links within the lookup, so what is stored and shuffled grows with
+    the number of vectors and not with that of links.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(id_column).alias("vec_id"),
@@ -103,7 +125,7 @@ def vector_duplicates(vectors: DataFrame, id_column: str = "vec_id",
     parts = max(shards, -(-counted // shard_rows))
     chunks = -(-counted // shard_rows) or 1
 
-    own = distinct.select("id", "v", "width", F.pmod(F.xxhash64("id"), F.lit(parts)).alias("shard"))
+    own = distinct.select("id", "v", "width", "copies", F.pmod(F.xxhash64("id"), F.lit(parts)).alias("shard"))
 
     def build(shard: pa.Table) -> pa.Table:
         order = np.argsort(shard.column("mixed").to_numpy())
@@ -112,53 +134,61 @@ def vector_duplicates(vectors: DataFrame, id_column: str = "vec_id",
         return pa.table({
             "shard": shard.column("shard").slice(0, 1), "width": shard.column("width").slice(0, 1),
             "ids": [shard.column("id").to_numpy().tobytes()],
+            "copies": [shard.column("copies").to_numpy().tobytes()],
             "vectors": [_matrix(shard.column("v")).tobytes()],
             "layers": pa.array([[layer.tobytes() for layer in graph.layers]],
                                pa.list_(pa.binary()))})
 
     indexes = write_table(
         own.withColumn("mixed", F.xxhash64("id", F.lit(1))).groupBy("shard", "width").applyInArrow(
-            build, "shard long, width int, ids binary, vectors binary, layers array<binary>"),
+            build, "shard long, width int, ids binary, copies binary, vectors binary, "
+            "layers array<binary>"),
         spark, "vector-indexes")
 
     def look_up(wanted: pa.Table, index: pa.Table) -> pa.Table:
-        pairs = {"a": np.zeros(0, np.int64), "b": np.zeros(0, np.int64)}
-        if wanted.num_rows and index.num_rows:
-            index = index.to_pylist()[0]
-            there = np.frombuffer(index["vectors"], np.float64).reshape(-1, index["width"])
-            here = _matrix(wanted.column("v"))
-            graph = VectorGraph(_unit(there), [
-                np.frombuffer(x, np.int32).reshape(-1, 2 * VectorGraph.WIDTH)
-                for x in index["layers"]])
-            ids, own_ids = np.frombuffer(index["ids"], np.int64), wanted.column("id").to_numpy()
-            order = np.argsort(ids)
-            spot = order[np.minimum(np.searchsorted(ids, own_ids, sorter=order), len(ids) - 1)]
-            itself = np.where(ids[spot] == own_ids, spot, -1)
-            who, row = close_rows(graph, _unit(here), least - 1e-5, recall, itself)
-            a, b = own_ids[who], ids[row]
-            sure = np.zeros(len(a), bool)
-            for at in range(0, len(a), 100_000):
-                x, y = here[who[at:at + 100_000]], there[row[at:at + 100_000]]
-                x, y = (z / np.abs(z).max(1, keepdims=True) for z in (x, y))
-                sure[at:at + 100_000] = np.einsum("id,id->i", x, y) >= least * (
+        if not wanted.num_rows or not index.num_rows:
+            return pa.table({"id": np.zeros(0, np.int64), "others": np.zeros(0, np.int64),
+                             "partner": np.zeros(0, np.int64)})
+        index = index.to_pylist()[0]
+        there = np.frombuffer(index["vectors"], np.float64).reshape(-1, index["width"])
+        here = _matrix(wanted.column("v"))
+        graph = VectorGraph(_unit(there), [
+            np.frombuffer(x, np.int32).reshape(-1, 2 * VectorGraph.WIDTH)
+            for x in index["layers"]])
+        ids, own_ids = np.frombuffer(index["ids"], np.int64), wanted.column("id").to_numpy()
+        copies = np.frombuffer(index["copies"], np.int64)
+        nodes, node = np.unique(np.concatenate([own_ids, ids]), return_inverse=True)
+        own_node, node = node[:len(own_ids)], node[len(own_ids):]
+        row_of = np.full(len(nodes), -1)
+        row_of[node] = np.arange(len(ids))
+        others, labels = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+        for who, row in close_rows(graph, _unit(here), least - 1e-5, recall, row_of[own_node]):
+            for at in range(0, len(who), 100_000):
+                a, b = who[at:at + 100_000], row[at:at + 100_000]
+                x, y = (z / np.abs(z).max(1, keepdims=True) for z in (here[a], there[b]))
+                sure = np.einsum("id,id->i", x, y) >= least * (
                     np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1))
-            sure &= a != b
-            pairs = {"a": np.minimum(a, b)[sure], "b": np.maximum(a, b)[sure]}
-        return pa.table(pairs)
+                sure &= own_node[a] != node[b]
+                a, b = a[sure], b[sure]
+                np.add.at(others, own_node[a], copies[b])
+                labels = join_labels(labels, own_node[a], node[b])
+        linked = (others > 0) | (labels != np.arange(len(nodes)))
+        return pa.table({"id": nodes[linked], "others": others[linked],
+                         "partner": nodes[labels[linked]]})
 
     chunk = F.pmod(F.xxhash64("id", F.lit(2)), F.lit(chunks))
     everywhere = F.explode(F.expr(f"sequence(0L, {parts - 1}L)"))
     wanted = own.select("id", "v", "width", chunk.alias("chunk"), everywhere.alias("shard"))
     copies = indexes.withColumn("chunk", F.explode(F.expr(f"sequence(0L, {chunks - 1}L)")))
     keys = ("shard", "width", "chunk")
-    links = write_table(
+    found = write_table(
         wanted.groupBy(*keys).cogroup(copies.groupBy(*keys)).applyInArrow(
-            look_up, "a long, b long").distinct(), spark, "vector-links")
+            look_up, "id long, others long, partner long"), spark, "vector-links")
+    # A link that only its other end found still counts as one.
+    linked = found.groupBy(F.col("id").alias("a")).agg(
+        F.greatest(F.sum("others"), F.lit(1)).alias("others"))
+    links = found.select(F.col("id").alias("a"), F.col("partner").alias("b"))
 
-    sizes = distinct.select("id", "copies")
-    both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    linked = both.join(sizes, F.col("b") == F.col("id")).groupBy("a").agg(
-        F.sum("copies").alias("others"))
     groups = write_table(
         distinct.join(linked, F.col("id") == F.col("a"), "left")
         .join(connected_components(links), F.col("id") == F.col("node"), "left")
