@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -331,6 +332,32 @@ def test_constraint_audit_finds_made_up_breaches(spark):
     assert quality.constraint_audit(clean).count() == 0
 
 
+def test_constraint_audit_tells_repeated_parents_from_missing_ones(spark):
+    t = {n: table(spark, n, []) for n in quality.AUDITED_TABLES}
+    t["shipments"] = table(spark, "shipments", [
+        {"id": i, "tracking_number": n, "origin": "A", "destination": "B",
+         "weight": Decimal(1), "estimated_cost": Decimal(1)}
+        for i, n in ((1, "GEX1"), (1, "GEX2"), (2, "GEX3"), (3, "GEX3"))])
+    t["tracking_updates"] = table(spark, "tracking_updates", [
+        {"id": i, "shipment_id": s, "status": "pending"}
+        for i, s in ((1, 1), (2, 2), (3, 4), (4, None), (None, 4))])
+    found = sorted((r["table_name"], r["id"] or 0, r["rule"]) for r in
+                   quality.constraint_audit(t).collect())
+    assert found == [
+        ("shipments", 1, "primary_key"), ("shipments", 2, "unique:tracking_number"),
+        ("shipments", 3, "unique:tracking_number"), ("tracking_updates", 0, "foreign_key:shipment_id"),
+        ("tracking_updates", 0, "primary_key"), ("tracking_updates", 3, "foreign_key:shipment_id")]
+
+
+def test_constraint_audit_looks_up_no_rows_when_no_value_is_bad(spark):
+    t = {n: table(spark, n, []) for n in quality.AUDITED_TABLES}
+    t["users"] = table(spark, "users", [{"id": 1, "name": "A", "email": "x@example.com",
+                                         "password_hash": "h", "role": "admin"}])
+    audit = quality.constraint_audit(t)
+    assert "Join" not in audit._jdf.queryExecution().executedPlan().toString()
+    assert audit.isEmpty()
+
+
 def test_conform_fills_defaults_only_for_absent_columns(spark):
     raw = spark.createDataFrame(
         [(1, "GEX1", "A", "B", "2.5", None), (2, "GEX2", "A", "B", "heavy", "low")],

@@ -1,14 +1,17 @@
 """Data quality: the constraint audit, schema conforming, and feed and traffic checks.
 
-The audit evaluates every declared rule of :mod:`waybill.schemas` in two scans per table: one counts
-the values of all keys, the other lists the rows that break a rule. Only partial counts are
-shuffled, so a value repeated on a large share of the rows (one hub scanner account creating a
-tenth of all events) never lands on one task as raw rows.
+The audit evaluates every declared rule of :mod:`waybill.schemas`. Keys and references to them are
+counted together, in their own types, so one shuffle shows both repeated keys and references to rows
+that don't exist. Only partial counts are shuffled, so a value repeated on a large share of the rows
+(one hub scanner account creating a tenth of all events) never lands on one task as raw rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,87 +24,102 @@ AUDITED_TABLES = ["users", "zones", "customers", "customer_addresses", "drivers"
                   "tracking_updates", "driver_ratings", "notifications"]
 
 
-def _row_rules(table: str, df: DataFrame) -> list[Column]:
-    """One nullable rule-name column per row rule of ``table``."""
-    rules: list[Column] = [F.when(F.col("id").isNull(), F.lit("primary_key"))]
-    present = set(df.columns)
-    for col in schemas.NOT_NULL.get(table, []):
-        if col in present:
-            rules.append(F.when(F.col(col).isNull(), F.lit(f"not_null:{col}")))
-    for col, allowed in schemas.CHECKS.get(table, {}).items():
-        if col in present:
-            rules.append(F.when(~F.col(col).isin(allowed), F.lit(f"check:{col}")))
-    for col, (lo, hi) in schemas.RANGES.get(table, {}).items():
-        if col in present:
-            rules.append(F.when(~F.col(col).between(lo, hi), F.lit(f"check:{col}")))
-    for col, n in schemas.LENGTHS.get(table, {}).items():
-        if col in present:
-            rules.append(F.when(F.char_length(F.col(col)) > n, F.lit(f"length:{col}")))
-    return rules
-
-
-def _key_rules(table: str, df: DataFrame) -> dict[str, tuple[str, str | None]]:
-    """Column and parent table (None for unique keys) of each rule on a value of ``table``."""
-    rules = {"primary_key": ("id", None)}
-    rules |= {f"unique:{col}": (col, None) for col in schemas.UNIQUE.get(table, [])}
-    rules |= {f"foreign_key:{col}": (col, parent)
-              for col, parent, _cascade in schemas.FOREIGN_KEYS.get(table, [])}
-    return {rule: on for rule, on in rules.items() if on[0] in df.columns}
-
-
-def _keyed_values(table: str, df: DataFrame) -> Column:
-    """The rule, parent table and text of every value of a row that a key rule looks at."""
-    return F.array_compact(F.array(*[
-        F.when(F.col(col).isNotNull(), F.struct(
-            F.lit(rule).alias("rule"), F.lit(parent).cast("string").alias("parent"),
-            F.col(col).cast("string").alias("value")))
-        for rule, (col, parent) in _key_rules(table, df).items()]))
-
-
-def _bad_values(tables: dict[str, DataFrame]) -> DataFrame:
-    """(table_name, rule, value) of values on several rows of a unique key, and of foreign-key
-    values that no parent row has.
-
-    One shuffle counts the values of all keys of all tables; a value on a third of the rows
-    costs one partial row per task. Parents are looked up among the primary keys so counted."""
-    seen = None
-    for table, df in tables.items():
-        one = df.select(F.lit(table).alias("table_name"),
-                        F.explode(_keyed_values(table, df)).alias("v")).select("table_name", "v.*")
-        seen = one if seen is None else seen.unionByName(one)
-    parents = {parent for t in tables for _, parent, _ in schemas.FOREIGN_KEYS.get(t, [])}
-    counted = seen.groupBy("table_name", "rule", "parent", "value").count().where(
-        (F.col("count") > 1) | F.col("parent").isNotNull()
-        | ((F.col("rule") == "primary_key") & F.col("table_name").isin(*parents))).checkpoint()
-    repeated = counted.where(F.col("parent").isNull() & (F.col("count") > 1))
-    ids = counted.where(F.col("rule") == "primary_key").select(
-        F.col("table_name").alias("parent"), "value")
-    orphans = counted.where(F.col("parent").isin(*tables)).join(
-        ids, ["parent", "value"], "left_anti")
-    return repeated.select("table_name", "rule", "value").unionByName(
-        orphans.select("table_name", "rule", "value")).checkpoint()
+def _row_rules(table: str, df: DataFrame) -> dict[str, Column]:
+    """When a row of ``table`` breaks each of the rules that look at one row alone."""
+    rules = {"primary_key": F.col("id").isNull()}
+    rules |= {f"not_null:{col}": F.col(col).isNull() for col in schemas.NOT_NULL.get(table, [])}
+    rules |= {f"check:{col}": ~F.col(col).isin(allowed)
+              for col, allowed in schemas.CHECKS.get(table, {}).items()}
+    rules |= {f"check:{col}": ~F.col(col).between(lo, hi)
+              for col, (lo, hi) in schemas.RANGES.get(table, {}).items()}
+    rules |= {f"length:{col}": F.char_length(F.col(col)) > n
+              for col, n in schemas.LENGTHS.get(table, {}).items()}
+    return {rule: broken for rule, broken in rules.items()
+            if rule.partition(":")[2] in ("", *df.columns)}
+
+
+def _row_breaches(table: str, df: DataFrame) -> DataFrame:
+    rules = _row_rules(table, df)
+    names = F.array_compact(F.array(*[F.when(broken, F.lit(rule))
+                                      for rule, broken in rules.items()]))
+    return df.where(reduce(or_, rules.values())).select(
+        F.lit(table).alias("table_name"), "id", F.explode(names).alias("rule"))
+
+
+class KeyRule(NamedTuple):
+    """A rule on the values of a column: each stands on one row of ``key`` only, or, for a
+    reference, on some row of it."""
+
+    table: str
+    name: str
+    column: str
+    key: str
+    refers: bool
+
+
+def _key_rules(tables: Mapping[str, DataFrame]) -> list[KeyRule]:
+    rules = []
+    for table in tables:
+        rules.append(KeyRule(table, "primary_key", "id", f"{table}.id", False))
+        rules += [KeyRule(table, f"unique:{col}", col, f"{table}.{col}", False)
+                  for col in schemas.UNIQUE.get(table, [])]
+        rules += [KeyRule(table, f"foreign_key:{col}", col, f"{parent}.id", True)
+                  for col, parent, _cascade in schemas.FOREIGN_KEYS.get(table, [])
+                  if parent in tables]
+    return [rule for rule in rules if rule.column in tables[rule.table].columns]
+
+
+def _values(df: DataFrame, rules: list[KeyRule], **notes: list) -> DataFrame:
+    """(id, value) of every value that the rules look at, and what ``notes`` list for its rule."""
+    values = df.select("id", F.posexplode(F.array(*[F.col(rule.column) for rule in rules])).alias(
+        "_rule", "value")).where(F.col("value").isNotNull())
+    return values.select("id", "value", *[F.lit(note)[F.col("_rule")].alias(name)
+                                          for name, note in notes.items()])
+
+
+def _key_breaches(tables: Mapping[str, DataFrame], rules: list[KeyRule]) -> list[DataFrame]:
+    """The breaches of rules on columns of one type.
+
+    One shuffle counts how many rows own each value of each key, 0 for a value that is only referred
+    to. The rows that hold one of the (few) bad values are then looked up, in tables that can have
+    any."""
+    keys = sorted({rule.key for rule in rules})
+    of_table = {table: [rule for rule in rules if rule.table == table] for table in tables}
+    seen = reduce(DataFrame.unionByName, [
+        _values(tables[table], own, key=[keys.index(rule.key) for rule in own],
+                owned=[int(not rule.refers) for rule in own]).drop("id")
+        for table, own in of_table.items() if own])
+    bad = seen.groupBy("key", "value").agg(F.sum("owned").alias("owners")).where(
+        F.col("owners") != 1).select("key", "value", (F.col("owners") == 0).alias("refers")).checkpoint()
+    kinds = {(keys[row["key"]], row["refers"])
+             for row in bad.select("key", "refers").distinct().collect()}
+    small = broadcast_if_small(bad)
+    found = []
+    for table, own in of_table.items():
+        broken = [rule for rule in own if (rule.key, rule.refers) in kinds]
+        if broken:
+            held = _values(tables[table], broken, key=[keys.index(rule.key) for rule in broken],
+                           refers=[rule.refers for rule in broken],
+                           rule=[rule.name for rule in broken])
+            found.append(held.join(small, ["key", "value", "refers"], "left_semi").select(
+                F.lit(table).alias("table_name"), "id", "rule"))
+    return found
 
 
 def constraint_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     """(table_name, id, rule) for every breach of a declared rule; clean tables give none.
 
-    Each table is scanned twice: once to count the values of its keys, once to list the rows that
-    break a rule by themselves or hold one of the (few) bad values."""
+    Each table is read a fixed number of times: once whole for the rules on single rows, and its key
+    columns to count their values and, if some are bad, to find the rows that hold them."""
     tables = {table: tables[table] for table in AUDITED_TABLES}
-    bad = _bad_values(tables)
-    small = broadcast_if_small(bad)
-    out = None
-    for table, df in tables.items():
-        by_itself = F.transform(F.array_compact(F.array(*_row_rules(table, df))), lambda rule: F.struct(
-            rule.alias("rule"), F.lit(None).cast("string").alias("parent"),
-            F.lit(None).cast("string").alias("value")))
-        claims = df.select("id", F.explode(F.concat(by_itself, _keyed_values(table, df))).alias(
-            "v")).select(F.lit(table).alias("table_name"), "id", "v.rule", "v.value")
-        hits = claims.join(small.withColumn("bad", F.lit(True)), ["table_name", "rule", "value"],
-                           "left").where(F.col("value").isNull() | F.col("bad"))
-        part = hits.select("table_name", "id", "rule")
-        out = part if out is None else out.unionByName(part)
-    return out.distinct()
+    by_type: dict[str, list[KeyRule]] = {}
+    for rule in _key_rules(tables):
+        kind = tables[rule.table].schema[rule.column].dataType.simpleString()
+        by_type.setdefault(kind, []).append(rule)
+    parts = [_row_breaches(table, df) for table, df in tables.items()]
+    for rules in by_type.values():
+        parts += _key_breaches(tables, rules)
+    return reduce(DataFrame.unionByName, parts).distinct()
 
 
 def conform_table(df: DataFrame, table: str, now) -> tuple[DataFrame, DataFrame]:
