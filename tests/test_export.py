@@ -5,6 +5,9 @@ from __future__ import annotations
 import json
 import os
 from decimal import Decimal
+from pathlib import Path
+
+from pyspark.sql import functions as F
 
 from waybill.sources import export
 from waybill.sources.tables import table_scan
@@ -39,3 +42,12 @@ def test_export_round_trip(spark, odd, scratch_dir):
         assert [e["id"] for e in parsed["tracking_updates"]] == [
             e["id"] for e in rec["tracking_updates"]]
         assert "password_hash" not in by_id[rec["shipment_id"]]
+
+
+def test_files_take_far_less_space_than_the_text(spark, sf0001, scratch_dir):
+    tables = [table_scan(spark, sf0001, t) for t in ("shipments", "tracking_updates", "zones")]
+    folder = os.path.join(scratch_dir, "out")
+    lines = export.write_json_lines(spark, export.json_lines(export.detail_records(*tables)), folder)
+    count, text = lines.agg(F.count("line"), F.sum(F.octet_length("line"))).first()
+    assert count == tables[0].count()
+    assert sum(f.stat().st_size for f in Path(folder).glob("part-*")) < text / 3

@@ -3,8 +3,9 @@
 Each line is one shipment: ``shipment`` (every shipments column), ``tracking_updates`` (every
 event column, newest first) and ``zone``. Null fields are left out, an empty timeline is
 written as ``[]``, timestamps keep their microseconds, decimals keep their scale and text is
-written as UTF-8 without escaping. No users column can appear: the record is built from the
-shipment, event and zone tables only.
+written as UTF-8 without escaping. The files are gzipped: every event repeats its key names, so
+plain text takes about ten times the space of the tables. No users column can appear: the record is
+built from the shipment, event and zone tables only.
 """
 
 from __future__ import annotations
@@ -44,8 +45,10 @@ def json_lines(records: DataFrame) -> DataFrame:
 
 
 def write_json_lines(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
-    """Write the lines as text files under ``folder``; return (shipment_id, line) read back."""
-    lines.select("line").write.mode("errorifexists").text(folder)
+    """Write the lines as gzipped text files under ``folder``; return (shipment_id, line) read back."""
+    # the repeated key names are found at any level, and the fastest costs least beside the JSON
+    (lines.select("line").write.mode("errorifexists").option("compression", "gzip")
+     .option("zlib.compress.level", "BEST_SPEED").text(folder))
     back = spark.read.text(folder).select(F.col("value").alias("line"))
     return back.select(F.get_json_object("line", "$.shipment.id").cast("bigint")
                        .alias("shipment_id"), "line")
